@@ -3,8 +3,8 @@
 A job writes to the folder it is given.  Without one it writes under the session's
 warehouse folder (``spark.sql.warehouse.dir``), the shared place a cluster keeps
 its tables, in a sub-folder named after the source folder so that jobs over two
-sources never share an output.  Stream checkpoints go under the folder the
-cluster names in ``spark.checkpoint.dir``.
+sources never share an output.  A stream keeps its progress beside its output
+unless the session names a root for stream checkpoints.
 """
 
 from __future__ import annotations
@@ -29,18 +29,20 @@ def output_root(spark: SparkSession, source_dir: str, output_dir: str | None = N
     return f"{warehouse}/{PACKAGE_FOLDER}/{source_key(source_dir)}"
 
 
-def checkpoint_root(spark: SparkSession, source_dir: str, checkpoint_dir: str | None = None) -> str:
-    """The folder that keeps stream progress for jobs over ``source_dir``.
+def stream_checkpoint(spark: SparkSession, source_dir: str, output_path: str, checkpoint_dir: str | None = None) -> str:
+    """The folder that keeps a stream's progress.
 
-    Taken from the argument, else from ``spark.checkpoint.dir``; if the session
-    names none, from the warehouse folder.
+    Taken from the argument, else from the session's stream checkpoint root
+    (``spark.sql.streaming.checkpointLocation``), else kept beside the stream's
+    output, so that output and progress always move together.
     """
     if checkpoint_dir:
         return checkpoint_dir.rstrip("/")
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-    return f"{base.rstrip('/')}/{PACKAGE_FOLDER}/{source_key(source_dir)}"
+    name = output_path.rstrip("/").rsplit("/", 1)[-1]
+    root = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
+    if root:
+        return f"{root.rstrip('/')}/{PACKAGE_FOLDER}/{source_key(source_dir)}/{name}"
+    return f"{output_path.rstrip('/')}/_checkpoint"
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlens.plans.output import checkpoint_root, output_root
+from cohortlens.plans.output import output_root, stream_checkpoint
 from cohortlens.sources import PURCHASES, PURCHASES_SCHEMA, RETENTION, RETENTION_SCHEMA, USERS, distinct_users
 from cohortlens.sources.tables import load_users, table_path
 
@@ -99,8 +99,7 @@ def read_parts(spark: SparkSession, parts: str, schema: T.StructType) -> DataFra
 
 def _paths(spark: SparkSession, source_dir: str, name: str, output_dir: str | None, checkpoint_dir: str | None):
     out = f"{output_root(spark, source_dir, output_dir)}/{name}"
-    cp = f"{checkpoint_root(spark, source_dir, checkpoint_dir)}/{name}"
-    return out, cp
+    return out, stream_checkpoint(spark, source_dir, out, checkpoint_dir)
 
 
 def purchase_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
