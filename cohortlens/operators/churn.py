@@ -15,6 +15,7 @@ expression of the coefficients, so scoring stays in generated code.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -31,6 +32,7 @@ FINAL_WEEK = 8
 EARLY_MAX_WEEK = 4
 CATEGORICAL = ("experiment_group", "device_type", "user_segment")
 NUMERIC = ("activated", "early_activity_rate")
+ROWS_PER_TRAINING_PARTITION = 500_000
 
 
 def churn_labels(retention: DataFrame, final_week: int = FINAL_WEEK) -> DataFrame:
@@ -171,7 +173,7 @@ def fit_churn_model(
     levels: dict[str, list[str]],
     C: float = 1.0,
     max_iter: int = 1000,
-    tol: float = 1e-10,
+    tol: float = 1e-8,
 ) -> ChurnModel | None:
     """Fit the penalised logistic regression on the labelled training rows.
 
@@ -185,6 +187,11 @@ def fit_churn_model(
     n_train = train.count()
     if n_train == 0:
         return None
+    # Size the training partitions to the rows: every L-BFGS iteration is one
+    # aggregation over them, so a small training set in many partitions pays
+    # per-task overhead each iteration, while a large one keeps its parallelism.
+    # (``coalesce`` never raises the partition count.)
+    train = train.coalesce(max(1, math.ceil(n_train / ROWS_PER_TRAINING_PARTITION)))
     assembled = VectorAssembler(inputCols=slots, outputCol="features").transform(train).select("label", "features")
     lr = LogisticRegression(
         featuresCol="features",

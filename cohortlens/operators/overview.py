@@ -57,21 +57,26 @@ def table_preview(df: DataFrame, order_by: Sequence[str] = ("user_id",), n: int
     return df.distinct().orderBy(*order_by).limit(n)
 
 
-def approx_purchasers_by_country(users: DataFrame, purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_purchasers_by_country(users: DataFrame, purchases: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct users and purchasers per stored country (NULL a group).
 
-    HyperLogLog++ sketches are merged across partitions, and repeated rows cannot
-    inflate a distinct count, so the users are never de-duplicated exactly.  A
-    country without buyers shows 0, since the sketch of no values is empty.
+    Each partition builds a DataSketches HLL sketch per country and the sketches
+    are merged, so no per-user row crosses the network for the counts.  The
+    sketches are compact binary buffers that stay small for small groups, so a
+    dimension with many values does not inflate the shuffle.  With
+    ``lg_config_k`` 14 the relative standard error is about 0.8%.  Repeated
+    rows cannot inflate a distinct count, so the users are never de-duplicated
+    exactly, and a country without buyers shows 0 (an empty sketch).
     """
     flagged = users.select("user_id", "country").join(
         buyers(purchases).withColumn("bought", F.lit(True)), "user_id", "left"
     )
+    buyer_id = F.when(F.col("bought"), F.col("user_id"))
     return (
         flagged.groupBy("country")
         .agg(
-            F.approx_count_distinct("user_id", rsd).alias("users"),
-            F.approx_count_distinct(F.when(F.col("bought"), F.col("user_id")), rsd).alias("purchasers"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.col("user_id"), lg_config_k)).alias("users"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(buyer_id, lg_config_k)).alias("purchasers"),
         )
         .orderBy(F.col("country").asc_nulls_first())
     )

@@ -71,6 +71,22 @@ def bind_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
+# Stored schemas of self-describing files already read in this process, so that
+# repeated reads of a table skip the footer-reading job.  Parquet and ORC bind a
+# given schema by column name; CSV would bind it by position, so it is never
+# remembered.
+_STORED_SCHEMAS: dict[tuple[str, str], T.StructType] = {}
+_NAME_BOUND_FORMATS = ("parquet", "orc")
+
+
+def stored_schema(spark: SparkSession, path: str, fmt: str) -> T.StructType:
+    """The schema stored in the files at ``path``, read once per process."""
+    key = (fmt, path)
+    if key not in _STORED_SCHEMAS:
+        _STORED_SCHEMAS[key] = spark.read.format(fmt).load(path).schema
+    return _STORED_SCHEMAS[key]
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str | None = None) -> DataFrame:
     """Read one table from ``path`` and bind it to ``schema`` by column name.
 
@@ -82,6 +98,8 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str |
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true").option("inferSchema", "false")
+    elif fmt in _NAME_BOUND_FORMATS:
+        reader = reader.schema(stored_schema(spark, path, fmt))
     return bind_by_name(reader.load(path), schema)
 
 
