@@ -25,7 +25,7 @@ from cohortlens.plans.output import output_root, write_table
 from cohortlens.sources import Tables
 
 # erfc(x) for x >= 0 by Simpson's rule on 2/sqrt(pi) * exp(-t^2) over [0, x],
-# 2000 panels; used only by the reference SQL, which has no normal CDF.
+# 2000 panels; used only by the statements below, as DuckDB has no normal CDF.
 _ERFC_SQL = (
     "(1 - (2 / sqrt(pi())) * ({x} / 6000.0) * (SELECT sum(CASE WHEN i = 0 OR i = 2000 THEN 1 "
     "WHEN i % 2 = 1 THEN 4 ELSE 2 END * exp(-power(i * {x} / 2000.0, 2))) FROM range(0, 2001) r(i)))"

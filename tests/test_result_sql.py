@@ -10,7 +10,7 @@ import pytest
 
 from cohortlens.plans import churn, experiments, funnel, ingest, overview, retention, revenue
 from cohortlens.streaming import jobs as streams
-from cohortlens.streaming import reference_sql as stream_sql
+from cohortlens.streaming import result_sql as stream_sql
 from tests.helpers import duckdb_rows, rows_of
 
 CASES = {
@@ -86,7 +86,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, data_root, scale, name):
+def test_job_matches_its_sql(spark, data_root, scale, name):
     job, sql = CASES[name]
     folder = data_root / scale
     assert rows_of(job(spark, str(folder))) == duckdb_rows(folder, sql)

@@ -22,7 +22,7 @@ from cohortlens.streaming import (
     retention_curve_stream,
     user_revenue_stream,
 )
-from cohortlens.streaming import reference_sql
+from cohortlens.streaming import result_sql
 from tests.helpers import duckdb_rows, rows_of
 
 CHUNKS = 4
@@ -64,11 +64,11 @@ def source(spark, data_root, scratch_dir):
 
 
 STREAMS = {
-    "purchases_stream_ingest": (purchases_stream_ingest, reference_sql.PURCHASES_STREAM_INGEST_SQL),
-    "user_revenue_stream": (user_revenue_stream, reference_sql.USER_REVENUE_STREAM_SQL),
-    "daily_revenue_stream": (daily_revenue_stream, reference_sql.DAILY_REVENUE_STREAM_SQL),
-    "arm_purchasers_stream": (arm_purchasers_stream, reference_sql.ARM_PURCHASERS_STREAM_SQL),
-    "retention_curve_stream": (retention_curve_stream, reference_sql.RETENTION_CURVE_STREAM_SQL),
+    "purchases_stream_ingest": (purchases_stream_ingest, result_sql.PURCHASES_STREAM_INGEST_SQL),
+    "user_revenue_stream": (user_revenue_stream, result_sql.USER_REVENUE_STREAM_SQL),
+    "daily_revenue_stream": (daily_revenue_stream, result_sql.DAILY_REVENUE_STREAM_SQL),
+    "arm_purchasers_stream": (arm_purchasers_stream, result_sql.ARM_PURCHASERS_STREAM_SQL),
+    "retention_curve_stream": (retention_curve_stream, result_sql.RETENTION_CURVE_STREAM_SQL),
 }
 
 
