@@ -142,10 +142,12 @@ def revenue_histogram(ltv: DataFrame, bins: int = 50) -> DataFrame:
         (F.col("total_revenue") * 100).cast("decimal(38,0)").alias("cents")
     )
     bounds = paying.agg(F.struct(F.min("cents").alias("lo"), F.max("cents").alias("hi"))).scalar()
-    lo_c, hi_c = bounds.getField("lo"), bounds.getField("hi")
+    # The bounds are attached once as a column, so the plan holds one subquery.
+    rows = paying.select("cents", bounds.alias("bounds"))
+    lo_c, hi_c = F.col("bounds.lo"), F.col("bounds.hi")
     raw = F.call_function("div", (F.col("cents") - lo_c) * bins, F.nullif(hi_c - lo_c, F.lit(0))) + 1
     bin_no = F.least(F.coalesce(raw, F.lit(1)), F.lit(bins)).cast("int")
-    counted = paying.groupBy(bin_no.alias("bin")).agg(F.count(F.lit(1)).alias("users"))
+    counted = rows.groupBy(bin_no.alias("bin"), "bounds").agg(F.count(F.lit(1)).alias("users"))
     lo = lo_c.cast("double") / 100
     width = (hi_c - lo_c).cast("double") / 100 / bins
     return counted.select(

@@ -95,7 +95,7 @@ def user_distribution_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def table_preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five users with the smallest user_id, as stored."""
-    return table_preview(Tables(spark, source_dir).users, ["user_id"], 5)
+    return table_preview(Tables(spark, source_dir).users, "user_id", 5)
 
 
 def approx_purchasers_by_country_table(spark: SparkSession, source_dir: str) -> DataFrame:

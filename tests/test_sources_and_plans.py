@@ -137,3 +137,13 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     plan = _plan(funnel(t.users, t.purchases, ["device_type"]))
     assert "ReadSchema: struct<user_id:bigint,activated:boolean,device_type:string>" in plan
     assert "ReadSchema: struct<user_id:bigint>" in plan
+
+
+def test_table_preview_with_copies_and_null_keys(spark):
+    from cohortlens.operators.overview import table_preview
+
+    rows = [(None, "x"), (3, "c"), (1, "a"), (1, "a"), (1, "a"), (2, "b"), (5, "e"), (4, "d")]
+    df = spark.createDataFrame(rows, "user_id long, name string")
+    assert [tuple(r) for r in table_preview(df, "user_id", 3).collect()] == [(None, "x"), (1, "a"), (2, "b")]
+    assert [r.user_id for r in table_preview(df.where("user_id IS NOT NULL"), "user_id", 3).collect()] == [1, 2, 3]
+    assert len(table_preview(df, "user_id", 10).collect()) == 6
