@@ -114,3 +114,60 @@ def weekly_user_activity(retention: DataFrame, weeks: Sequence[int]) -> DataFram
     return rows.groupBy("user_id").agg(
         *[F.max(F.when(F.col("week") == w, F.col("is_active"))).alias(f"week_{w}") for w in weeks]
     )
+
+
+def retention_rollup(enriched: DataFrame, attributes: Sequence[str] = RETENTION_BREAKDOWNS) -> DataFrame:
+    """Active and known flag counts per combination of ``attributes`` and week.
+
+    This is the finest grain the retention page needs, and it is small (the
+    product of attribute values and weeks, never more than the panel); every
+    curve, the cohort matrix and the milestones are re-aggregations of it, so
+    the panel is scanned and shuffled once for all of them.  Means taken as
+    ``active / known`` equal the mean of the known flags.
+    """
+    attributes = list(attributes)
+    return enriched.groupBy(*attributes, "week").agg(
+        F.sum("is_active").cast("long").alias("active"),
+        F.count("is_active").alias("known"),
+    )
+
+
+def _rate(active, known):
+    return F.try_divide(active.cast("double"), F.nullif(known, F.lit(0)).cast("double"))
+
+
+def curves_from_rollup(rollup: DataFrame, breakdowns: Sequence[str] = RETENTION_BREAKDOWNS) -> DataFrame:
+    """``retention_curves`` computed from a ``retention_rollup``."""
+    breakdowns = list(breakdowns)
+    labelled = rollup.select(
+        "week", "active", "known", F.lit(None).cast("string").alias("overall"),
+        *[F.col(b).cast("string").alias(b) for b in breakdowns],
+    )
+    long = labelled.unpivot(["week", "active", "known"], ["overall", *breakdowns], "breakdown", "value")
+    long = long.where(F.col("value").isNotNull() | F.col("breakdown").isin(*KEEP_NULL))
+    return (
+        long.groupBy("breakdown", "value", "week")
+        .agg(_rate(F.sum("active"), F.sum("known")).alias("retention_rate"))
+        .orderBy("breakdown", F.col("value").asc_nulls_first(), "week")
+    )
+
+
+def cohort_matrix_from_rollup(rollup: DataFrame, weeks: Sequence[int] = tuple(range(11))) -> DataFrame:
+    """``retention_cohort_matrix`` computed from a ``retention_rollup`` with ``signup_month``."""
+    cells = [
+        _rate(F.sum(F.when(F.col("week") == w, F.col("active"))), F.sum(F.when(F.col("week") == w, F.col("known"))))
+        .alias(f"week_{w}")
+        for w in weeks
+    ]
+    return rollup.groupBy("signup_month").agg(*cells).orderBy(F.col("signup_month").asc_nulls_first())
+
+
+def milestones_from_rollup(rollup: DataFrame, weeks: Sequence[int] = (1, 4, 8)) -> DataFrame:
+    """``retention_milestones`` computed from a ``retention_rollup`` of every panel row."""
+    return (
+        rollup.where(F.col("week").isin(*weeks))
+        .groupBy("week")
+        .agg(_rate(F.sum("active"), F.sum("known")).alias("retention_rate"))
+        .where(F.col("retention_rate").isNotNull())
+        .orderBy("week")
+    )

@@ -10,12 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators.retention import (
+    cohort_matrix_from_rollup,
+    curves_from_rollup,
     early_retention_by_experiment,
+    milestones_from_rollup,
     retention_cohort_matrix,
     retention_curve,
     retention_curves,
     retention_enriched,
     retention_milestones,
+    retention_rollup,
 )
 from cohortlens.plans.output import output_root, write_table
 from cohortlens.sources import Tables, distinct_panel
@@ -151,11 +155,17 @@ def early_retention_by_experiment_table(spark: SparkSession, source_dir: str) ->
 def retention_refresh(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Retention page job: write the curves overall and per arm, cohort and
     segment as one long table, the cohort matrix and the milestones; return
-    the curves as written."""
+    the curves as written.
+
+    All three come from one rollup of the enriched panel (flag counts per arm,
+    segment, signup month and week), written first, so the panel is read,
+    de-duplicated and joined to the users once.
+    """
     t = Tables(spark, source_dir)
     root = output_root(spark, source_dir, output_dir)
     enriched = retention_enriched(t.retention, t.users, ["signup_date", "experiment_group", "user_segment"])
-    curves = write_table(retention_curves(enriched), f"{root}/retention_curves")
-    write_table(retention_cohort_matrix(enriched), f"{root}/retention_cohort_matrix")
-    write_table(retention_milestones(t.retention), f"{root}/retention_milestones")
+    rollup = write_table(retention_rollup(enriched), f"{root}/retention_rollup")
+    curves = write_table(curves_from_rollup(rollup), f"{root}/retention_curves")
+    write_table(cohort_matrix_from_rollup(rollup), f"{root}/retention_cohort_matrix")
+    write_table(milestones_from_rollup(rollup), f"{root}/retention_milestones")
     return curves
