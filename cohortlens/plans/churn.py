@@ -124,13 +124,15 @@ def churn_model_row(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame([(n_train, n_features, intercept)], "n_train bigint, n_features int, intercept double")
 
 
-def _materialised(spark: SparkSession, source_dir: str, name: str, build) -> DataFrame:
-    """Fit, build a report from the run, write it, release the cached matrix and
-    return the written report (so nothing lazy keeps the cache alive)."""
+def _materialised(spark: SparkSession, source_dir: str, name: str, build, order_by=None) -> DataFrame:
+    """Fit, build a report from the run, write it under ``churn_reports``, release
+    the cached matrix and return the written report (so nothing lazy keeps the
+    cache alive).  The folder is apart from the churn job's own tables, so
+    neither ever replaces files the other is reading."""
     t = Tables(spark, source_dir)
     run = run_churn_model(t.users, t.retention)
     try:
-        return write_table(build(run), f"{output_root(spark, source_dir)}/{name}")
+        return write_table(build(run), f"{output_root(spark, source_dir)}/churn_reports/{name}", order_by)
     finally:
         run.matrix.unpersist()
 
@@ -143,12 +145,14 @@ def churn_score_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def churn_coefficient_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fitted coefficient per feature, largest first."""
-    return _materialised(spark, source_dir, "churn_coefficients", lambda run: run.coefficients(spark))
+    return _materialised(spark, source_dir, "churn_coefficients", lambda run: run.coefficients(spark),
+                         [F.col("coefficient").desc(), F.col("feature")])
 
 
 def churn_top_factor_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Up to ten risk and ten protective factors."""
-    return _materialised(spark, source_dir, "churn_top_factors", lambda run: top_factors(run.coefficients(spark)))
+    return _materialised(spark, source_dir, "churn_top_factors", lambda run: top_factors(run.coefficients(spark)),
+                         [F.col("direction").desc(), F.col("rank")])
 
 
 def churn_key_factor_row(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -170,6 +174,7 @@ def churn_risk_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
             F.avg("churned").alias("churn_rate"),
         )
         .orderBy(F.col("user_segment").asc_nulls_first()),
+        [F.col("user_segment").asc_nulls_first()],
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 PACKAGE_FOLDER = "cohortlens"
 
@@ -45,13 +45,15 @@ def stream_checkpoint(spark: SparkSession, source_dir: str, output_path: str, ch
     return f"{output_path.rstrip('/')}/_checkpoint"
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str, order_by: list[Column] | None = None) -> DataFrame:
     """Write ``df`` as parquet at ``path``, replacing the table a previous run left
     there, and return the written table.
 
     A rerun after a stop therefore replaces its output instead of appending a
     second copy.  Reading the table back means callers see exactly what was
-    written, and their lineage starts at the files.
+    written, and their lineage starts at the files.  Files do not keep a row
+    order, so a result that has one passes it as ``order_by``.
     """
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    written = df.sparkSession.read.parquet(path)
+    return written.orderBy(*order_by) if order_by else written
