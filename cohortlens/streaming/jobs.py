@@ -102,9 +102,22 @@ def _paths(spark: SparkSession, source_dir: str, name: str, output_dir: str | No
     return out, stream_checkpoint(spark, source_dir, out, checkpoint_dir)
 
 
-def purchase_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Purchases as a stream with repeated deliveries removed across batches."""
-    return read_stream(spark, source, PURCHASES_SCHEMA, max_files_per_trigger).dropDuplicates(["transaction_id"])
+def purchase_stream(
+    spark: SparkSession, source: str, max_files_per_trigger: int | None = None, copies_within: str | None = None
+) -> DataFrame:
+    """Purchases as a stream with repeated deliveries removed across batches.
+
+    By default every transaction id ever seen is remembered, which is exact for
+    any arrival order.  When copies are known to arrive within a bounded delay
+    of the original's ``loaded_at`` (``copies_within``, e.g. ``"7 days"``), the
+    state can instead expire with a watermark on ``loaded_at``; rows that then
+    arrive more than that delay behind the newest load time are dropped as late,
+    so use it only for a log that is delivered roughly in load order.
+    """
+    stream = read_stream(spark, source, PURCHASES_SCHEMA, max_files_per_trigger)
+    if copies_within:
+        return stream.withWatermark("loaded_at", copies_within).dropDuplicatesWithinWatermark(["transaction_id"])
+    return stream.dropDuplicates(["transaction_id"])
 
 
 def purchases_stream_ingest(
@@ -113,6 +126,7 @@ def purchases_stream_ingest(
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
     max_files_per_trigger: int | None = None,
+    copies_within: str | None = None,
 ) -> DataFrame:
     """Stream the purchase log into the clean purchase table, once per transaction.
 
@@ -121,7 +135,7 @@ def purchases_stream_ingest(
     the table back sees committed files only.
     """
     out, cp = _paths(spark, source_dir, "purchases_stream", output_dir, checkpoint_dir)
-    stream = purchase_stream(spark, table_path(source_dir, PURCHASES), max_files_per_trigger)
+    stream = purchase_stream(spark, table_path(source_dir, PURCHASES), max_files_per_trigger, copies_within)
     _use_rocksdb_state(spark)
     query = (
         stream.writeStream.format("parquet")
@@ -152,6 +166,7 @@ def user_revenue_stream(
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
     max_files_per_trigger: int | None = None,
+    copies_within: str | None = None,
 ) -> DataFrame:
     """Running revenue to date and purchase count per buying user, unknown users
     and the house account included."""
@@ -164,7 +179,7 @@ def user_revenue_stream(
         )
         write_part(per_user, parts, batch_id)
 
-    _run(purchase_stream(spark, table_path(source_dir, PURCHASES), max_files_per_trigger), cp, handle)
+    _run(purchase_stream(spark, table_path(source_dir, PURCHASES), max_files_per_trigger, copies_within), cp, handle)
     return (
         read_parts(spark, parts, USER_REVENUE_PART)
         .groupBy("user_id")
@@ -202,6 +217,7 @@ def daily_revenue_stream(
     checkpoint_dir: str | None = None,
     max_files_per_trigger: int | None = None,
     allowed_days: int = 7,
+    copies_within: str | None = None,
 ) -> DataFrame:
     """Daily purchases and revenue counting rows loaded within ``allowed_days`` of
     their purchase day; later rows go to ``late_rows`` and rows without a date to
@@ -225,7 +241,7 @@ def daily_revenue_stream(
         )
         write_part(daily, parts, batch_id)
 
-    _run(purchase_stream(spark, table_path(source_dir, PURCHASES), max_files_per_trigger), cp, handle)
+    _run(purchase_stream(spark, table_path(source_dir, PURCHASES), max_files_per_trigger, copies_within), cp, handle)
     return (
         read_parts(spark, parts, DAILY_PART)
         .groupBy("transaction_date")
@@ -254,6 +270,7 @@ def arm_purchasers_stream(
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
     max_files_per_trigger: int | None = None,
+    copies_within: str | None = None,
 ) -> DataFrame:
     """Live purchasers, purchases and revenue per experiment arm.
 
@@ -272,7 +289,7 @@ def arm_purchasers_stream(
         )
         write_part(per_user.join(users, "user_id", "inner").select(*ARM_PART.fieldNames()), parts, batch_id)
 
-    _run(purchase_stream(spark, table_path(source_dir, PURCHASES), max_files_per_trigger), cp, handle)
+    _run(purchase_stream(spark, table_path(source_dir, PURCHASES), max_files_per_trigger, copies_within), cp, handle)
     per_user = read_parts(spark, parts, ARM_PART).groupBy("experiment_group", "user_id").agg(
         F.sum("purchases").alias("purchases"), F.sum("revenue").alias("revenue")
     )

@@ -105,3 +105,11 @@ def test_batch_views_agree_with_streams(spark, source):
     ingested = purchases_stream_ingest(spark, str(src))
     assert ingested.count() == distinct_purchases(
         load_purchases(spark, str(original / "purchases.parquet"))).count()
+
+
+def test_watermarked_deduplication_with_a_generous_bound(spark, source):
+    src, original, arrive = source
+    arrive(first=True)
+    arrive(first=False)
+    result = user_revenue_stream(spark, str(src), max_files_per_trigger=2, copies_within="3650 days")
+    assert rows_of(result) == duckdb_rows(original, result_sql.USER_REVENUE_STREAM_SQL)
