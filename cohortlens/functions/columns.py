@@ -66,12 +66,14 @@ def two_proportion_ztest(
     two-sided, ``erfc(|z| / sqrt 2)``.  Both are NULL when an arm is empty or the
     pooled rate is 0 or 1, where the test is undefined.
     """
+    # Every division is NULL-safe: with ANSI arithmetic a shared subexpression
+    # may be evaluated even where the guard below is false.
     nc, sc = control_n.cast("double"), control_successes.cast("double")
     nt, st = treatment_n.cast("double"), treatment_successes.cast("double")
-    pooled = (sc + st) / (nc + nt)
+    pooled = F.try_divide(sc + st, nc + nt)
     defined = (nc > 0) & (nt > 0) & (pooled > 0) & (pooled < 1)
-    se = F.sqrt(pooled * (1 - pooled) * (1 / nc + 1 / nt))
-    z = F.when(defined, (sc / nc - st / nt) / se)
+    se = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1.0), nc) + F.try_divide(F.lit(1.0), nt)))
+    z = F.when(defined, F.try_divide(F.try_divide(sc, nc) - F.try_divide(st, nt), se))
     p = erfc(F.abs(z) / F.lit(math.sqrt(2.0)))
     return z, p
 

@@ -59,15 +59,22 @@ def activation_by(users: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _arm_users(users: DataFrame, *columns: str) -> DataFrame:
+def _arm_users(users: DataFrame, *columns: str, control: str = CONTROL, treatment: str = TREATMENT) -> DataFrame:
     return distinct_users(users, "experiment_group", *columns).where(
-        F.col("experiment_group").isin(CONTROL, TREATMENT)
+        F.col("experiment_group").isin(control, treatment)
     )
 
 
-def _ztest(per_user: DataFrame, success: str, by: Sequence[str]) -> DataFrame:
-    is_c = F.col("experiment_group") == CONTROL
-    is_t = F.col("experiment_group") == TREATMENT
+def _ztest(
+    per_user: DataFrame,
+    success: str,
+    by: Sequence[str],
+    control: str = CONTROL,
+    treatment: str = TREATMENT,
+    alpha: float = 0.05,
+) -> DataFrame:
+    is_c = F.col("experiment_group") == control
+    is_t = F.col("experiment_group") == treatment
     ok = F.coalesce(F.col(success), F.lit(False))
     counts = per_user.groupBy(*by).agg(
         F.count_if(is_c).alias("control_n"),
@@ -81,33 +88,47 @@ def _ztest(per_user: DataFrame, success: str, by: Sequence[str]) -> DataFrame:
     return counts.select(
         *by, "control_n", "control_successes", "treatment_n", "treatment_successes",
         z.alias("z_stat"), p.alias("p_value"),
-    ).withColumn("significant", F.col("p_value") < F.lit(0.05))
-
-
-def activation_ztest(users: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Two-proportion z-test of activation, treatment against control, overall or
-    per group of ``by``.  NULL ``activated`` is a failure."""
+    ).withColumn("significant", F.col("p_value") < F.lit(alpha))
+
+
+def activation_ztest(
+    users: DataFrame,
+    by: Sequence[str] = (),
+    control: str = CONTROL,
+    treatment: str = TREATMENT,
+    alpha: float = 0.05,
+) -> DataFrame:
+    """Two-proportion z-test of activation, ``treatment`` against ``control``,
+    overall or per group of ``by``; significant when p is below ``alpha``.  NULL
+    ``activated`` is a failure; other arms are ignored."""
     by = list(by)
-    result = _ztest(_arm_users(users, "activated", *by), "activated", by)
+    arm = _arm_users(users, "activated", *by, control=control, treatment=treatment)
+    result = _ztest(arm, "activated", by, control, treatment, alpha)
     return result.orderBy(*[F.col(c).asc_nulls_first() for c in by]) if by else result
 
 
-def conversion_ztest(users: DataFrame, purchases: DataFrame) -> DataFrame:
+def conversion_ztest(
+    users: DataFrame,
+    purchases: DataFrame,
+    control: str = CONTROL,
+    treatment: str = TREATMENT,
+    alpha: float = 0.05,
+) -> DataFrame:
     """Two-proportion z-test of purchase conversion (any purchase row), treatment
     against control."""
-    arm = _arm_users(users)
+    arm = _arm_users(users, control=control, treatment=treatment)
     per_user = arm.join(buyers(purchases).withColumn("bought", F.lit(True)), "user_id", "left")
-    return _ztest(per_user, "bought", [])
+    return _ztest(per_user, "bought", [], control, treatment, alpha)
 
 
-def ab_lift(users: DataFrame) -> DataFrame:
+def ab_lift(users: DataFrame, control: str = CONTROL, treatment: str = TREATMENT) -> DataFrame:
     """Activation rate per arm as the mean over users with a known flag, the
     absolute lift (treatment minus control) and the lift relative to control."""
-    arm = _arm_users(users, "activated")
+    arm = _arm_users(users, "activated", control=control, treatment=treatment)
     flag = F.col("activated").cast("int")
     rates = arm.agg(
-        F.avg(F.when(F.col("experiment_group") == CONTROL, flag)).alias("control_rate"),
-        F.avg(F.when(F.col("experiment_group") == TREATMENT, flag)).alias("treatment_rate"),
+        F.avg(F.when(F.col("experiment_group") == control, flag)).alias("control_rate"),
+        F.avg(F.when(F.col("experiment_group") == treatment, flag)).alias("treatment_rate"),
     )
     lift = F.col("treatment_rate") - F.col("control_rate")
     return rates.select(
@@ -157,9 +178,9 @@ def lift_confidence_interval(users: DataFrame, z: float = Z_95) -> DataFrame:
         F.count_if(is_t).alias("nt"), F.count_if(is_t & ok).alias("st"),
     )
     defined = (F.col("nc") > 0) & (F.col("nt") > 0)
-    pc = F.when(defined, F.col("sc") / F.col("nc"))
-    pt = F.when(defined, F.col("st") / F.col("nt"))
-    se = F.sqrt(pc * (1 - pc) / F.col("nc") + pt * (1 - pt) / F.col("nt"))
+    pc = F.when(defined, F.try_divide(F.col("sc").cast("double"), F.col("nc")))
+    pt = F.when(defined, F.try_divide(F.col("st").cast("double"), F.col("nt")))
+    se = F.sqrt(F.try_divide(pc * (1 - pc), F.col("nc")) + F.try_divide(pt * (1 - pt), F.col("nt")))
     lift = pt - pc
     return counts.select(
         pc.alias("control_rate"), pt.alias("treatment_rate"), lift.alias("lift"),

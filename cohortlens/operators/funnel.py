@@ -67,12 +67,17 @@ def funnel_users(users: DataFrame, purchases: DataFrame, columns: Sequence[str]
 
 
 def funnel_counts(grain: str = "user") -> list[Column]:
-    """Aggregate expressions of the three funnel counts over ``funnel_users`` rows."""
-    weight = F.lit(1).cast("long") if grain == "user" else F.greatest(F.col("k"), F.lit(1).cast("long"))
+    """Aggregate expressions of the three funnel counts over ``funnel_users`` rows
+    (0, not NULL, over no rows)."""
+    purchasers = F.count_if(F.col("k") >= 1).alias("purchasers")
+    if grain == "user":
+        return [F.count(F.lit(1)).alias("signups"), F.count_if(F.col("activated")).alias("activated_users"), purchasers]
+    weight = F.greatest(F.col("k"), F.lit(1).cast("long"))
+    zero = F.lit(0).cast("long")
     return [
-        F.sum(weight).cast("long").alias("signups"),
-        F.sum(F.when(F.col("activated"), weight).otherwise(F.lit(0).cast("long"))).cast("long").alias("activated_users"),
-        F.count_if(F.col("k") >= 1).alias("purchasers"),
+        F.coalesce(F.sum(weight), zero).cast("long").alias("signups"),
+        F.coalesce(F.sum(F.when(F.col("activated"), weight)), zero).cast("long").alias("activated_users"),
+        purchasers,
     ]
 
 
