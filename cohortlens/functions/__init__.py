@@ -3,6 +3,7 @@
 from cohortlens.functions.columns import (
     Z_95,
     auc_grade,
+    chi_square_tail,
     erfc,
     month_index,
     month_label,
@@ -16,6 +17,7 @@ from cohortlens.functions.columns import (
 __all__ = [
     "Z_95",
     "auc_grade",
+    "chi_square_tail",
     "erfc",
     "month_index",
     "month_label",

@@ -102,3 +102,18 @@ def auc_grade(auc: Column) -> Column:
         .when(auc >= 0.7, F.lit("Good"))
         .when(auc.isNotNull(), F.lit("Fair"))
     )
+
+
+def chi_square_tail(statistic: Column, degrees_of_freedom: int) -> Column:
+    """Upper tail probability of a chi-square statistic, ``Q(df / 2, x / 2)``.
+
+    The regularized upper incomplete gamma function comes from Apache Commons
+    Math (shipped with Spark) through ``reflect``; NULL in, NULL out.
+    """
+    call = F.reflect(
+        F.lit("org.apache.commons.math3.special.Gamma"),
+        F.lit("regularizedGammaQ"),
+        F.lit(degrees_of_freedom / 2.0),
+        (statistic / 2.0).cast("double"),
+    )
+    return F.when(statistic.isNotNull(), call.cast("double"))

@@ -8,12 +8,13 @@ parquet scan.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions import Z_95, ratio_half_up, safe_ratio, two_proportion_ztest
+from cohortlens.functions import Z_95, chi_square_tail, erfc, ratio_half_up, safe_ratio, two_proportion_ztest
 from cohortlens.operators.funnel import buyers, funnel_counts, funnel_users, purchase_counts
 from cohortlens.sources import distinct_users
 
@@ -201,3 +202,92 @@ def repeat_purchase_rate(users: DataFrame, purchases: DataFrame) -> DataFrame:
         .withColumn("repeat_rate", safe_ratio(F.col("repeat_purchasers"), F.col("purchasers")))
         .orderBy(F.col("experiment_group").asc_nulls_first())
     )
+
+
+def sample_ratio_check(users: DataFrame, planned: dict[str, float] | None = None, alpha: float = 0.001) -> DataFrame:
+    """Chi-square test that the arms' user counts match the planned split.
+
+    A sample ratio mismatch means assignment or logging is broken, and then no
+    lift read from the experiment can be trusted.  ``planned`` maps arm names to
+    planned shares (default an even control/treatment split); users of other
+    arms are ignored.  One row: users in the planned arms, the statistic, its
+    degrees of freedom, the p-value and whether it is below ``alpha``.
+    """
+    planned = planned or {CONTROL: 0.5, TREATMENT: 0.5}
+    arms = list(planned)
+    share_total = float(sum(planned.values()))
+    counts = distinct_users(users, "experiment_group").where(F.col("experiment_group").isin(*arms)).agg(
+        *[F.count_if(F.col("experiment_group") == a).alias(f"_n{i}") for i, a in enumerate(arms)]
+    )
+    total = sum((F.col(f"_n{i}") for i in range(len(arms))), F.lit(0))
+    terms = []
+    for i, a in enumerate(arms):
+        expected = total.cast("double") * (planned[a] / share_total)
+        terms.append(F.try_divide(F.pow(F.col(f"_n{i}") - expected, 2), F.nullif(expected, F.lit(0.0))))
+    statistic = sum(terms[1:], terms[0])
+    df = len(arms) - 1
+    p = chi_square_tail(statistic, df)
+    return counts.select(
+        total.cast("long").alias("users"),
+        statistic.alias("chi_square"),
+        F.lit(df).alias("degrees_of_freedom"),
+        p.alias("p_value"),
+        (p < F.lit(alpha)).alias("sample_ratio_mismatch"),
+    )
+
+
+def retention_ztest_by_week(
+    enriched: DataFrame, control: str = CONTROL, treatment: str = TREATMENT, alpha: float = 0.05
+) -> DataFrame:
+    """Per week: two-proportion z-test of retention, treatment against control,
+    over the arms' panel rows with a known flag (NULL flags are left out, missing
+    rows are never filled in)."""
+    rows = enriched.where(F.col("experiment_group").isin(control, treatment) & F.col("is_active").isNotNull())
+    is_c = F.col("experiment_group") == control
+    is_t = F.col("experiment_group") == treatment
+    active = F.col("is_active") == 1
+    counts = rows.groupBy("week").agg(
+        F.count_if(is_c).alias("control_n"),
+        F.count_if(is_c & active).alias("control_successes"),
+        F.count_if(is_t).alias("treatment_n"),
+        F.count_if(is_t & active).alias("treatment_successes"),
+    )
+    z, p = two_proportion_ztest(
+        F.col("control_n"), F.col("control_successes"), F.col("treatment_n"), F.col("treatment_successes")
+    )
+    return counts.select(
+        "week", "control_n", "control_successes", "treatment_n", "treatment_successes",
+        z.alias("z_stat"), p.alias("p_value"), (p < F.lit(alpha)).alias("significant"),
+    ).orderBy("week")
+
+
+def revenue_ztest(
+    per_user: DataFrame, control: str = CONTROL, treatment: str = TREATMENT, alpha: float = 0.05
+) -> DataFrame:
+    """Welch two-sample z-test of revenue per user (``total_revenue``, 0 for
+    non-buyers), treatment against control: ``z = (mean_c - mean_t) / se`` with
+    ``se = sqrt(var_c / n_c + var_t / n_t)`` from sample variances, negative when
+    treatment earns more.  The normal approximation suits arms of thousands of
+    users; z and p are NULL when an arm has fewer than two users or no spread."""
+    rows = per_user.where(F.col("experiment_group").isin(control, treatment))
+    x = F.col("total_revenue").cast("double")
+    is_c = F.col("experiment_group") == control
+    is_t = F.col("experiment_group") == treatment
+    stats = rows.agg(
+        F.count_if(is_c).alias("control_n"),
+        F.avg(F.when(is_c, x)).alias("control_arpu"),
+        F.var_samp(F.when(is_c, x)).alias("_vc"),
+        F.count_if(is_t).alias("treatment_n"),
+        F.avg(F.when(is_t, x)).alias("treatment_arpu"),
+        F.var_samp(F.when(is_t, x)).alias("_vt"),
+    )
+    se = F.sqrt(F.try_divide(F.col("_vc"), F.col("control_n")) + F.try_divide(F.col("_vt"), F.col("treatment_n")))
+    z = F.when(
+        (F.col("control_n") > 1) & (F.col("treatment_n") > 1),
+        F.try_divide(F.col("control_arpu") - F.col("treatment_arpu"), F.nullif(se, F.lit(0.0))),
+    )
+    p = erfc(F.abs(z) / F.lit(math.sqrt(2.0)))
+    return stats.select(
+        "control_n", "control_arpu", "treatment_n", "treatment_arpu",
+        z.alias("z_stat"), p.alias("p_value"), (p < F.lit(alpha)).alias("significant"),
+    )

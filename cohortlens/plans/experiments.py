@@ -18,7 +18,12 @@ from cohortlens.operators.experiments import (
     experiment_report,
     lift_confidence_interval,
     repeat_purchase_rate,
+    retention_ztest_by_week,
+    revenue_ztest,
+    sample_ratio_check,
 )
+from cohortlens.operators.retention import retention_enriched
+from cohortlens.operators.revenue import users_with_revenue
 from cohortlens.operators.scorecards import arm_tradeoff_summary
 from cohortlens.plans.funnel import HALF_UP_4
 from cohortlens.plans.output import output_root, write_table
@@ -249,3 +254,62 @@ def experiment_refresh(spark: SparkSession, source_dir: str, output_dir: str | N
     write_table(ab_summary(t.users, t.purchases), f"{root}/ab_summary")
     write_table(activation_by(t.users, ["device_type", "experiment_group"]), f"{root}/ab_segment_effect")
     return experiment_report(t.users)
+
+
+AB_SAMPLE_RATIO_CHECK_SQL = f"""
+WITH c AS (SELECT count(*) FILTER (WHERE experiment_group = 'control') AS nc,
+                  count(*) FILTER (WHERE experiment_group = 'treatment') AS nt
+           FROM (SELECT DISTINCT user_id, experiment_group FROM app_users
+                 WHERE experiment_group IN ('control', 'treatment'))),
+     s AS (SELECT nc + nt AS n,
+                  CASE WHEN nc + nt > 0 THEN power(nc - (nc + nt) * 0.5, 2) / ((nc + nt) * 0.5)
+                                           + power(nt - (nc + nt) * 0.5, 2) / ((nc + nt) * 0.5) END AS chi
+           FROM c),
+     p AS (SELECT n, chi, CASE WHEN chi IS NOT NULL THEN {_ERFC_SQL.format(x="sqrt(chi / 2)")} END AS p FROM s)
+SELECT n AS users, chi AS chi_square, 1 AS degrees_of_freedom, p AS p_value, p < 0.001 AS sample_ratio_mismatch
+FROM p
+"""
+
+_ARM_PANEL = """(SELECT r.week, u.experiment_group, r.is_active
+  FROM (SELECT DISTINCT user_id, week, is_active FROM retention_panel) r
+  JOIN (SELECT DISTINCT user_id, experiment_group FROM app_users
+        WHERE experiment_group IN ('control', 'treatment')) u ON r.user_id = u.user_id
+  WHERE r.is_active IS NOT NULL)"""
+
+RETENTION_ZTEST_BY_WEEK_SQL = _finish_ztest(_ztest_sql("is_active = 1", _ARM_PANEL, "week"), "week")
+
+AB_REVENUE_ZTEST_SQL = f"""
+WITH u AS (SELECT DISTINCT user_id, experiment_group FROM app_users WHERE experiment_group IN ('control', 'treatment')),
+     rev AS (SELECT user_id, coalesce(sum(revenue), 0) AS total FROM (SELECT DISTINCT * FROM purchases) GROUP BY user_id),
+     x AS (SELECT u.experiment_group AS g, coalesce(rev.total, 0)::DOUBLE AS v
+           FROM u LEFT JOIN rev ON u.user_id = rev.user_id),
+     s AS (SELECT count(*) FILTER (WHERE g = 'control') AS nc, avg(v) FILTER (WHERE g = 'control') AS mc,
+                  var_samp(v) FILTER (WHERE g = 'control') AS vc,
+                  count(*) FILTER (WHERE g = 'treatment') AS nt, avg(v) FILTER (WHERE g = 'treatment') AS mt,
+                  var_samp(v) FILTER (WHERE g = 'treatment') AS vt
+           FROM x),
+     z AS (SELECT *, CASE WHEN nc > 1 AND nt > 1 AND vc / nc + vt / nt > 0
+                          THEN (mc - mt) / sqrt(vc / nc + vt / nt) END AS z_stat FROM s),
+     p AS (SELECT *, CASE WHEN z_stat IS NOT NULL THEN {_ERFC_SQL.format(x="(abs(z_stat) / sqrt(2))")} END AS p_value
+           FROM z)
+SELECT nc AS control_n, mc AS control_arpu, nt AS treatment_n, mt AS treatment_arpu, z_stat, p_value,
+       p_value < 0.05 AS significant
+FROM p
+"""
+
+
+def ab_sample_ratio_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chi-square test that control and treatment sizes match an even split."""
+    return sample_ratio_check(Tables(spark, source_dir).users)
+
+
+def retention_ztest_by_week_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per week, z-test of retention between treatment and control."""
+    t = Tables(spark, source_dir)
+    return retention_ztest_by_week(retention_enriched(t.retention, t.users, ["experiment_group"]))
+
+
+def ab_revenue_ztest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Welch z-test of revenue per user between treatment and control."""
+    t = Tables(spark, source_dir)
+    return revenue_ztest(users_with_revenue(t.users, t.purchases, "experiment_group"))

@@ -45,6 +45,9 @@ CASES = {
     "experiment_refresh": (experiments.experiment_refresh, experiments.EXPERIMENT_REFRESH_SQL),
     "repeat_purchase_rate": (experiments.repeat_purchase_rate_table, experiments.REPEAT_PURCHASE_RATE_SQL),
     "arm_tradeoff_summary": (experiments.arm_tradeoff_summary_table, experiments.ARM_TRADEOFF_SUMMARY_SQL),
+    "ab_sample_ratio_check": (experiments.ab_sample_ratio_check, experiments.AB_SAMPLE_RATIO_CHECK_SQL),
+    "retention_ztest_by_week": (experiments.retention_ztest_by_week_table, experiments.RETENTION_ZTEST_BY_WEEK_SQL),
+    "ab_revenue_ztest": (experiments.ab_revenue_ztest, experiments.AB_REVENUE_ZTEST_SQL),
     "retention_enriched": (retention.retention_enriched_table, retention.RETENTION_ENRICHED_SQL),
     "retention_overall": (retention.retention_overall, retention.RETENTION_OVERALL_SQL),
     "retention_by_experiment": (retention.retention_by_experiment, retention.RETENTION_BY_EXPERIMENT_SQL),
