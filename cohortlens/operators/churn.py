@@ -90,19 +90,21 @@ def one_hot_levels(features: DataFrame, columns: Sequence[str] = CATEGORICAL) ->
     return {c: sorted(row[c]) for c in columns}
 
 
-def indicator_names(levels: dict[str, list[str]]) -> list[tuple[str, str, str]]:
-    """``(name, column, level)`` of every indicator: all levels but each column's first."""
-    return [(f"{c}_{level}", c, level) for c, lv in levels.items() for level in lv[1:]]
+def indicator_names(levels: dict[str, list[str]], drop_first: bool = True) -> list[tuple[str, str, str]]:
+    """``(name, column, level)`` of every indicator: all levels but each column's
+    first (or every level with ``drop_first=False``)."""
+    start = 1 if drop_first else 0
+    return [(f"{c}_{level}", c, level) for c, lv in levels.items() for level in lv[start:]]
 
 
 def _indicator(column: str, level: str) -> Column:
     return F.when(F.col(column) == F.lit(level), F.lit(1)).otherwise(F.lit(0))
 
 
-def churn_one_hot(features: DataFrame, levels: dict[str, list[str]]) -> DataFrame:
+def churn_one_hot(features: DataFrame, levels: dict[str, list[str]], drop_first: bool = True) -> DataFrame:
     """Long-form indicators ``[user_id, indicator, value]``: one row per user and
     indicator, 1 when the stored value equals the level; NULL encodes as zeros."""
-    names = indicator_names(levels)
+    names = indicator_names(levels, drop_first)
     if not names:
         return features.select("user_id", F.lit(None).cast("string").alias("indicator"),
                                F.lit(None).cast("int").alias("value")).where(F.lit(False))
