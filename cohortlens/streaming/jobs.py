@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.plans.output import output_root, stream_checkpoint
-from cohortlens.sources import PURCHASES, PURCHASES_SCHEMA, RETENTION, RETENTION_SCHEMA, USERS, distinct_users
+from cohortlens.sources import PURCHASES, PURCHASES_SCHEMA, RETENTION, RETENTION_SCHEMA, USERS
 from cohortlens.sources.tables import load_users, table_path
 
 MONEY = "decimal(38,2)"
@@ -281,13 +281,17 @@ def arm_purchasers_stream(
     """
     out, cp = _paths(spark, source_dir, "arm_purchasers_stream", output_dir, checkpoint_dir)
     parts = f"{out}/parts"
-    users = distinct_users(load_users(spark, table_path(source_dir, USERS)), "experiment_group")
+    users = load_users(spark, table_path(source_dir, USERS)).select("user_id", "experiment_group")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         per_user = batch.groupBy("user_id").agg(
             F.count(F.lit(1)).alias("purchases"), F.sum("revenue").cast(MONEY).alias("revenue")
         )
-        write_part(per_user.join(users, "user_id", "inner").select(*ARM_PART.fieldNames()), parts, batch_id)
+        # The batch's buyers filter the user table first (a semi join whose small
+        # side adaptive execution can broadcast), so only their rows are
+        # de-duplicated, not the whole table on every batch.
+        arms = users.join(per_user.select("user_id"), "user_id", "left_semi").distinct()
+        write_part(per_user.join(arms, "user_id", "inner").select(*ARM_PART.fieldNames()), parts, batch_id)
 
     _run(purchase_stream(spark, table_path(source_dir, PURCHASES), max_files_per_trigger, copies_within), cp, handle)
     per_user = read_parts(spark, parts, ARM_PART).groupBy("experiment_group", "user_id").agg(
