@@ -21,17 +21,6 @@ from cohortlens.sources import distinct_users
 CONTROL = "control"
 TREATMENT = "treatment"
 
-ZTEST_COLUMNS = [
-    "control_n",
-    "control_successes",
-    "treatment_n",
-    "treatment_successes",
-    "z_stat",
-    "p_value",
-    "significant",
-]
-
-
 def ab_summary(users: DataFrame, purchases: DataFrame, grain: str = "user") -> DataFrame:
     """Per stored arm (NULL an arm of its own): users, activated users, purchasers,
     activation rate and conversion, the rates rounded half up to 4 places."""

@@ -37,13 +37,13 @@ _ERFC_SQL = (
 )
 
 
-def _ztest_select(prefix: str = "") -> str:
+def _ztest_select() -> str:
     p = "(sc + st)::DOUBLE / (nc + nt)"
     z = (
         f"CASE WHEN nc > 0 AND nt > 0 AND {p} > 0 AND {p} < 1 THEN "
         f"(sc::DOUBLE / nc - st::DOUBLE / nt) / sqrt({p} * (1 - {p}) * (1.0 / nc + 1.0 / nt)) END"
     )
-    return f"""{prefix}nc AS control_n, sc AS control_successes, nt AS treatment_n, st AS treatment_successes,
+    return f"""nc AS control_n, sc AS control_successes, nt AS treatment_n, st AS treatment_successes,
        {z} AS z_stat"""
 
 

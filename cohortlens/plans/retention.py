@@ -16,7 +16,6 @@ from cohortlens.operators.retention import (
     milestones_from_rollup,
     retention_cohort_matrix,
     retention_curve,
-    retention_curves,
     retention_enriched,
     retention_milestones,
     retention_rollup,
