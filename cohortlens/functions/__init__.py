@@ -10,6 +10,7 @@ from cohortlens.functions.columns import (
     ratio_half_up,
     safe_ratio,
     split_label,
+    student_t_two_sided,
     holdout_bucket,
     two_proportion_ztest,
 )
@@ -24,6 +25,7 @@ __all__ = [
     "ratio_half_up",
     "safe_ratio",
     "split_label",
+    "student_t_two_sided",
     "holdout_bucket",
     "two_proportion_ztest",
 ]

@@ -117,3 +117,20 @@ def chi_square_tail(statistic: Column, degrees_of_freedom: int) -> Column:
         (statistic / 2.0).cast("double"),
     )
     return F.when(statistic.isNotNull(), call.cast("double"))
+
+
+def student_t_two_sided(t: Column, degrees_of_freedom: Column) -> Column:
+    """Two-sided tail probability of Student's t: ``I_{df/(df+t^2)}(df/2, 1/2)``.
+
+    The regularized incomplete beta function comes from Apache Commons Math
+    (shipped with Spark) through ``reflect``; NULL when either input is NULL.
+    """
+    x = (degrees_of_freedom / (degrees_of_freedom + t * t)).cast("double")
+    call = F.reflect(
+        F.lit("org.apache.commons.math3.special.Beta"),
+        F.lit("regularizedBeta"),
+        x,
+        (degrees_of_freedom / 2.0).cast("double"),
+        F.lit(0.5),
+    )
+    return F.when(t.isNotNull() & degrees_of_freedom.isNotNull(), call.cast("double"))

@@ -14,7 +14,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions import Z_95, chi_square_tail, erfc, ratio_half_up, safe_ratio, two_proportion_ztest
+from cohortlens.functions import (
+    Z_95,
+    chi_square_tail,
+    erfc,
+    ratio_half_up,
+    safe_ratio,
+    student_t_two_sided,
+    two_proportion_ztest,
+)
 from cohortlens.operators.funnel import buyers, funnel_counts, funnel_users, purchase_counts
 from cohortlens.sources import distinct_users
 
@@ -280,3 +288,46 @@ def revenue_ztest(
         "control_n", "control_arpu", "treatment_n", "treatment_arpu",
         z.alias("z_stat"), p.alias("p_value"), (p < F.lit(alpha)).alias("significant"),
     )
+
+
+def revenue_ttest(
+    per_user: DataFrame, control: str = CONTROL, treatment: str = TREATMENT, alpha: float = 0.05
+) -> DataFrame:
+    """Welch's t-test of revenue per user (``total_revenue``, 0 for non-buyers),
+    treatment against control, exact for any arm size.
+
+    ``t = (mean_c - mean_t) / se`` with ``se = sqrt(v_c / n_c + v_t / n_t)`` from
+    sample variances (negative when treatment earns more); the degrees of freedom
+    follow Welch and Satterthwaite, and the two-sided p-value is the Student t
+    tail.  One aggregation gives every moment; NULL when an arm has fewer than
+    two users or there is no spread.
+    """
+    rows = per_user.where(F.col("experiment_group").isin(control, treatment))
+    x = F.col("total_revenue").cast("double")
+    is_c = F.col("experiment_group") == control
+    is_t = F.col("experiment_group") == treatment
+    stats = rows.agg(
+        F.count_if(is_c).alias("control_n"),
+        F.avg(F.when(is_c, x)).alias("control_arpu"),
+        F.var_samp(F.when(is_c, x)).alias("_vc"),
+        F.count_if(is_t).alias("treatment_n"),
+        F.avg(F.when(is_t, x)).alias("treatment_arpu"),
+        F.var_samp(F.when(is_t, x)).alias("_vt"),
+    )
+    qc = F.try_divide(F.col("_vc"), F.col("control_n").cast("double"))
+    qt = F.try_divide(F.col("_vt"), F.col("treatment_n").cast("double"))
+    defined = (F.col("control_n") > 1) & (F.col("treatment_n") > 1) & ((qc + qt) > 0)
+    t = F.when(defined, F.try_divide(F.col("control_arpu") - F.col("treatment_arpu"), F.sqrt(qc + qt)))
+    dof = F.when(
+        defined,
+        F.try_divide(
+            F.pow(qc + qt, 2),
+            F.try_divide(F.pow(qc, 2), F.col("control_n") - 1.0) + F.try_divide(F.pow(qt, 2), F.col("treatment_n") - 1.0),
+        ),
+    )
+    p = student_t_two_sided(t, dof)
+    return stats.select(
+        "control_n", "control_arpu", "treatment_n", "treatment_arpu",
+        t.alias("t_stat"), dof.alias("degrees_of_freedom"), p.alias("p_value"),
+        (p < F.lit(alpha)).alias("significant"),
+    )

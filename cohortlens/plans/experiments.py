@@ -19,6 +19,7 @@ from cohortlens.operators.experiments import (
     lift_confidence_interval,
     repeat_purchase_rate,
     retention_ztest_by_week,
+    revenue_ttest,
     revenue_ztest,
     sample_ratio_check,
 )
@@ -313,3 +314,9 @@ def ab_revenue_ztest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Welch z-test of revenue per user between treatment and control."""
     t = Tables(spark, source_dir)
     return revenue_ztest(users_with_revenue(t.users, t.purchases, "experiment_group"))
+
+
+def ab_revenue_ttest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Welch t-test of revenue per user between treatment and control."""
+    t = Tables(spark, source_dir)
+    return revenue_ttest(users_with_revenue(t.users, t.purchases, "experiment_group"))
