@@ -1,7 +1,7 @@
 """The three input tables: their declared schemas and how to read them.
 
 Columns are always bound by *name* and then cast to the declared type.  The column
-order of an export is not part of its contract, and handing a ``StructType`` to the
+order of an export is not something the jobs rely on, and handing a ``StructType`` to the
 CSV reader would bind it by position and silently mislabel columns.  Columns that
 are not declared are ignored, so an export may grow new columns without breaking
 the jobs.
