@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import auc_grade, split_label
 from cohortlens.sources import distinct_panel, distinct_users
+from cohortlens.sources.lineage import materialise
 
 FINAL_WEEK = 8
 EARLY_MAX_WEEK = 4
@@ -288,12 +289,13 @@ class ChurnRun:
 def run_churn_model(users: DataFrame, retention: DataFrame, C: float = 1.0, seed: int = 42) -> ChurnRun:
     """Build features and levels, fit once, and return what the reports need.
 
-    The model table is computed once and kept (``persist``) for the length of the
-    fit and its reports; the caller may ``unpersist`` ``run.matrix`` when done.
+    The model table is computed once and materialised (checkpointed when the
+    cluster names a checkpoint folder) for the fit and its reports; the caller
+    may ``unpersist`` ``run.matrix`` when done.
     """
     features = churn_features(users, retention)
     levels = one_hot_levels(features)
-    matrix = design_matrix(features, levels, seed=seed).persist()
+    matrix = materialise(design_matrix(features, levels, seed=seed))
     model = fit_churn_model(matrix, levels, C=C)
     return ChurnRun(features, levels, matrix, model)
 

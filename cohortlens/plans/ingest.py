@@ -8,11 +8,11 @@ replaced on every run, so a rerun after a stop never leaves two copies.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators.quality import split_conflicts
 from cohortlens.plans.output import output_root, write_table
+from cohortlens.sources.lineage import materialise
 from cohortlens.sources import (
     KEYS,
     PURCHASES,
@@ -43,11 +43,12 @@ RETENTION_INGEST_SQL = _clean_rows_sql("retention_panel", "user_id, week")
 def ingest(raw: DataFrame, key: tuple[str, ...], clean_path: str, quarantine_path: str) -> DataFrame:
     """Validate ``raw`` on ``key``, write quarantine and clean tables, return the clean one.
 
-    The distinct rows are kept on executors (memory, spilling to disk) while
-    both tables are written, so the input is read and de-duplicated once; a
-    lost executor's blocks are recomputed from the source.
+    The distinct rows are materialised once (checkpointed to the cluster's
+    checkpoint folder) while both tables are written, so the input is read and
+    de-duplicated once and a lost executor never sends the job back to the raw
+    export.
     """
-    rows = raw.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    rows = materialise(raw.distinct())
     try:
         clean, quarantine = split_conflicts(rows, key, distinct=True)
         write_table(quarantine, quarantine_path)

@@ -1,0 +1,19 @@
+"""Cutting lineage for intermediates that several outputs read."""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for several consumers.
+
+    With a checkpoint folder configured (``spark.checkpoint.dir``, shared storage
+    on a cluster) the rows are written there and read back, so the lineage is cut
+    and a lost executor costs a re-read, not a recompute from the raw inputs.
+    Without one the rows are persisted on the executors (memory, then disk).
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
