@@ -237,32 +237,59 @@ def auc_report(spark: SparkSession, auc: float | None, **counts: int) -> DataFra
     return df.select("auc", auc_grade(F.col("auc")).alias("grade"), *counts.keys())
 
 
-def top_factors(coefficients: DataFrame, k: int = 10) -> DataFrame:
-    """Up to ``k`` positive coefficients (largest first) and up to ``k`` negative
-    ones (most negative first); zeros are left out, ties go by feature name."""
-    signed = coefficients.where(F.col("coefficient") != 0).withColumn(
-        "direction", F.when(F.col("coefficient") > 0, F.lit("positive")).otherwise(F.lit("negative"))
+# Weights equal to this many decimals rank as ties (broken by feature name), so
+# floating point noise in the last bits never decides an order.
+TIE_PLACES = 12
+
+
+def top_factors(coefficients: DataFrame, k: int = 10, value: str = "coefficient") -> DataFrame:
+    """Up to ``k`` positive weights (largest first) and up to ``k`` negative ones
+    (most negative first) of a ``[feature, <value>]`` table; zeros and NULLs are
+    left out, ties go by feature name."""
+    signed = coefficients.where(F.col(value) != 0).withColumn(
+        "direction", F.when(F.col(value) > 0, F.lit("positive")).otherwise(F.lit("negative"))
     )
-    strength = F.when(F.col("direction") == "positive", -F.col("coefficient")).otherwise(F.col("coefficient"))
+    rounded = F.round(F.col(value), TIE_PLACES)
+    strength = F.when(F.col("direction") == "positive", -rounded).otherwise(rounded)
     # One partition per sign; each holds at most the model's feature count.
     w = Window.partitionBy("direction").orderBy(strength, F.col("feature"))
     return (
         signed.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
-        .select("direction", F.col("rank").cast("int"), "feature", "coefficient")
+        .select("direction", F.col("rank").cast("int"), "feature", value)
         .orderBy(F.col("direction").desc(), "rank")
     )
 
 
-def key_factors(coefficients: DataFrame) -> DataFrame:
-    """One row: the feature with the highest and the one with the lowest coefficient,
-    ties going to the smaller name."""
-    return coefficients.agg(
-        F.min_by("feature", F.struct(-F.col("coefficient"), F.col("feature"))).alias("top_risk"),
-        F.min_by("feature", F.struct(F.col("coefficient"), F.col("feature"))).alias("top_protective"),
+def key_factors(coefficients: DataFrame, value: str = "coefficient") -> DataFrame:
+    """One row: the feature with the highest and the one with the lowest weight,
+    ties going to the smaller name; NULL weights are ignored."""
+    rows = coefficients.where(F.col(value).isNotNull())
+    rounded = F.round(F.col(value), TIE_PLACES)
+    return rows.agg(
+        F.min_by("feature", F.struct(-rounded, F.col("feature"))).alias("top_risk"),
+        F.min_by("feature", F.struct(rounded, F.col("feature"))).alias("top_protective"),
     )
 
 
+def label_correlations(matrix: DataFrame, levels: dict[str, list[str]]) -> DataFrame:
+    """``[feature, correlation]``: Pearson correlation of every model feature with
+    the churn label over all labelled users, a model-free view of the drivers.
+
+    One aggregation computes every correlation; a feature (or label) without
+    spread has NULL correlation.  The result has one row per feature.
+    """
+    names = feature_names(levels)
+    labelled = matrix.where(F.col("churned").isNotNull())
+    y = F.col("churned").cast("double")
+    row = labelled.agg(*[F.corr(F.col(_slot(i)), y).alias(_slot(i)) for i in range(len(names))])
+    if not names:
+        return matrix.sparkSession.createDataFrame([], "feature string, correlation double")
+    long = row.unpivot([], [_slot(i) for i in range(len(names))], "slot", "correlation")
+    label = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(_slot(i)), F.lit(n))])
+    return long.select(label[F.col("slot")].alias("feature"), F.col("correlation").cast("double").alias("correlation"))
+
+
 @dataclass
 class ChurnRun:
     """Everything one fit produces, so that several reports share a single fit."""

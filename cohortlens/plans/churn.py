@@ -19,7 +19,9 @@ from cohortlens.operators.churn import (
     churn_one_hot,
     churn_split,
     early_activity,
+    design_matrix,
     key_factors,
+    label_correlations,
     one_hot_levels,
     roc_auc,
     run_churn_model,
@@ -27,6 +29,7 @@ from cohortlens.operators.churn import (
 )
 from cohortlens.plans.output import output_root, write_table
 from cohortlens.sources import Tables
+from cohortlens.sources.lineage import materialise
 
 CHURN_LABELS_SQL = """
 SELECT user_id, is_active AS is_active_final, (1 - is_active)::INT AS churned
@@ -70,6 +73,35 @@ SELECT f.user_id, ind.indicator,
 FROM f, ind
 """
 
+# Correlation of every model feature with the label over labelled users; NULL
+# where either side has no spread.
+_CORRELATIONS = """cr AS (
+  SELECT feature, CASE WHEN var_samp(x) > 0 AND var_samp(y) > 0 THEN corr(x, y) END AS correlation
+  FROM (SELECT 'activated' AS feature, activated::DOUBLE AS x, churned::DOUBLE AS y FROM f WHERE churned IS NOT NULL
+        UNION ALL SELECT 'early_activity_rate', early_activity_rate, churned FROM f WHERE churned IS NOT NULL
+        UNION ALL SELECT oh.indicator, oh.value, f.churned FROM oh JOIN f ON oh.user_id = f.user_id
+                  WHERE f.churned IS NOT NULL)
+  GROUP BY feature)"""
+
+CHURN_CORRELATION_TOP_FACTORS_SQL = f"""
+WITH {_FEATURES}, oh AS ({CHURN_ONE_HOT_SQL.replace(f"WITH {_FEATURES},", "WITH")}), {_CORRELATIONS},
+     s AS (SELECT *, CASE WHEN correlation > 0 THEN 'positive' ELSE 'negative' END AS direction
+           FROM cr WHERE correlation <> 0),
+     r AS (SELECT direction, row_number() OVER (PARTITION BY direction ORDER BY
+                  CASE WHEN direction = 'positive' THEN -round(correlation, 12) ELSE round(correlation, 12) END,
+                  feature) AS rank,
+                  feature, correlation FROM s)
+SELECT direction, rank::INT AS rank, feature, correlation FROM r WHERE rank <= 10
+"""
+
+CHURN_CORRELATION_KEY_FACTORS_SQL = f"""
+WITH {_FEATURES}, oh AS ({CHURN_ONE_HOT_SQL.replace(f"WITH {_FEATURES},", "WITH")}), {_CORRELATIONS}
+SELECT (SELECT feature FROM cr WHERE correlation IS NOT NULL
+        ORDER BY round(correlation, 12) DESC, feature LIMIT 1) AS top_risk,
+       (SELECT feature FROM cr WHERE correlation IS NOT NULL
+        ORDER BY round(correlation, 12) ASC, feature LIMIT 1) AS top_protective
+"""
+
 CHURN_AUC_HEURISTIC_SQL = f"""
 WITH {_FEATURES},
      t AS (SELECT churned AS y, 1 - early_activity_rate AS s FROM f
@@ -222,3 +254,21 @@ def churn_refresh(spark: SparkSession, source_dir: str, output_dir: str | None =
     finally:
         run.matrix.unpersist()
     return auc_report(spark, auc, n_train=n_train, n_test=n_test)
+
+
+def _correlations(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    features = churn_features(t.users, t.retention)
+    levels = one_hot_levels(features)
+    return label_correlations(materialise(design_matrix(features, levels)), levels)
+
+
+def churn_correlation_top_factors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Model-free churn drivers: up to ten features most positively and ten most
+    negatively correlated with the week 8 label."""
+    return top_factors(_correlations(spark, source_dir), value="correlation")
+
+
+def churn_correlation_key_factors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The features most positively and most negatively correlated with churn."""
+    return key_factors(_correlations(spark, source_dir), value="correlation")

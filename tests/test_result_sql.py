@@ -79,6 +79,8 @@ CASES = {
     "churn_one_hot": (churn.churn_one_hot_rows, churn.CHURN_ONE_HOT_SQL),
     "churn_split": (churn.churn_split_rows, churn.CHURN_SPLIT_SQL),
     "churn_auc_heuristic": (churn.churn_auc_heuristic, churn.CHURN_AUC_HEURISTIC_SQL),
+    "churn_correlation_top_factors": (churn.churn_correlation_top_factors, churn.CHURN_CORRELATION_TOP_FACTORS_SQL),
+    "churn_correlation_key_factors": (churn.churn_correlation_key_factors, churn.CHURN_CORRELATION_KEY_FACTORS_SQL),
     "purchases_stream_ingest": (streams.purchases_stream_ingest, stream_sql.PURCHASES_STREAM_INGEST_SQL),
     "user_revenue_stream": (streams.user_revenue_stream, stream_sql.USER_REVENUE_STREAM_SQL),
     "daily_revenue_stream": (streams.daily_revenue_stream, stream_sql.DAILY_REVENUE_STREAM_SQL),
