@@ -1,9 +1,13 @@
-"""A/B experiment analyses: arm summaries, z-tests, lifts and per-segment rates.
-
-All of them aggregate one row per distinct user.  The tests compare the arms named
-exactly ``control`` and ``treatment``; other arms (a holdout, say) are summarised
-but never tested.  The arm filter is a plain ``IN`` predicate, so it reaches the
-parquet scan.
+"""A/B experiment analyses: arm summaries, tests, lifts and per-segment rates.
+
+Arm summaries, two-proportion z-tests of activation, conversion and weekly
+retention, a lift confidence interval, tests of revenue per user (Welch z and t),
+a sample-ratio check and repeat-purchase rates.  All of them aggregate one row
+per distinct user (or panel row) and finish with a handful of numbers, so each
+test is a single partially aggregated shuffle.  The tests compare the arms named
+``control`` and ``treatment`` by default; other arms (a holdout, say) are
+summarised but never tested.  The arm filter is a plain ``IN`` predicate, so it
+reaches the parquet scan.
 """
 
 from __future__ import annotations
@@ -29,6 +33,7 @@ from cohortlens.sources import distinct_users
 CONTROL = "control"
 TREATMENT = "treatment"
 
+
 def ab_summary(users: DataFrame, purchases: DataFrame, grain: str = "user") -> DataFrame:
     """Per stored arm (NULL an arm of its own): users, activated users, purchasers,
     activation rate and conversion, the rates rounded half up to 4 places."""

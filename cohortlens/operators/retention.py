@@ -8,7 +8,9 @@ attributes and still count where no attribute is needed.
 Curves for several breakdowns are produced by one aggregation over the panel
 unpivoted into (breakdown, value) pairs, and the cohort matrix by conditional
 aggregation per week, so each result is one scan and one shuffle of partial
-aggregates.
+aggregates.  The retention page goes further: ``retention_rollup`` counts active
+and known flags per arm, segment, signup month and week once, and the curves,
+the matrix and the milestones are re-aggregations of that small table.
 """
 
 from __future__ import annotations
