@@ -113,3 +113,21 @@ def test_watermarked_deduplication_with_a_generous_bound(spark, source):
     arrive(first=False)
     result = user_revenue_stream(spark, str(src), max_files_per_trigger=2, copies_within="3650 days")
     assert rows_of(result) == duckdb_rows(original, result_sql.USER_REVENUE_STREAM_SQL)
+
+
+def test_daily_stream_sets_late_and_undated_rows_aside(spark, source, scratch_dir):
+    import pandas as pd
+
+    src, original, arrive = source
+    arrive(first=True)
+    arrive(first=False)
+    out = f"{scratch_dir}/daily"
+    daily_revenue_stream(spark, str(src), output_dir=out, max_files_per_trigger=2).collect()
+    rows = load_purchases(spark, str(original / "purchases.parquet")).distinct().toPandas()
+    dated = rows[rows.transaction_date.notna()]
+    cutoff = pd.to_datetime(dated.transaction_date) + pd.Timedelta(days=8)
+    late = dated[pd.to_datetime(dated.loaded_at).dt.tz_localize(None) >= cutoff]
+    late_ids = {r.transaction_id for r in spark.read.parquet(f"{out}/daily_revenue_stream/late_rows").collect()}
+    undated_ids = {r.transaction_id for r in spark.read.parquet(f"{out}/daily_revenue_stream/quarantine").collect()}
+    assert len(late) > 0 and late_ids == set(late.transaction_id)
+    assert undated_ids == set(rows[rows.transaction_date.isna()].transaction_id)
