@@ -200,21 +200,29 @@ def revenue_quantiles(ltv: DataFrame, fractions: Sequence[float] = (0.5, 0.9, 0.
     return agg.select("paying_users", *[F.col("q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def cohort_revenue_curve(users: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Cumulative revenue per user of each signup-month cohort by months since signup.
-
-    Purchases are summed per (user, purchase month) before the join, so the join
-    sees at most one row per user and month.  Every cohort gets a row for each
-    offset from 0 to its largest one; the running sum is a window per cohort,
-    whose size is bounded by the number of months.
+def cohort_revenue_curve(users: DataFrame, purchases: DataFrame, cohort: str = "signup_month") -> DataFrame:
+    """Cumulative revenue per user of each cohort by months since signup.
+
+    Cohorts are signup months by default; ``cohort`` may instead name a user
+    column (an acquisition channel, say), whose NULL value then forms no cohort.
+    Each purchase counts at the calendar months between its user's signup month
+    and its own month; purchases before signup and users without a signup date
+    are left out.  Purchases are summed per (user, purchase month) before the
+    join, so the join sees at most one row per user and month.  Every cohort gets
+    a row for each offset from 0 to its largest one; the running sum is a window
+    per cohort, whose size is bounded by the number of months.
     """
+    by_month = cohort == "signup_month"
     cohort_users = (
-        distinct_users(users, "signup_date")
-        .where(F.col("signup_date").isNotNull())
-        .select("user_id", month_label(F.col("signup_date")).alias("signup_month"),
-                month_index(F.col("signup_date")).alias("signup_index"))
+        distinct_users(users, "signup_date", *([] if by_month else [cohort]))
+        .where(F.col("signup_date").isNotNull() & (F.lit(True) if by_month else F.col(cohort).isNotNull()))
+        .select(
+            "user_id",
+            (month_label(F.col("signup_date")) if by_month else F.col(cohort)).alias(cohort),
+            month_index(F.col("signup_date")).alias("signup_index"),
+        )
     )
-    sizes = cohort_users.groupBy("signup_month").agg(F.count(F.lit(1)).alias("cohort_users"))
+    sizes = cohort_users.groupBy(cohort).agg(F.count(F.lit(1)).alias("cohort_users"))
     monthly = (
         distinct_purchases(purchases, "user_id", "transaction_date", "revenue")
         .where(F.col("transaction_date").isNotNull())
@@ -223,33 +231,33 @@ def cohort_revenue_curve(users: DataFrame, purchases: DataFrame) -> DataFrame:
     )
     per_offset = (
         monthly.join(cohort_users, "user_id", "inner")
-        .select("signup_month", (F.col("purchase_index") - F.col("signup_index")).alias("month_offset"), "revenue")
+        .select(cohort, (F.col("purchase_index") - F.col("signup_index")).alias("month_offset"), "revenue")
         .where(F.col("month_offset") >= 0)
-        .groupBy("signup_month", "month_offset")
+        .groupBy(cohort, "month_offset")
         .agg(F.sum("revenue").alias("revenue"))
     )
     grid = (
-        per_offset.groupBy("signup_month")
+        per_offset.groupBy(cohort)
         .agg(F.max("month_offset").alias("last"))
-        .select("signup_month", F.explode(F.sequence(F.lit(0), F.col("last"))).alias("month_offset"))
+        .select(cohort, F.explode(F.sequence(F.lit(0), F.col("last"))).alias("month_offset"))
     )
-    running = Window.partitionBy("signup_month").orderBy("month_offset").rowsBetween(Window.unboundedPreceding, 0)
+    running = Window.partitionBy(cohort).orderBy("month_offset").rowsBetween(Window.unboundedPreceding, 0)
     filled = (
-        grid.join(per_offset, ["signup_month", "month_offset"], "left")
-        .join(sizes, "signup_month", "inner")
+        grid.join(per_offset, [cohort, "month_offset"], "left")
+        .join(sizes, cohort, "inner")
         .withColumn("revenue", F.coalesce(F.col("revenue"), _zero()).cast(MONEY))
     )
     return (
         filled.withColumn("cumulative_revenue", F.sum("revenue").over(running).cast(MONEY))
         .select(
-            "signup_month",
+            cohort,
             F.col("month_offset").cast("int"),
             "cohort_users",
             "revenue",
             "cumulative_revenue",
             _arpu(F.col("cumulative_revenue"), F.col("cohort_users")).alias("cumulative_arpu"),
         )
-        .orderBy("signup_month", "month_offset")
+        .orderBy(cohort, "month_offset")
     )
 
 

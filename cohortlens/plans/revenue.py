@@ -117,6 +117,25 @@ SELECT f.m AS signup_month, f.o::INT AS month_offset, s.n AS cohort_users, f.rev
 FROM filled f JOIN sizes s ON f.m = s.m ORDER BY 1, 2
 """
 
+CHANNEL_COHORT_REVENUE_SQL = """
+WITH u AS (SELECT DISTINCT user_id, signup_date, acquisition_channel FROM app_users
+           WHERE signup_date IS NOT NULL AND acquisition_channel IS NOT NULL),
+     sizes AS (SELECT acquisition_channel AS c, count(*) AS n FROM u GROUP BY 1),
+     p AS (SELECT u.acquisition_channel AS c,
+                  (year(p.transaction_date) * 12 + month(p.transaction_date))
+                    - (year(u.signup_date) * 12 + month(u.signup_date)) AS o,
+                  p.revenue
+           FROM (SELECT DISTINCT * FROM purchases WHERE transaction_date IS NOT NULL) p
+           JOIN u ON p.user_id = u.user_id),
+     agg AS (SELECT c, o, sum(revenue) AS rev FROM p WHERE o >= 0 GROUP BY c, o),
+     grid AS (SELECT c, unnest(range(0, max(o) + 1)) AS o FROM agg GROUP BY c),
+     filled AS (SELECT g.c, g.o, coalesce(a.rev, 0) AS rev FROM grid g LEFT JOIN agg a ON g.c = a.c AND g.o = a.o)
+SELECT f.c AS acquisition_channel, f.o::INT AS month_offset, s.n AS cohort_users, f.rev::DECIMAL(38,2) AS revenue,
+       (sum(f.rev) OVER (PARTITION BY f.c ORDER BY f.o))::DECIMAL(38,2) AS cumulative_revenue,
+       (sum(f.rev) OVER (PARTITION BY f.c ORDER BY f.o))::DOUBLE / s.n AS cumulative_arpu
+FROM filled f JOIN sizes s ON f.c = s.c ORDER BY 1, 2
+"""
+
 COHORT_RETENTION_REVENUE_SQL = """
 WITH u AS (SELECT DISTINCT user_id, signup_date FROM app_users),
      rev AS (SELECT user_id, coalesce(sum(revenue), 0) AS total
@@ -209,6 +228,12 @@ def cohort_revenue_curve_table(spark: SparkSession, source_dir: str) -> DataFram
     return cohort_revenue_curve(t.users, t.purchases)
 
 
+def channel_cohort_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cumulative revenue per user of each acquisition channel by months since signup."""
+    t = Tables(spark, source_dir)
+    return cohort_revenue_curve(t.users, t.purchases, cohort="acquisition_channel")
+
+
 def cohort_retention_revenue_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per signup month: size, week 4 and week 8 retention and ARPU."""
     t = Tables(spark, source_dir)

@@ -73,6 +73,7 @@ CASES = {
     "revenue_histogram": (revenue.revenue_histogram_table, revenue.REVENUE_HISTOGRAM_SQL),
     "revenue_by_purchase_month": (revenue.revenue_by_purchase_month_table, revenue.REVENUE_BY_PURCHASE_MONTH_SQL),
     "cohort_revenue_curve": (revenue.cohort_revenue_curve_table, revenue.COHORT_REVENUE_CURVE_SQL),
+    "channel_cohort_revenue": (revenue.channel_cohort_revenue, revenue.CHANNEL_COHORT_REVENUE_SQL),
     "churn_labels": (churn.churn_label_rows, churn.CHURN_LABELS_SQL),
     "early_activity": (churn.early_activity_rows, churn.EARLY_ACTIVITY_SQL),
     "churn_features": (churn.churn_feature_rows, churn.CHURN_FEATURES_SQL),
