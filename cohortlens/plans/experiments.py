@@ -30,11 +30,13 @@ from cohortlens.plans.funnel import HALF_UP_4
 from cohortlens.plans.output import output_root, write_table
 from cohortlens.sources import Tables
 
-# erfc(x) for x >= 0 by Simpson's rule on 2/sqrt(pi) * exp(-t^2) over [0, x],
-# 2000 panels; used only by the statements below, as DuckDB has no normal CDF.
+# erfc(x) for x >= 0 as 2/sqrt(pi) times the integral of exp(-t^2) over
+# [x, x + 10] by Simpson's rule with 4000 panels (the rest of the tail is below
+# exp(-100)); integrating the tail directly keeps far-tail values accurate and
+# never negative.  Used only by the statements below, as DuckDB has no normal CDF.
 _ERFC_SQL = (
-    "(1 - (2 / sqrt(pi())) * ({x} / 6000.0) * (SELECT sum(CASE WHEN i = 0 OR i = 2000 THEN 1 "
-    "WHEN i % 2 = 1 THEN 4 ELSE 2 END * exp(-power(i * {x} / 2000.0, 2))) FROM range(0, 2001) r(i)))"
+    "((2 / sqrt(pi())) * (10 / 12000.0) * (SELECT sum(CASE WHEN i = 0 OR i = 4000 THEN 1 "
+    "WHEN i % 2 = 1 THEN 4 ELSE 2 END * exp(-power({x} + i * 10 / 4000.0, 2))) FROM range(0, 4001) r(i)))"
 )
 
 
