@@ -211,23 +211,30 @@ def fit_churn_model(
     return ChurnModel(tuple(names), tuple(float(w) for w in fitted.coefficients), float(fitted.intercept), n_train)
 
 
-def roc_auc(scored: DataFrame, label: str = "churned", score: str = "score") -> float | None:
-    """Exact ROC-AUC: the chance that a random positive outscores a random
-    negative, ties counting half; ``None`` when a class is absent.
+def roc_auc_with_counts(scored: DataFrame, label: str = "churned", score: str = "score") -> tuple[float | None, int, int]:
+    """``(auc, positives, negatives)`` over rows with a label and a score.
 
-    MLlib's evaluator with ``numBins=0`` sorts the scores across the cluster and
-    keeps every distinct threshold, which gives exactly that probability.
+    The AUC is exact: the chance that a random positive outscores a random
+    negative, ties counting half; ``None`` when a class is absent.  MLlib's
+    evaluator with ``numBins=0`` sorts the scores across the cluster and keeps
+    every distinct threshold, which gives exactly that probability.
     """
     rows = scored.where(F.col(label).isNotNull() & F.col(score).isNotNull()).select(
         F.col(label).cast("double").alias("label"), F.col(score).cast("double").alias("score")
     )
     counts = rows.agg(F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")).first()
-    if not counts["pos"] or not counts["neg"]:
-        return None
+    pos, neg = int(counts["pos"]), int(counts["neg"])
+    if not pos or not neg:
+        return None, pos, neg
     evaluator = BinaryClassificationEvaluator(
         rawPredictionCol="score", labelCol="label", metricName="areaUnderROC", numBins=0
     )
-    return float(evaluator.evaluate(rows))
+    return float(evaluator.evaluate(rows)), pos, neg
+
+
+def roc_auc(scored: DataFrame, label: str = "churned", score: str = "score") -> float | None:
+    """Exact ROC-AUC (see ``roc_auc_with_counts``); ``None`` when a class is absent."""
+    return roc_auc_with_counts(scored, label, score)[0]
 
 
 def auc_report(spark: SparkSession, auc: float | None, **counts: int) -> DataFrame:

@@ -23,7 +23,7 @@ from cohortlens.operators.churn import (
     key_factors,
     label_correlations,
     one_hot_levels,
-    roc_auc,
+    roc_auc_with_counts,
     run_churn_model,
     top_factors,
 )
@@ -229,13 +229,8 @@ def churn_auc_heuristic(spark: SparkSession, source_dir: str) -> DataFrame:
     test = features.where(
         (split_label(F.col("user_id")) == "test") & F.col("churned").isNotNull()
     ).select("churned", (F.lit(1.0) - F.col("early_activity_rate")).alias("score"))
-    test = test.persist()
-    try:
-        n_test = test.count()
-        auc = roc_auc(test, "churned", "score")
-    finally:
-        test.unpersist()
-    return auc_report(spark, auc, n_test=n_test)
+    auc, positives, negatives = roc_auc_with_counts(test, "churned", "score")
+    return auc_report(spark, auc, n_test=positives + negatives)
 
 
 def churn_refresh(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -248,8 +243,8 @@ def churn_refresh(spark: SparkSession, source_dir: str, output_dir: str | None =
     try:
         write_table(run.coefficients(spark), f"{root}/churn_coefficients")
         scores = write_table(run.scores().select("user_id", "churned", "churn_probability"), f"{root}/churn_scores")
-        n_test = scores.count()
-        auc = roc_auc(scores, "churned", "churn_probability")
+        auc, positives, negatives = roc_auc_with_counts(scores, "churned", "churn_probability")
+        n_test = positives + negatives
         n_train = run.model.n_train if run.model else 0
     finally:
         run.matrix.unpersist()
