@@ -41,19 +41,31 @@ def _table_checks(
 ) -> DataFrame:
     """Checks of one table as rows ``[table_name, check, value]``.
 
-    Stored and distinct rows and the NULL counts come from one aggregation over
-    the distinct rows, each carrying its number of copies.  Distinct keys and
-    orphan rows are scalar subqueries; orphans are counted per user first, so a
-    user with a large share of the rows is one row by the time it meets the
-    user table.
+    One pipeline gives stored rows, distinct rows, NULL counts and orphans: the
+    distinct rows (each carrying its number of copies) are summed per user, each
+    user meets the known user ids once, and a global aggregation adds it all up.
+    Summing per user first means a user with a large share of the rows is one
+    row by the time it reaches the join.  Distinct keys are a separate scalar
+    subquery over the key columns alone.
     """
     cols = df.columns
     distinct_rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    totals = distinct_rows.agg(
-        F.sum("_copies").cast("long").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
+    per_user = distinct_rows.groupBy("user_id").agg(
+        F.sum("_copies").alias("_stored"),
+        F.count(F.lit(1)).alias("_distinct"),
         *[F.count_if(F.col(c).isNull()).alias(f"null:{c}") for c in cols],
     )
+    if known_users is not None:
+        per_user = per_user.join(known_users.withColumn("_known", F.lit(True)), "user_id", "left")
+    zero = F.lit(0).cast("long")
+    aggs = [
+        F.coalesce(F.sum("_stored"), zero).alias("rows"),
+        F.coalesce(F.sum("_distinct"), zero).alias("distinct_rows"),
+        *[F.coalesce(F.sum(f"`null:{c}`"), zero).alias(f"null:{c}") for c in cols],
+    ]
+    if known_users is not None:
+        aggs.append(F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("_distinct"))), zero).alias("orphan_rows"))
+    totals = per_user.agg(*aggs)
     distinct_keys = df.select(*key).distinct().agg(F.count(F.lit(1))).scalar()
     checks = [
         F.col("rows"),
@@ -62,14 +74,7 @@ def _table_checks(
         *[F.col(f"`null:{c}`") for c in cols],
     ]
     if known_users is not None:
-        orphan_rows = (
-            distinct_rows.groupBy("user_id")
-            .agg(F.count(F.lit(1)).alias("_rows"))
-            .join(known_users, "user_id", "left_anti")
-            .agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long"))
-            .scalar()
-        )
-        checks.append(orphan_rows.alias("orphan_rows"))
+        checks.append(F.col("orphan_rows"))
     row = totals.select(*checks)
     return row.unpivot([], row.columns, "check", "value").select(
         F.lit(name).alias("table_name"), "check", F.col("value").cast("long").alias("value")
