@@ -15,6 +15,8 @@ from cohortlens.llm.jaccard_join import jaccard_groups
 from cohortlens.llm.language import identify_languages
 from cohortlens.llm.main_text import extract_main_text
 from cohortlens.llm.pseudonyms import pseudonymise
+from cohortlens.llm.ranked_search import top_documents
+from cohortlens.llm.repeated_passages import cut_repeats
 from cohortlens.llm.secrets import secret_spans
 from cohortlens.llm.toxicity import toxicity
 
@@ -51,11 +53,23 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return identify_languages(table(spark, folder, "documents"))
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match best for every document whose id is divisible by 50."""
+    documents = table(spark, folder, "documents")
+    return top_documents(documents, documents.where("doc_id % 50 = 0").select(F.col("doc_id").alias("query_id"), "text"), k=10)
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Passwords, keys and tokens in every document."""
     return secret_spans(table(spark, folder, "documents"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur more than once."""
+    cut = cut_repeats(table(spark, folder, "documents"), 200, lambda kept: F.sha2(kept, 256))
+    return cut.withColumnRenamed("kept", "kept_sha256")
+
+
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page."""
     return extract_main_text(table(spark, folder, "pages"))
