@@ -15,7 +15,6 @@ expression of the coefficients, so scoring stays in generated code.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -27,13 +26,11 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import auc_grade, split_label
 from cohortlens.sources import distinct_panel, distinct_users
-from cohortlens.sources.lineage import materialise
 
 FINAL_WEEK = 8
 EARLY_MAX_WEEK = 4
 CATEGORICAL = ("experiment_group", "device_type", "user_segment")
 NUMERIC = ("activated", "early_activity_rate")
-ROWS_PER_TRAINING_PARTITION = 500_000
 
 
 def churn_labels(retention: DataFrame, final_week: int = FINAL_WEEK) -> DataFrame:
@@ -113,6 +110,25 @@ def churn_one_hot(features: DataFrame, levels: dict[str, list[str]], drop_first:
     return features.select("user_id", F.inline(pairs))
 
 
+def churn_indicators(features: DataFrame, columns: Sequence[str] = CATEGORICAL) -> DataFrame:
+    """``churn_one_hot`` over all stored levels, which stay in the query: a scalar subquery
+    finds each column's sorted levels, and none of them reaches the driver."""
+    rows = features
+    for c in columns:
+        levels = features.agg(F.array_sort(F.collect_set(c)).alias(c)).scalar()
+        rows = rows.withColumn(f"_levels_{c}", levels)
+
+    def pairs(c: str) -> Column:
+        def pair(level: Column) -> Column:
+            value = F.when(F.col(c) == level, F.lit(1)).otherwise(F.lit(0))
+            return F.struct(F.concat(F.lit(f"{c}_"), level).alias("indicator"), value.alias("value"))
+
+        rest = F.filter(F.col(f"_levels_{c}"), lambda level, k: k > 0)
+        return F.transform(rest, pair)
+
+    return rows.select("user_id", F.inline(F.concat(*map(pairs, columns))))
+
+
 def churn_split(features: DataFrame, test_share: float = 0.3, seed: int = 42) -> DataFrame:
     """``[user_id, split]``: a seeded, repeatable train/test assignment (about
     ``test_share`` test) that depends only on the user id."""
@@ -187,18 +203,18 @@ def fit_churn_model(
     train = matrix.where((F.col("split") == "train") & F.col("churned").isNotNull()).select(
         F.col("churned").cast("double").alias("label"), *slots
     )
-    n_train = train.count()
+    # The features take few distinct values, so every L-BFGS iteration runs over the
+    # distinct rows, weighted by their number, instead of all users.
+    grouped = train.groupBy("label", *slots).agg(F.count(F.lit(1)).cast("double").alias("weight")).persist()
+    n_train = int(grouped.agg(F.sum("weight")).first()[0] or 0)
     if n_train == 0:
+        grouped.unpersist()
         return None
-    # Size the training partitions to the rows: every L-BFGS iteration is one
-    # aggregation over them, so a small training set in many partitions pays
-    # per-task overhead each iteration, while a large one keeps its parallelism.
-    # (``coalesce`` never raises the partition count.)
-    train = train.coalesce(max(1, math.ceil(n_train / ROWS_PER_TRAINING_PARTITION)))
-    assembled = VectorAssembler(inputCols=slots, outputCol="features").transform(train).select("label", "features")
+    assembled = VectorAssembler(inputCols=slots, outputCol="features").transform(grouped).select("label", "features", "weight")
     lr = LogisticRegression(
         featuresCol="features",
         labelCol="label",
+        weightCol="weight",
         regParam=1.0 / (C * n_train),
         elasticNetParam=0.0,
         standardization=False,
@@ -208,6 +224,7 @@ def fit_churn_model(
         family="binomial",
     )
     fitted = lr.fit(assembled)
+    grouped.unpersist()
     return ChurnModel(tuple(names), tuple(float(w) for w in fitted.coefficients), float(fitted.intercept), n_train)
 
 
@@ -219,17 +236,20 @@ def roc_auc_with_counts(scored: DataFrame, label: str = "churned", score: str =
     evaluator with ``numBins=0`` sorts the scores across the cluster and keeps
     every distinct threshold, which gives exactly that probability.
     """
-    rows = scored.where(F.col(label).isNotNull() & F.col(score).isNotNull()).select(
+    known = scored.where(F.col(label).isNotNull() & F.col(score).isNotNull()).select(
         F.col(label).cast("double").alias("label"), F.col(score).cast("double").alias("score")
     )
-    counts = rows.agg(F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")).first()
-    pos, neg = int(counts["pos"]), int(counts["neg"])
-    if not pos or not neg:
-        return None, pos, neg
-    evaluator = BinaryClassificationEvaluator(
-        rawPredictionCol="score", labelCol="label", metricName="areaUnderROC", numBins=0
-    )
-    return float(evaluator.evaluate(rows)), pos, neg
+    rows = known.groupBy("label", "score").agg(F.count(F.lit(1)).cast("double").alias("weight")).persist()
+    counts = {r["label"]: int(r["n"]) for r in rows.groupBy("label").agg(F.sum("weight").alias("n")).collect()}
+    pos, neg = counts.get(1.0, 0), counts.get(0.0, 0)
+    auc = None
+    if pos and neg:
+        evaluator = BinaryClassificationEvaluator(
+            rawPredictionCol="score", labelCol="label", weightCol="weight", metricName="areaUnderROC", numBins=0
+        )
+        auc = float(evaluator.evaluate(rows))
+    rows.unpersist()
+    return auc, pos, neg
 
 
 def roc_auc(scored: DataFrame, label: str = "churned", score: str = "score") -> float | None:
@@ -244,11 +264,6 @@ def auc_report(spark: SparkSession, auc: float | None, **counts: int) -> DataFra
     return df.select("auc", auc_grade(F.col("auc")).alias("grade"), *counts.keys())
 
 
-# Weights equal to this many decimals rank as ties (broken by feature name), so
-# floating point noise in the last bits never decides an order.
-TIE_PLACES = 12
-
-
 def top_factors(coefficients: DataFrame, k: int = 10, value: str = "coefficient") -> DataFrame:
     """Up to ``k`` positive weights (largest first) and up to ``k`` negative ones
     (most negative first) of a ``[feature, <value>]`` table; zeros and NULLs are
@@ -256,8 +271,7 @@ def top_factors(coefficients: DataFrame, k: int = 10, value: str = "coefficient"
     signed = coefficients.where(F.col(value) != 0).withColumn(
         "direction", F.when(F.col(value) > 0, F.lit("positive")).otherwise(F.lit("negative"))
     )
-    rounded = F.round(F.col(value), TIE_PLACES)
-    strength = F.when(F.col("direction") == "positive", -rounded).otherwise(rounded)
+    strength = F.when(F.col("direction") == "positive", -F.col(value)).otherwise(F.col(value))
     # One partition per sign; each holds at most the model's feature count.
     w = Window.partitionBy("direction").orderBy(strength, F.col("feature"))
     return (
@@ -272,10 +286,9 @@ def key_factors(coefficients: DataFrame, value: str = "coefficient") -> DataFram
     """One row: the feature with the highest and the one with the lowest weight,
     ties going to the smaller name; NULL weights are ignored."""
     rows = coefficients.where(F.col(value).isNotNull())
-    rounded = F.round(F.col(value), TIE_PLACES)
     return rows.agg(
-        F.min_by("feature", F.struct(-rounded, F.col("feature"))).alias("top_risk"),
-        F.min_by("feature", F.struct(rounded, F.col("feature"))).alias("top_protective"),
+        F.min_by("feature", F.struct(-F.col(value), F.col("feature"))).alias("top_risk"),
+        F.min_by("feature", F.struct(F.col(value), F.col("feature"))).alias("top_protective"),
     )
 
 
@@ -314,6 +327,12 @@ class ChurnRun:
         prob = self.model.probability() if self.model else F.lit(None).cast("double")
         return rows.select("user_id", "split", "churned", "user_segment", prob.alias("churn_probability"))
 
+    def auc(self) -> DataFrame:
+        """One row: held-out ROC-AUC with its grade, labelled training and test users."""
+        auc, positives, negatives = roc_auc_with_counts(self.scores(), "churned", "churn_probability")
+        n_train = self.model.n_train if self.model else 0
+        return auc_report(self.matrix.sparkSession, auc, n_train=n_train, n_test=positives + negatives)
+
     def coefficients(self, spark: SparkSession) -> DataFrame:
         if self.model is None:
             return spark.createDataFrame([], "feature string, coefficient double")
@@ -323,13 +342,11 @@ class ChurnRun:
 def run_churn_model(users: DataFrame, retention: DataFrame, C: float = 1.0, seed: int = 42) -> ChurnRun:
     """Build features and levels, fit once, and return what the reports need.
 
-    The model table is computed once and materialised (checkpointed when the
-    cluster names a checkpoint folder) for the fit and its reports; the caller
-    may ``unpersist`` ``run.matrix`` when done.
+    One call thus gives AUC, scores and coefficients of the same model.
     """
     features = churn_features(users, retention)
     levels = one_hot_levels(features)
-    matrix = materialise(design_matrix(features, levels, seed=seed))
+    matrix = design_matrix(features, levels, seed=seed)
     model = fit_churn_model(matrix, levels, C=C)
     return ChurnRun(features, levels, matrix, model)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.operators.funnel import buyers
@@ -52,35 +52,12 @@ def user_distribution(users: DataFrame, dimensions: Sequence[str] = DISTRIBUTION
     )
 
 
-def nth_smallest_key(df: DataFrame, key: str, n: int) -> Column:
-    """The ``n``-th smallest distinct non-NULL value of ``key`` as a scalar subquery
-    (NULL when there are fewer), found by ``n`` chained minimum scans of the key
-    column alone: each scan aggregates on the map side, so no row is shuffled."""
-    bound = None
-    for _ in range(n):
-        rest = df if bound is None else df.where(F.col(key) > bound)
-        bound = rest.agg(F.min(key)).scalar()
-    return bound
-
-
-# Beyond this many rows a preview is a plain distributed sort of the distinct rows.
-CHAINED_PREVIEW_LIMIT = 20
-
-
 def table_preview(df: DataFrame, key: str = "user_id", n: int = 5) -> DataFrame:
     """The first ``n`` distinct rows in ``key`` order, NULL keys first.
 
-    Only rows whose key is at most the ``n``-th smallest distinct key can be in
-    the answer, so only those few rows are de-duplicated and sorted; the table is
-    never shuffled.  Large ``n`` falls back to a distributed top-k of the
-    distinct rows.
+    Copies collapse in every task before they move, and each task then keeps its first ``n`` rows only.
     """
-    order = F.col(key).asc_nulls_first()
-    if n > CHAINED_PREVIEW_LIMIT:
-        return df.distinct().orderBy(order).limit(n)
-    bound = nth_smallest_key(df.select(key), key, n)
-    candidates = df.where(F.col(key).isNull() | bound.isNull() | (F.col(key) <= bound))
-    return candidates.distinct().orderBy(order).limit(n)
+    return df.distinct().orderBy(F.col(key).asc_nulls_first()).limit(n)
 
 
 def approx_purchasers_by_country(users: DataFrame, purchases: DataFrame, lg_config_k: int = 14) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,30 +12,34 @@ from pyspark.sql import functions as F
 from cohortlens.sources import KEYS, PURCHASES, RETENTION, USERS
 
 
-def split_conflicts(df: DataFrame, key: Sequence[str], distinct: bool = False) -> tuple[DataFrame, DataFrame]:
+def split_conflicts(df: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Collapse identical rows, then separate keys that occur with different rows.
 
     Returns ``(clean, quarantine)``: ``clean`` holds one row per key whose rows all
-    agree; ``quarantine`` holds every distinct row of the keys that disagree.
-    Identical copies collapse on the map side before any shuffle; the conflict
-    test counts distinct rows per key, a partially aggregated count, and the
-    keys found are joined back (a semi or anti join that adaptive execution
-    can split when a key is hot).  Pass ``distinct=True`` when ``df`` already
-    holds distinct rows.
+    agree; ``quarantine`` holds every distinct row of the keys that disagree.  Rows
+    of a key disagree when their least and greatest 64-bit hashes do, which takes one
+    partially aggregated pass without moving the rows.  NULL keys compare equal.
     """
-    key = list(key)
-    rows = df if distinct else df.distinct()
+    keys = [f"_key{i}" for i in range(len(key))]
+    row = F.xxhash64(*[F.struct(F.col(c).isNull(), F.col(c)) for c in df.columns])
     conflicting = (
-        rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_variants")).where(F.col("_variants") > 1).select(*key)
+        df.groupBy(*[F.col(c).alias(k) for c, k in zip(key, keys)])
+        .agg(F.min(row).alias("_least"), F.max(row).alias("_greatest"))
+        .where("_least <> _greatest")
+        .select(*keys)
     )
-    clean = rows.join(conflicting, key, "left_anti").select(*df.columns)
-    quarantine = rows.join(conflicting, key, "left_semi").select(*df.columns)
-    return clean, quarantine
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(key, keys)])
+    return df.distinct().join(conflicting, same, "left_anti"), df.join(conflicting, same, "left_semi").distinct()
 
 
 def orphans(facts: DataFrame, users: DataFrame) -> DataFrame:
-    """Distinct rows of ``facts`` whose ``user_id`` is missing from ``users``."""
-    return facts.distinct().join(users.select("user_id").distinct(), "user_id", "left_anti").select(*facts.columns)
+    """Distinct rows of ``facts`` whose ``user_id`` is missing from ``users``.
+
+    The unknown ids are found first, from distinct ids alone, so only their rows are de-duplicated.
+    """
+    unknown = facts.select(F.col("user_id").alias("_unknown")).distinct()
+    unknown = unknown.join(users.select("user_id").distinct(), F.col("_unknown") == F.col("user_id"), "left_anti")
+    return facts.join(unknown, facts["user_id"].eqNullSafe(F.col("_unknown")), "left_semi").distinct()
 
 
 def _table_checks(

@@ -57,26 +57,6 @@ def retention_curve(enriched: DataFrame, by: str | None = None, keep_null: bool
     )
 
 
-def retention_curves(enriched: DataFrame, breakdowns: Sequence[str] = RETENTION_BREAKDOWNS) -> DataFrame:
-    """Long-form curves ``[breakdown, value, week, retention_rate]``: ``overall``
-    (value NULL) plus one curve per value of each breakdown, from one aggregation.
-
-    NULL values are kept for ``signup_month`` and dropped for the others.
-    """
-    breakdowns = list(breakdowns)
-    labelled = enriched.select(
-        "week", "is_active", F.lit(None).cast("string").alias("overall"),
-        *[F.col(b).cast("string").alias(b) for b in breakdowns],
-    )
-    long = labelled.unpivot(["week", "is_active"], ["overall", *breakdowns], "breakdown", "value")
-    long = long.where(F.col("value").isNotNull() | F.col("breakdown").isin(*KEEP_NULL))
-    return (
-        long.groupBy("breakdown", "value", "week")
-        .agg(F.avg("is_active").alias("retention_rate"))
-        .orderBy("breakdown", F.col("value").asc_nulls_first(), "week")
-    )
-
-
 def retention_cohort_matrix(enriched: DataFrame, weeks: Sequence[int] = tuple(range(11))) -> DataFrame:
     """Signup month by week matrix of retention rates, one column ``week_<n>`` per
     week; NULL where the cohort has no known flag that week.  The NULL month
@@ -139,7 +119,7 @@ def _rate(active, known):
 
 
 def curves_from_rollup(rollup: DataFrame, breakdowns: Sequence[str] = RETENTION_BREAKDOWNS) -> DataFrame:
-    """``retention_curves`` computed from a ``retention_rollup``."""
+    """All breakdowns' weekly curves as one long table, from a ``retention_rollup``."""
     breakdowns = list(breakdowns)
     labelled = rollup.select(
         "week", "active", "known", F.lit(None).cast("string").alias("overall"),

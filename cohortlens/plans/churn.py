@@ -15,8 +15,8 @@ from cohortlens.functions import split_label
 from cohortlens.operators.churn import (
     auc_report,
     churn_features,
+    churn_indicators,
     churn_labels,
-    churn_one_hot,
     churn_split,
     early_activity,
     design_matrix,
@@ -29,7 +29,6 @@ from cohortlens.operators.churn import (
 )
 from cohortlens.plans.output import output_root, write_table
 from cohortlens.sources import Tables
-from cohortlens.sources.lineage import materialise
 
 CHURN_LABELS_SQL = """
 SELECT user_id, is_active AS is_active_final, (1 - is_active)::INT AS churned
@@ -88,7 +87,7 @@ WITH {_FEATURES}, oh AS ({CHURN_ONE_HOT_SQL.replace(f"WITH {_FEATURES},", "WITH"
      s AS (SELECT *, CASE WHEN correlation > 0 THEN 'positive' ELSE 'negative' END AS direction
            FROM cr WHERE correlation <> 0),
      r AS (SELECT direction, row_number() OVER (PARTITION BY direction ORDER BY
-                  CASE WHEN direction = 'positive' THEN -round(correlation, 12) ELSE round(correlation, 12) END,
+                  CASE WHEN direction = 'positive' THEN -correlation ELSE correlation END,
                   feature) AS rank,
                   feature, correlation FROM s)
 SELECT direction, rank::INT AS rank, feature, correlation FROM r WHERE rank <= 10
@@ -97,9 +96,9 @@ SELECT direction, rank::INT AS rank, feature, correlation FROM r WHERE rank <= 1
 CHURN_CORRELATION_KEY_FACTORS_SQL = f"""
 WITH {_FEATURES}, oh AS ({CHURN_ONE_HOT_SQL.replace(f"WITH {_FEATURES},", "WITH")}), {_CORRELATIONS}
 SELECT (SELECT feature FROM cr WHERE correlation IS NOT NULL
-        ORDER BY round(correlation, 12) DESC, feature LIMIT 1) AS top_risk,
+        ORDER BY correlation DESC, feature LIMIT 1) AS top_risk,
        (SELECT feature FROM cr WHERE correlation IS NOT NULL
-        ORDER BY round(correlation, 12) ASC, feature LIMIT 1) AS top_protective
+        ORDER BY correlation ASC, feature LIMIT 1) AS top_protective
 """
 
 CHURN_AUC_HEURISTIC_SQL = f"""
@@ -136,7 +135,7 @@ def churn_one_hot_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Indicator encoding of arm, device and segment in long form."""
     t = Tables(spark, source_dir)
     features = churn_features(t.users, t.retention)
-    return churn_one_hot(features, one_hot_levels(features))
+    return churn_indicators(features)
 
 
 def churn_split_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -152,52 +151,44 @@ def churn_model_row(spark: SparkSession, source_dir: str) -> DataFrame:
     n_features = 2 + sum(max(len(v) - 1, 0) for v in run.levels.values())
     intercept = run.model.intercept if run.model else None
     n_train = run.model.n_train if run.model else 0
-    run.matrix.unpersist()
     return spark.createDataFrame([(n_train, n_features, intercept)], "n_train bigint, n_features int, intercept double")
 
 
-def _materialised(spark: SparkSession, source_dir: str, name: str, build, order_by=None) -> DataFrame:
-    """Fit, build a report from the run, write it under ``churn_reports``, release
-    the cached matrix and return the written report (so nothing lazy keeps the
-    cache alive).  The folder is apart from the churn job's own tables, so
-    neither ever replaces files the other is reading."""
+def _report(spark: SparkSession, source_dir: str, build, order_by=None) -> DataFrame:
+    """Fit and build a report from the run, in the given order."""
     t = Tables(spark, source_dir)
     run = run_churn_model(t.users, t.retention)
-    try:
-        return write_table(build(run), f"{output_root(spark, source_dir)}/churn_reports/{name}", order_by)
-    finally:
-        run.matrix.unpersist()
+    report = build(run)
+    return report.orderBy(*order_by) if order_by else report
 
 
 def churn_score_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Churn probability of every labelled held-out user."""
-    return _materialised(spark, source_dir, "churn_scores",
-                         lambda run: run.scores().select("user_id", "churned", "churn_probability"))
+    return _report(spark, source_dir, lambda run: run.scores().select("user_id", "churned", "churn_probability"))
 
 
 def churn_coefficient_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fitted coefficient per feature, largest first."""
-    return _materialised(spark, source_dir, "churn_coefficients", lambda run: run.coefficients(spark),
+    return _report(spark, source_dir, lambda run: run.coefficients(spark),
                          [F.col("coefficient").desc(), F.col("feature")])
 
 
 def churn_top_factor_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Up to ten risk and ten protective factors."""
-    return _materialised(spark, source_dir, "churn_top_factors", lambda run: top_factors(run.coefficients(spark)),
+    return _report(spark, source_dir, lambda run: top_factors(run.coefficients(spark)),
                          [F.col("direction").desc(), F.col("rank")])
 
 
 def churn_key_factor_row(spark: SparkSession, source_dir: str) -> DataFrame:
     """The strongest risk and the strongest protective feature."""
-    return _materialised(spark, source_dir, "churn_key_factors", lambda run: key_factors(run.coefficients(spark)))
+    return _report(spark, source_dir, lambda run: key_factors(run.coefficients(spark)))
 
 
 def churn_risk_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per user segment: held-out users, mean predicted and actual churn."""
-    return _materialised(
+    return _report(
         spark,
         source_dir,
-        "churn_risk_by_segment",
         lambda run: run.scores()
         .groupBy("user_segment")
         .agg(
@@ -215,11 +206,8 @@ def churn_score_all_users(spark: SparkSession, source_dir: str, output_dir: str
     ``churn_risk`` with split, label and churn probability."""
     t = Tables(spark, source_dir)
     run = run_churn_model(t.users, t.retention)
-    try:
-        table = run.scores(labelled_test_only=False).select("user_id", "split", "churned", "churn_probability")
-        return write_table(table, f"{output_root(spark, source_dir, output_dir)}/churn_risk")
-    finally:
-        run.matrix.unpersist()
+    table = run.scores(labelled_test_only=False).select("user_id", "split", "churned", "churn_probability")
+    return write_table(table, f"{output_root(spark, source_dir, output_dir)}/churn_risk")
 
 
 def churn_auc_heuristic(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -240,22 +228,22 @@ def churn_refresh(spark: SparkSession, source_dir: str, output_dir: str | None =
     t = Tables(spark, source_dir)
     root = output_root(spark, source_dir, output_dir)
     run = run_churn_model(t.users, t.retention)
-    try:
-        write_table(run.coefficients(spark), f"{root}/churn_coefficients")
-        scores = write_table(run.scores().select("user_id", "churned", "churn_probability"), f"{root}/churn_scores")
-        auc, positives, negatives = roc_auc_with_counts(scores, "churned", "churn_probability")
-        n_test = positives + negatives
-        n_train = run.model.n_train if run.model else 0
-    finally:
-        run.matrix.unpersist()
-    return auc_report(spark, auc, n_train=n_train, n_test=n_test)
+    write_table(run.coefficients(spark), f"{root}/churn_coefficients")
+    write_table(run.scores().select("user_id", "churned", "churn_probability"), f"{root}/churn_scores")
+    return run.auc()
+
+
+def churn_auc(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out ROC-AUC of the churn model with its grade and counts; writes nothing."""
+    t = Tables(spark, source_dir)
+    return run_churn_model(t.users, t.retention).auc()
 
 
 def _correlations(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
     features = churn_features(t.users, t.retention)
     levels = one_hot_levels(features)
-    return label_correlations(materialise(design_matrix(features, levels)), levels)
+    return label_correlations(design_matrix(features, levels), levels)
 
 
 def churn_correlation_top_factors(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators.quality import split_conflicts
 from cohortlens.plans.output import output_root, write_table
-from cohortlens.sources.lineage import materialise
 from cohortlens.sources import (
     KEYS,
     PURCHASES,
@@ -21,11 +20,10 @@ from cohortlens.sources import (
     load_purchases,
     load_retention,
     load_users,
-    table_path,
+    stored_table,
 )
 
 
-
 def _clean_rows_sql(table: str, key: str) -> str:
     """Distinct rows of the keys whose rows all agree."""
     return f"""
@@ -41,26 +39,16 @@ RETENTION_INGEST_SQL = _clean_rows_sql("retention_panel", "user_id, week")
 
 
 def ingest(raw: DataFrame, key: tuple[str, ...], clean_path: str, quarantine_path: str) -> DataFrame:
-    """Validate ``raw`` on ``key``, write quarantine and clean tables, return the clean one.
-
-    The distinct rows are materialised once (checkpointed to the cluster's
-    checkpoint folder) while both tables are written, so the input is read and
-    de-duplicated once and a lost executor never sends the job back to the raw
-    export.
-    """
-    rows = materialise(raw.distinct())
-    try:
-        clean, quarantine = split_conflicts(rows, key, distinct=True)
-        write_table(quarantine, quarantine_path)
-        return write_table(clean, clean_path)
-    finally:
-        rows.unpersist()
+    """Validate ``raw`` on ``key``, write quarantine and clean tables, return the clean one."""
+    clean, quarantine = split_conflicts(raw, key)
+    write_table(quarantine, quarantine_path)
+    return write_table(clean, clean_path)
 
 
 def users_ingest(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean user table ``app_users``, one row per user; conflicts to ``app_users_quarantine``."""
     root = output_root(spark, source_dir, output_dir)
-    raw = load_users(spark, table_path(source_dir, USERS))
+    raw = load_users(spark, stored_table(spark, source_dir, USERS))
     return ingest(raw, KEYS[USERS], f"{root}/{USERS}", f"{root}/{USERS}_quarantine")
 
 
@@ -68,7 +56,7 @@ def purchases_ingest(spark: SparkSession, source_dir: str, output_dir: str | Non
     """Clean purchase table ``purchases``, one row per transaction; conflicts to
     ``purchases_quarantine``.  Unknown users, NULLs, refunds and late rows are kept."""
     root = output_root(spark, source_dir, output_dir)
-    raw = load_purchases(spark, table_path(source_dir, PURCHASES))
+    raw = load_purchases(spark, stored_table(spark, source_dir, PURCHASES))
     return ingest(raw, KEYS[PURCHASES], f"{root}/{PURCHASES}", f"{root}/{PURCHASES}_quarantine")
 
 
@@ -76,5 +64,5 @@ def retention_ingest(spark: SparkSession, source_dir: str, output_dir: str | Non
     """Clean activity panel ``retention_panel``, one row per user and week; conflicts
     to ``retention_panel_quarantine``.  Missing weeks are not filled in."""
     root = output_root(spark, source_dir, output_dir)
-    raw = load_retention(spark, table_path(source_dir, RETENTION))
+    raw = load_retention(spark, stored_table(spark, source_dir, RETENTION))
     return ingest(raw, KEYS[RETENTION], f"{root}/{RETENTION}", f"{root}/{RETENTION}_quarantine")

@@ -34,11 +34,12 @@ def stream_checkpoint(spark: SparkSession, source_dir: str, output_path: str, ch
 
     Taken from the argument, else from the session's stream checkpoint root
     (``spark.sql.streaming.checkpointLocation``), else kept beside the stream's
-    output, so that output and progress always move together.
+    output.  Below a shared root the folder is named after the output, so that every
+    output has its own progress.
     """
     if checkpoint_dir:
         return checkpoint_dir.rstrip("/")
-    name = output_path.rstrip("/").rsplit("/", 1)[-1]
+    name = f"{output_path.rstrip('/').rsplit('/', 1)[-1]}-{source_key(output_path)}"
     root = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
     if root:
         return f"{root.rstrip('/')}/{PACKAGE_FOLDER}/{source_key(source_dir)}/{name}"

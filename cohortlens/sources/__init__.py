@@ -18,6 +18,7 @@ from cohortlens.sources.tables import (
     load_retention,
     load_users,
     read_table,
+    stored_table,
     table_path,
 )
 from cohortlens.sources.views import register_views, sql_over_views
@@ -42,5 +43,6 @@ __all__ = [
     "read_table",
     "register_views",
     "sql_over_views",
+    "stored_table",
     "table_path",
 ]

@@ -71,22 +71,6 @@ def bind_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
-# Stored schemas of self-describing files already read in this process, so that
-# repeated reads of a table skip the footer-reading job.  Parquet and ORC bind a
-# given schema by column name; CSV would bind it by position, so it is never
-# remembered.
-_STORED_SCHEMAS: dict[tuple[str, str], T.StructType] = {}
-_NAME_BOUND_FORMATS = ("parquet", "orc")
-
-
-def stored_schema(spark: SparkSession, path: str, fmt: str) -> T.StructType:
-    """The schema stored in the files at ``path``, read once per process."""
-    key = (fmt, path)
-    if key not in _STORED_SCHEMAS:
-        _STORED_SCHEMAS[key] = spark.read.format(fmt).load(path).schema
-    return _STORED_SCHEMAS[key]
-
-
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str | None = None) -> DataFrame:
     """Read one table from ``path`` and bind it to ``schema`` by column name.
 
@@ -98,8 +82,6 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str |
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true").option("inferSchema", "false")
-    elif fmt in _NAME_BOUND_FORMATS:
-        reader = reader.schema(stored_schema(spark, path, fmt))
     return bind_by_name(reader.load(path), schema)
 
 
@@ -116,6 +98,16 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def stored_table(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Location of table ``name`` in a folder of exports: its parquet copy, else the CSV one."""
+    parquet = table_path(source_dir, name)
+    for path in (parquet, f"{source_dir.rstrip('/')}/{name}.csv"):
+        place = spark._jvm.org.apache.hadoop.fs.Path(path)
+        if place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place):
+            return path
+    return parquet
+
+
 def load_users(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """The user dimension: one row per user, possibly with repeated deliveries."""
     return read_table(spark, path, USERS_SCHEMA, fmt)
@@ -132,7 +124,7 @@ def load_retention(spark: SparkSession, path: str, fmt: str | None = None) -> Da
 
 
 class Tables:
-    """The three inputs of a folder of tables, read lazily by name."""
+    """The three inputs of a folder of parquet or CSV tables, read lazily by name."""
 
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
@@ -140,15 +132,15 @@ class Tables:
 
     @property
     def users(self) -> DataFrame:
-        return load_users(self.spark, table_path(self.source_dir, USERS))
+        return load_users(self.spark, stored_table(self.spark, self.source_dir, USERS))
 
     @property
     def purchases(self) -> DataFrame:
-        return load_purchases(self.spark, table_path(self.source_dir, PURCHASES))
+        return load_purchases(self.spark, stored_table(self.spark, self.source_dir, PURCHASES))
 
     @property
     def retention(self) -> DataFrame:
-        return load_retention(self.spark, table_path(self.source_dir, RETENTION))
+        return load_retention(self.spark, stored_table(self.spark, self.source_dir, RETENTION))
 
 
 def distinct_users(users: DataFrame, *columns: str) -> DataFrame:

@@ -5,7 +5,8 @@ repeated deliveries with streaming de-duplication (``dropDuplicates`` on the key
 the state store remembers every key seen, so a copy arriving many batches later
 is still dropped).  Each micro-batch is then reduced to small partial aggregates
 that are written under ``parts/batch_id=<n>``, replacing that folder if the batch
-is replayed after a failure; the result is the sum of the parts.  Because a row
+is replayed after a failure; the result is the sum of the parts.  Sums per user are
+kept as one table instead, rewritten with every batch.  Because a row
 is counted in exactly one batch and the parts are additive, the result does not
 depend on batch boundaries, arrival order or restarts.  Stream progress (offsets,
 commits and de-duplication state) lives in the checkpoint folder.
@@ -26,23 +27,27 @@ from pyspark.sql import types as T
 
 from cohortlens.plans.output import output_root, stream_checkpoint
 from cohortlens.sources import PURCHASES, PURCHASES_SCHEMA, RETENTION, RETENTION_SCHEMA, USERS
-from cohortlens.sources.tables import load_users, table_path
+from cohortlens.sources.tables import distinct_users, load_users, table_path
 
 MONEY = "decimal(38,2)"
 
+# By default a file dated a week before the newest one seen would be skipped.
+NEVER = "36500d"
+# A first run over a long log takes several batches of bounded size.
+FILES_PER_BATCH = 100
+
 STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """A file stream of parquet rows with ``schema`` (columns bound by name).
 
     ``path`` is a folder that receives new files, or a single file, in which case
-    the stream watches that file's folder for files of the same name.
+    the stream watches that file's folder for files of the same name.  New files are
+    read whatever their date, at most ``max_files_per_trigger`` in one batch.
     """
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(schema).option("maxFileAge", NEVER).option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = spark.read.schema(schema).parquet(path).inputFiles()
     folder, name = path.rstrip("/").rsplit("/", 1)
     if len(files) == 1 and files[0].rstrip("/").rsplit("/", 1)[-1] == name:
@@ -57,14 +62,17 @@ def _use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_STORE_PROVIDER, ROCKSDB_PROVIDER)
 
 
-def _run(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None]) -> None:
+def _run(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None], outputs: int = 1) -> None:
     """Run ``handler`` on every micro-batch until the files present are processed.
 
-    The batch is persisted while the handler runs, so a handler that writes
-    several outputs computes the batch (and its de-duplication) once.
+    A handler that writes several ``outputs`` finds its batch persisted, so that the
+    batch (and its de-duplication) is computed once.
     """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        if outputs == 1:
+            handler(batch, batch_id)
+            return
         batch = batch.persist()
         try:
             handler(batch, batch_id)
@@ -93,7 +101,9 @@ def read_parts(spark: SparkSession, parts: str, schema: T.StructType) -> DataFra
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
     try:
         return spark.read.schema(full).option("basePath", parts).parquet(f"{parts}/batch_id=*")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
 
 
@@ -102,22 +112,12 @@ def _paths(spark: SparkSession, source_dir: str, name: str, output_dir: str | No
     return out, stream_checkpoint(spark, source_dir, out, checkpoint_dir)
 
 
-def purchase_stream(
-    spark: SparkSession, source: str, max_files_per_trigger: int | None = None, copies_within: str | None = None
-) -> DataFrame:
+def purchase_stream(spark: SparkSession, source: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Purchases as a stream with repeated deliveries removed across batches.
 
-    By default every transaction id ever seen is remembered, which is exact for
-    any arrival order.  When copies are known to arrive within a bounded delay
-    of the original's ``loaded_at`` (``copies_within``, e.g. ``"7 days"``), the
-    state can instead expire with a watermark on ``loaded_at``; rows that then
-    arrive more than that delay behind the newest load time are dropped as late,
-    so use it only for a log that is delivered roughly in load order.
+    Every transaction id ever seen is remembered, which is exact for any arrival order.
     """
-    stream = read_stream(spark, source, PURCHASES_SCHEMA, max_files_per_trigger)
-    if copies_within:
-        return stream.withWatermark("loaded_at", copies_within).dropDuplicatesWithinWatermark(["transaction_id"])
-    return stream.dropDuplicates(["transaction_id"])
+    return read_stream(spark, source, PURCHASES_SCHEMA, max_files_per_trigger).dropDuplicates(["transaction_id"])
 
 
 def purchases_stream_ingest(
@@ -125,8 +125,7 @@ def purchases_stream_ingest(
     source_dir: str,
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
-    max_files_per_trigger: int | None = None,
-    copies_within: str | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Stream the purchase log into the clean purchase table, once per transaction.
 
@@ -135,7 +134,7 @@ def purchases_stream_ingest(
     the table back sees committed files only.
     """
     out, cp = _paths(spark, source_dir, "purchases_stream", output_dir, checkpoint_dir)
-    stream = purchase_stream(spark, table_path(source_dir, PURCHASES), max_files_per_trigger, copies_within)
+    stream = purchase_stream(spark, table_path(source_dir, PURCHASES), max_files_per_trigger)
     _use_rocksdb_state(spark)
     query = (
         stream.writeStream.format("parquet")
@@ -160,33 +159,53 @@ USER_REVENUE_PART = T.StructType(
 )
 
 
+def _revenue_per_user(spark: SparkSession, source_dir: str, out: str, checkpoint: str, max_files_per_trigger: int) -> DataFrame:
+    """Keep the table of purchases and revenue per buyer up to date, and return it.
+
+    Each batch is summed per user and added to the table that the batch before it left; the
+    sum is written as the table's next version, ``table/batch_id=<n>``.  A replayed batch
+    starts from the same version again and so replaces its own result only.  Versions of this
+    run that a later one has replaced are removed.
+    """
+    tables = f"{out}/table"
+    written: list[str] = []
+
+    def version(before: int | None = None) -> DataFrame:
+        rows = read_parts(spark, tables, USER_REVENUE_PART)
+        if before is not None:
+            rows = rows.where(F.col("batch_id") < before)
+        newest = rows.agg(F.max("batch_id")).first()[0]
+        return rows.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        per_user = batch.groupBy("user_id").agg(
+            F.sum("revenue").cast(MONEY).alias("revenue"), F.count(F.lit(1)).alias("purchases")
+        )
+        merged = version(batch_id).unionByName(per_user).groupBy("user_id").agg(
+            F.sum("revenue").cast(MONEY).alias("revenue"), F.sum("purchases").alias("purchases")
+        )
+        write_part(merged, tables, batch_id)
+        written.append(f"{tables}/batch_id={batch_id}")
+        if len(written) > 2:  # a replay of this batch still needs the version before it
+            old = spark._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+            old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
+
+    _run(purchase_stream(spark, table_path(source_dir, PURCHASES), max_files_per_trigger), checkpoint, handle)
+    return version()
+
+
 def user_revenue_stream(
     spark: SparkSession,
     source_dir: str,
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
-    max_files_per_trigger: int | None = None,
-    copies_within: str | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Running revenue to date and purchase count per buying user, unknown users
     and the house account included."""
     out, cp = _paths(spark, source_dir, "user_revenue_stream", output_dir, checkpoint_dir)
-    parts = f"{out}/parts"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        per_user = batch.groupBy("user_id").agg(
-            F.sum("revenue").cast(MONEY).alias("revenue"), F.count(F.lit(1)).alias("purchases")
-        )
-        write_part(per_user, parts, batch_id)
-
-    _run(purchase_stream(spark, table_path(source_dir, PURCHASES), max_files_per_trigger, copies_within), cp, handle)
-    return (
-        read_parts(spark, parts, USER_REVENUE_PART)
-        .groupBy("user_id")
-        .agg(
-            F.coalesce(F.sum("revenue"), F.lit(0).cast(MONEY)).cast(MONEY).alias("total_revenue"),
-            F.sum("purchases").cast("long").alias("purchases"),
-        )
+    return _revenue_per_user(spark, source_dir, out, cp, max_files_per_trigger).select(
+        "user_id", F.coalesce(F.col("revenue"), F.lit(0).cast(MONEY)).cast(MONEY).alias("total_revenue"), "purchases"
     )
 
 
@@ -215,9 +234,8 @@ def daily_revenue_stream(
     source_dir: str,
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
     allowed_days: int = 7,
-    copies_within: str | None = None,
 ) -> DataFrame:
     """Daily purchases and revenue counting rows loaded within ``allowed_days`` of
     their purchase day; later rows go to ``late_rows`` and rows without a date to
@@ -241,7 +259,7 @@ def daily_revenue_stream(
         )
         write_part(daily, parts, batch_id)
 
-    _run(purchase_stream(spark, table_path(source_dir, PURCHASES), max_files_per_trigger, copies_within), cp, handle)
+    _run(purchase_stream(spark, table_path(source_dir, PURCHASES), max_files_per_trigger), cp, handle, outputs=3)
     return (
         read_parts(spark, parts, DAILY_PART)
         .groupBy("transaction_date")
@@ -254,51 +272,24 @@ def daily_revenue_stream(
     )
 
 
-ARM_PART = T.StructType(
-    [
-        T.StructField("experiment_group", T.StringType()),
-        T.StructField("user_id", T.LongType()),
-        T.StructField("purchases", T.LongType()),
-        T.StructField("revenue", T.DecimalType(38, 2)),
-    ]
-)
-
-
 def arm_purchasers_stream(
     spark: SparkSession,
     source_dir: str,
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
-    max_files_per_trigger: int | None = None,
-    copies_within: str | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Live purchasers, purchases and revenue per experiment arm.
 
-    Each batch is summed per user before it meets the user table, so the join
-    sees one row per buyer and the house account is never a hot key.  Parts
-    are kept per (arm, user) so that distinct buyers are counted exactly
-    across batches.
+    The stream keeps sums per buyer.  Arms are looked up when the result is read, so a
+    purchase counts for its user's present arm even if it came before the user did.
     """
     out, cp = _paths(spark, source_dir, "arm_purchasers_stream", output_dir, checkpoint_dir)
-    parts = f"{out}/parts"
-    users = load_users(spark, table_path(source_dir, USERS)).select("user_id", "experiment_group")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        per_user = batch.groupBy("user_id").agg(
-            F.count(F.lit(1)).alias("purchases"), F.sum("revenue").cast(MONEY).alias("revenue")
-        )
-        # The batch's buyers filter the user table first (a semi join whose small
-        # side adaptive execution can broadcast), so only their rows are
-        # de-duplicated, not the whole table on every batch.
-        arms = users.join(per_user.select("user_id"), "user_id", "left_semi").distinct()
-        write_part(per_user.join(arms, "user_id", "inner").select(*ARM_PART.fieldNames()), parts, batch_id)
-
-    _run(purchase_stream(spark, table_path(source_dir, PURCHASES), max_files_per_trigger, copies_within), cp, handle)
-    per_user = read_parts(spark, parts, ARM_PART).groupBy("experiment_group", "user_id").agg(
-        F.sum("purchases").alias("purchases"), F.sum("revenue").alias("revenue")
-    )
+    per_user = _revenue_per_user(spark, source_dir, out, cp, max_files_per_trigger)
+    arms = distinct_users(load_users(spark, table_path(source_dir, USERS)), "experiment_group")
     return (
-        per_user.groupBy("experiment_group")
+        per_user.join(arms, "user_id")
+        .groupBy("experiment_group")
         .agg(
             F.count(F.lit(1)).alias("purchasers"),
             F.sum("purchases").cast("long").alias("purchases"),
@@ -323,7 +314,7 @@ def retention_curve_stream(
     source_dir: str,
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Overall weekly retention kept current as panel rows stream in: distinct
     rows per week and the mean of their known flags."""

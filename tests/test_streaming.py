@@ -7,14 +7,16 @@ files, then again after the rest have arrived, as after a stop.
 
 from __future__ import annotations
 
+import os
 import shutil
+import time
 from pathlib import Path
 
 import pytest
 
 from cohortlens.operators.retention import retention_curve
 from cohortlens.operators.revenue import user_revenue
-from cohortlens.sources import distinct_panel, distinct_purchases, load_purchases, load_retention
+from cohortlens.sources import distinct_panel, distinct_purchases, load_purchases, load_retention, load_users
 from cohortlens.streaming import (
     arm_purchasers_stream,
     daily_revenue_stream,
@@ -107,12 +109,41 @@ def test_batch_views_agree_with_streams(spark, source):
         load_purchases(spark, str(original / "purchases.parquet"))).count()
 
 
-def test_watermarked_deduplication_with_a_generous_bound(spark, source):
+def test_a_file_dated_before_the_others_still_arrives(spark, source):
     src, original, arrive = source
     arrive(first=True)
+    user_revenue_stream(spark, str(src)).collect()
+    before = set((src / "purchases.parquet").glob("*.parquet"))
     arrive(first=False)
-    result = user_revenue_stream(spark, str(src), max_files_per_trigger=2, copies_within="3650 days")
-    assert rows_of(result) == duckdb_rows(original, result_sql.USER_REVENUE_STREAM_SQL)
+    old = time.time() - 10 * 86_400
+    for path in set((src / "purchases.parquet").glob("*.parquet")) - before:
+        os.utime(path, (old, old))
+    assert rows_of(user_revenue_stream(spark, str(src))) == duckdb_rows(original, result_sql.USER_REVENUE_STREAM_SQL)
+
+
+def test_outputs_under_one_checkpoint_root_each_hold_everything(spark, source, scratch_dir):
+    src, original, arrive = source
+    arrive(first=True)
+    arrive(first=False)
+    spark.conf.set("spark.sql.streaming.checkpointLocation", f"{scratch_dir}/progress")
+    try:
+        results = [rows_of(user_revenue_stream(spark, str(src), f"{scratch_dir}/{name}")) for name in ("a", "b")]
+    finally:
+        spark.conf.unset("spark.sql.streaming.checkpointLocation")
+    assert results == [duckdb_rows(original, result_sql.USER_REVENUE_STREAM_SQL)] * 2
+
+
+def test_a_user_who_arrives_later_still_counts_for_their_arm(spark, source):
+    src, original, arrive = source
+    users = load_users(spark, str(original / "app_users.parquet"))
+    arrive(first=True)
+    (src / "app_users.parquet").unlink()
+    users.where("user_id % 2 = 0").write.parquet(str(src / "app_users.parquet"))
+    arm_purchasers_stream(spark, str(src), max_files_per_trigger=1).collect()
+    users.where("user_id % 2 <> 0").write.mode("append").parquet(str(src / "app_users.parquet"))
+    arrive(first=False)
+    result = arm_purchasers_stream(spark, str(src), max_files_per_trigger=1)
+    assert rows_of(result) == duckdb_rows(original, result_sql.ARM_PURCHASERS_STREAM_SQL)
 
 
 def test_daily_stream_sets_late_and_undated_rows_aside(spark, source, scratch_dir):
