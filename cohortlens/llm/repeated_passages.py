@@ -25,9 +25,9 @@ from cohortlens.llm.suffix_runs import decoded, front_coded, merged
 from cohortlens.llm.text import BYTE_CODES, mixed, pieces, powers, utf8
 
 #: Bytes of text whose anchors are counted, and whose suffixes are merged, in one group.
-BYTES_PER_BUCKET = 64 << 20
+BYTES_PER_BUCKET = 32 << 20
 #: Bytes of suffixes sorted into one run before they are sent.
-BYTES_PER_RUN = 32 << 20
+BYTES_PER_RUN = 16 << 20
 _PLACE_BITS = 28
 
 
@@ -96,7 +96,7 @@ def _repeated_anchors(texts: DataFrame, length: int, buckets: int) -> DataFrame:
     """``text_key`` and the places of anchors whose bytes occur elsewhere, too."""
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, limit=8 << 20):
+        for piece in pieces(batches):
             data, offsets = utf8(piece.column("text"))
             places, _, _, hashes = anchors(data, offsets, length)
             rows = np.searchsorted(offsets, places, "right") - 1
@@ -137,7 +137,7 @@ def _repeated_spans(texts: DataFrame, length: int, buckets: int) -> DataFrame:
                     )
             held.clear()
 
-        for piece in pieces(batches, limit=8 << 20):
+        for piece in pieces(batches):
             data, offsets = utf8(piece.column("text"))
             places, first, last, hashes = anchors(data, offsets, length)
             rows = np.searchsorted(offsets, places, "right") - 1
