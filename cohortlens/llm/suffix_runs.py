@@ -23,7 +23,7 @@ def common_prefix(a: bytes, b: bytes, known: int = 0) -> int:
 
 def front_coded(run: list[bytes]) -> tuple[bytes, bytes, bytes]:
     """A sorted run as the lengths shared with the string before, the lengths of the rest, and the rests."""
-    shared = [common_prefix(a, b) for a, b in zip([b"", *run[:-1]], run, strict=True)]
+    shared = [common_prefix(a, b) for a, b in zip([b"", *run], run, strict=False)]
     rests = [x[n:] for x, n in zip(run, shared, strict=True)]
     return np.array(shared, np.uint32).tobytes(), np.array([*map(len, rests)], np.uint32).tobytes(), b"".join(rests)
 
