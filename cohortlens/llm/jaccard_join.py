@@ -5,8 +5,8 @@ four steps, none of which compares all pairs of a group row by row:
 
 1. Every document becomes the set of its hashed shingles; equal sets are one class.
 2. *Support*: a set can only be within reach of another if enough of its shingles occur
-   in other sets at all.  One distributed count over all shingles settles that, and
-   nearly all documents without a near copy end here.
+   in other sets at all.  One distributed count of shingles settles that, and nearly all
+   documents without a near copy end here.
 3. *Regions*: each of the smallest shingles of a set names a pivot, the least set that
    has it among its own smallest.  Two sets within reach share such a shingle, so they meet in a
    pivot's region.  The distance to the pivot links its near members at once.
@@ -21,7 +21,7 @@ Only links that connect a region are handed on, never all its pairs.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -64,18 +64,30 @@ def shingle_sets(documents: DataFrame, length: int) -> DataFrame:
     return documents.mapInArrow(sign, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, text_key long, n_shingles long, set_id long")
 
 
-def supported_sets(documents: DataFrame, length: int, percent: int, n_shingles: int) -> DataFrame:
-    """``set_id`` of all sets with at least ``percent`` % of their shingles in other sets.
+def _unpacked_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Shingles, offsets and ids of the sets in batches with the columns ``set_id`` and ``shingles``."""
+    for batch in batches:
+        lists = batch.column("shingles")
+        yield lists.flatten().to_numpy().view(np.uint64), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())]), batch.column("set_id").to_numpy()
+
+
+def supported_sets(rows: DataFrame, read: Callable, percent: int, n_shingles: int, whole: bool = False) -> DataFrame:
+    """``set_id`` of all sets that share enough of their shingles with other sets.
+
+    ``read`` turns the batches of ``rows`` into shingles, offsets and ids of sets.  With ``whole`` all shingles are
+    counted.  Else it is only the smallest, which costs less and keeps some sets more: a set within reach of another lacks at most ``a`` of its own shingles there, the allowed share.  So of its ``2 a + 1`` smallest shingles more than half occur elsewhere, and by the order of
+    the hashes they are early in those sets, too: only that part of every set has to be counted.
 
     Shingles are dealt by hash to buckets of bounded size and sent packed, seven bytes
-    each.  Only 40 bits of a shingle travel; a clash can keep a set too many, which the
+    each.  Only 39 bits of a shingle travel; a clash can keep a set too many, which the
     later steps drop, but never lose one.
     """
     buckets = max(1, math.ceil(n_shingles / SHINGLES_PER_BUCKET))
+    parts = max(1, math.ceil(buckets / 16))
 
-    def packed(tokens: list, rows: list, ids: list, sizes: list) -> Iterator[pa.RecordBatch]:
+    def packed(tokens: list, rows: list, ids: list, needed: list) -> Iterator[pa.RecordBatch]:
         all_tokens, all_rows = np.concatenate(tokens), np.concatenate(rows)
-        all_ids, all_sizes = np.array(ids, dtype=np.int64), np.array(sizes, dtype=np.int32)
+        all_ids, all_needed = np.array(ids, dtype=np.int64), np.array(needed, dtype=np.int32)
         bucket = (all_tokens >> np.uint64(_LOW_BITS)) % np.uint64(buckets)
         bucket = bucket.astype(np.uint16 if buckets < 1 << 16 else np.uint32)
         order = np.argsort(bucket, kind="stable")
@@ -87,52 +99,66 @@ def supported_sets(documents: DataFrame, length: int, percent: int, n_shingles:
             if begin < end:
                 present = np.flatnonzero(np.bincount(all_rows[begin:end], minlength=len(all_ids)))
                 place[present] = np.arange(len(present))
-                columns = [low[begin:end], place[all_rows[begin:end]], all_ids[present], all_sizes[present]]
-                yield pa.RecordBatch.from_arrays([pa.array([b]), *(pa.array([x.tobytes()], pa.binary()) for x in columns)], names=["bucket", "tokens", "places", "ids", "sizes"])
+                columns = [low[begin:end], place[all_rows[begin:end]], all_ids[present], all_needed[present]]
+                yield pa.RecordBatch.from_arrays([pa.array([b]), *(pa.array([x.tobytes()], pa.binary()) for x in columns)], names=["bucket", "tokens", "places", "ids", "needed"])
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        tokens, rows, ids, sizes, held = [], [], [], [], 0
-        for _, shingles, offsets, found in _sets(batches, length):
+        tokens, rows, ids, needed, held = [], [], [], [], 0
+        for shingles, offsets, found in read(batches):
             for k, set_id in enumerate(found.tolist()):
-                if offsets[k] == offsets[k + 1] or set_id in seen:
+                size = int(offsets[k + 1] - offsets[k])
+                if not size or set_id in seen:
                     continue
                 seen.add(set_id)
-                tokens.append(shingles[offsets[k] : offsets[k + 1]])
-                rows.append(np.full(len(tokens[-1]), len(ids), dtype=np.uint16))
+                lacks = size * (100 - percent) // 100
+                largest = size * 100 // percent
+                sent = size if whole else min(size, 2 * (largest * (100 - percent) // 100) + 1 + lacks)
+                decide = size if whole else min(size, 2 * lacks + 1)
+                own = shingles[offsets[k] : offsets[k] + sent] & ~np.uint64(1)
+                own[:decide] |= np.uint64(1)  # the last bit tells the shingles that decide
+                tokens.append(own)
+                rows.append(np.full(sent, len(ids), dtype=np.uint16))
                 ids.append(set_id)
-                sizes.append(len(tokens[-1]))
-                held += sizes[-1]
+                needed.append(decide - lacks)
+                held += sent
                 if held >= SHINGLES_PER_BUCKET or len(ids) == 1 << 16:
-                    yield from packed(tokens, rows, ids, sizes)
-                    tokens, rows, ids, sizes, held = [], [], [], [], 0
+                    yield from packed(tokens, rows, ids, needed)
+                    tokens, rows, ids, needed, held = [], [], [], [], 0
         if ids:
-            yield from packed(tokens, rows, ids, sizes)
+            yield from packed(tokens, rows, ids, needed)
 
     def shared(bucket: pa.Table) -> pa.Table:
-        tokens, rows, ids, sizes, held = [], [], [], [], 0
-        for t, p, i, s in zip(*(bucket.column(c).to_pylist() for c in ("tokens", "places", "ids", "sizes")), strict=True):
+        tokens, rows, ids, needed, held = [], [], [], [], 0
+        for t, p, i, n in zip(*(bucket.column(c).to_pylist() for c in ("tokens", "places", "ids", "needed")), strict=True):
             wide = np.zeros((len(t) * 8 // _LOW_BITS, 8), dtype=np.uint8)
             wide[:, : _LOW_BITS // 8] = np.frombuffer(t, dtype=np.uint8).reshape(-1, _LOW_BITS // 8)
             tokens.append(wide.reshape(-1).view(np.uint64))
             rows.append(np.frombuffer(p, dtype=np.uint16).astype(np.int64) + held)
             ids.append(np.frombuffer(i, dtype=np.int64))
-            sizes.append(np.frombuffer(s, dtype=np.int32))
+            needed.append(np.frombuffer(n, dtype=np.int32))
             held += len(ids[-1])
         all_ids, first, same = np.unique(np.concatenate(ids), return_index=True, return_inverse=True)
         all_tokens, owners = np.concatenate(tokens), same[np.concatenate(rows)]
         order = np.argsort(all_tokens)
         all_tokens, owners = all_tokens[order], owners[order]
+        decides, all_tokens = (all_tokens & np.uint64(1)).astype(bool), all_tokens >> np.uint64(1)
         begins = np.flatnonzero(np.concatenate([[True], all_tokens[1:] != all_tokens[:-1]]))
         several = np.minimum.reduceat(owners, begins) != np.maximum.reduceat(owners, begins)
-        found = np.bincount(owners[np.repeat(several, np.diff([*begins, len(owners)]))], minlength=len(all_ids))
-        some = found > 0
-        return pa.table({"set_id": all_ids[some], "n": np.concatenate(sizes)[first][some].astype(np.int64), "found": found[some]})
+        found = np.bincount(owners[np.repeat(several, np.diff([*begins, len(owners)])) & decides], minlength=len(all_ids))
+        part = np.where(found > 0, all_ids % parts, -1)
+        chosen = [np.flatnonzero(part == k) for k in range(parts)]
+        columns = [all_ids, np.concatenate(needed)[first], found.astype(np.int32)]
+        return pa.table([pa.array(range(parts), pa.int64()), *(pa.array([x[c].tobytes() for c in chosen], pa.binary()) for x in columns)], names=["part", "ids", "needed", "found"])
+
+    def total(part: pa.Table) -> pa.Table:
+        ids, needed, found = (np.frombuffer(b"".join(part.column(c).to_pylist()), dtype=t) for c, t in (("ids", np.int64), ("needed", np.int32), ("found", np.int32)))
+        sets, first, same = np.unique(ids, return_index=True, return_inverse=True)
+        return pa.table({"set_id": sets[np.bincount(same, found, minlength=len(sets)) >= needed[first]]})
 
-    dealt = documents.select("text").mapInArrow(deal, "bucket long, tokens binary, places binary, ids binary, sizes binary")
-    counted = dealt.groupBy("bucket").applyInArrow(shared, "set_id long, n long, found long")
-    totals = counted.groupBy("set_id").agg(F.max("n").alias("n"), F.sum("found").alias("found"))
-    return totals.where(F.col("found") * 100 >= F.col("n") * percent).select("set_id")
+    dealt = rows.mapInArrow(deal, "bucket long, tokens binary, places binary, ids binary, needed binary")
+    counted = dealt.groupBy("bucket").applyInArrow(shared, "part long, ids binary, needed binary, found binary")
+    return counted.groupBy("part").applyInArrow(total, "set_id long")
 
 
 def _within(percent: int):
@@ -222,7 +248,12 @@ def jaccard_groups(documents: DataFrame, length: int = 5, percent: int = 80) ->
     documents = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     signed = saved(shingle_sets(documents, length))
     n_shingles = signed.agg(F.sum("n_shingles")).first()[0] or 0
-    supported = supported_sets(documents, length, percent, n_shingles)
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for _, shingles, offsets, ids in _sets(batches, length):
+            yield shingles, offsets, ids
+
+    supported = supported_sets(documents.select("text"), read, percent, n_shingles)
     samples = signed.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("text_key").alias("text_key"))
     chosen = samples.join(supported, "set_id", "left_semi").select("text_key")
 
@@ -237,6 +268,8 @@ def jaccard_groups(documents: DataFrame, length: int = 5, percent: int = 80) ->
     texts = documents.join(saved(chosen), "text_key", "left_semi").select("text")
     unpacked = texts.mapInArrow(unpack, "set_id long, shingles array<long>")
     sets = saved(unpacked.groupBy("set_id").agg(F.first("shingles").alias("shingles")).withColumn("shingles", F.array_sort("shingles")))
+    n_shingles = sets.agg(F.sum(F.size("shingles"))).first()[0] or 0
+    sets = saved(sets.join(supported_sets(sets, _unpacked_sets, percent, n_shingles, whole=True), "set_id", "left_semi"))
     roots = connected(set_links(sets, percent)).select(F.col("node").alias("set_id"), "root")
 
     firsts = signed.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("first"))
