@@ -5,6 +5,9 @@ have the lowest rank in the vocabulary is merged, the leftmost of equals first,
 no pair is in the vocabulary.  A segment tree over the byte positions holds the least
 (rank, position) of every range, so that a merge costs a few updates of logarithmic length
 even in a word of a million bytes, instead of another look at all its pairs.
+
+Words of ordinary length are merged together: the trees of all words new to a task are
+the rows of one array, and each step does one merge in every word that still has one.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +23,16 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.llm.text import pieces
+
 #: How texts are cut into words before their bytes are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words whose ids a task remembers, and the longest of them in bytes.
+#: Words whose ids a task remembers before it starts anew.
 REMEMBERED_WORDS = 300_000
-REMEMBERED_BYTES = 64
+#: Longest words, in bytes, that are merged together and remembered.  Longer ones have a tree of their own each.
+SHORT_BYTES = 64
+#: Short words merged at a time, so that their trees stay in a processor's cache.
+MERGED_TOGETHER = 2_000
 
 _NONE = 1 << 62
 
@@ -86,33 +95,109 @@ def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class _Words(dict):
-    """Packed token ids by word, computed when first asked for."""
-
-    def __init__(self, ranks: dict[bytes, int]) -> None:
-        super().__init__()
-        self.ranks = ranks
-
-    def __missing__(self, word: str) -> bytes:
-        encoded = word.encode("utf-8")
-        ids = np.array(merge_bytes(encoded, self.ranks), dtype=np.int32).tobytes()
-        if len(encoded) <= REMEMBERED_BYTES:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
+@dataclass(frozen=True)
+class Pairs:
+    """The token of every byte, and the pairs that join to another token: sorted ``left << 32 | right``, and the joined token."""
+
+    single: np.ndarray
+    keys: np.ndarray
+    joined: np.ndarray
+
+    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The joined token of each pair; ``_NONE`` where there is none or a side is negative."""
+        wanted = left << 32 | right
+        place = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        return np.where((self.keys[place] == wanted) & (left >= 0), self.joined[place], _NONE)
+
+
+def joining_pairs(ranks: dict[bytes, int]) -> Pairs:
+    """All pairs of a vocabulary, from the ways to cut its tokens in two."""
+    cuts = ((ranks.get(token[:k]), ranks.get(token[k:]), rank) for token, rank in ranks.items() for k in range(1, len(token)))
+    found = np.array([(left << 32 | right, rank) for left, right, rank in cuts if left is not None and right is not None], dtype=np.int64)
+    found = found.reshape(-1, 2)[np.argsort(found.reshape(-1, 2)[:, 0])]
+    return Pairs(np.array([ranks[bytes([k])] for k in range(256)]), np.append(found[:, 0], _NONE), np.append(found[:, 1], _NONE))
+
+
+def merge_together(words: list[bytes], pairs: Pairs) -> list[bytes]:
+    """The token ids of each word as packed 32-bit numbers; as ``merge_bytes``, for many words of similar length."""
+    sizes = np.array([*map(len, words)])
+    leaves = 1 << max(1, int(sizes.max() - 1).bit_length())
+    rows = np.arange(len(words))
+    # The column after the last position stands for the end of the word and never holds a token.
+    tokens = np.full((len(words), leaves + 1), -1)
+    tokens[:, :leaves] = pairs.single[np.array(words, dtype=f"S{leaves}").view(np.uint8).reshape(-1, leaves)]
+    tokens[np.arange(leaves + 1) >= sizes[:, None]] = -1
+    following = np.tile(np.arange(1, leaves + 2), (len(words), 1))
+    previous = np.tile(np.arange(-1, leaves), (len(words), 1))
+
+    def pair(left: np.ndarray, right: np.ndarray, position: np.ndarray) -> np.ndarray:
+        rank = pairs.ranks(left, right)
+        return np.where(rank == _NONE, _NONE, rank << 32 | position)
+
+    tree = np.full((len(words), 2 * leaves), _NONE)
+    row, position = np.nonzero(tokens[:, 1:] >= 0)
+    tree[row, leaves + position] = pair(tokens[row, position], tokens[row, position + 1], position)
+    for k in range(leaves - 1, 0, -1):
+        tree[:, k] = np.minimum(tree[:, 2 * k], tree[:, 2 * k + 1])
+    while True:
+        rows = rows[tree[rows, 1] < _NONE]
+        if not len(rows):
+            break
+        left, merged = tree[rows, 1] & 0xFFFFFFFF, tree[rows, 1] >> 32
+        gone = following[rows, left]
+        after = following[rows, gone]
+        following[rows, left], previous[rows, after] = after, left
+        tokens[rows, left], tokens[rows, gone] = merged, -1
+        # Without a token before it, the place of the merged one is taken, which has no pair any more.
+        before = previous[rows, left]
+        before = np.where(before < 0, gone, before)
+        tree[rows, leaves + gone] = _NONE
+        tree[rows, leaves + left] = pair(merged, tokens[rows, after], left)
+        tree[rows, leaves + before] = pair(tokens[rows, before], merged, before)
+        nodes = leaves + np.stack([left, gone, before])
+        while nodes[0, 0] > 1:
+            nodes >>= 1
+            tree[rows, nodes] = np.minimum(tree[rows, 2 * nodes], tree[rows, 2 * nodes + 1])
+    live = tokens >= 0
+    ids = tokens[live].astype(np.int32).tobytes()
+    ends = (4 * np.cumsum(live.sum(axis=1))).tolist()
+    return [ids[begin:end] for begin, end in zip([0, *ends], ends, strict=False)]
 
 
 def encoder(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Callable[[Column], Column]:
     """A function from a string column to its token ids, ``array<int>``; NULL and empty texts have none."""
-    state: dict[str, object] = {}
+    pairs = joining_pairs(ranks)
+    known: dict[str, bytes] = {}
+
+    def learn(words: set[str]) -> None:
+        groups: dict[int, tuple[list[str], list[bytes]]] = {}
+        for word in words:
+            encoded = word.encode("utf-8")
+            if encoded in ranks:
+                known[word] = ranks[encoded].to_bytes(4, "little")
+            elif len(encoded) > SHORT_BYTES:
+                known[word] = np.array(merge_bytes(encoded, ranks), dtype=np.int32).tobytes()
+            else:
+                names, group = groups.setdefault((len(encoded) - 1).bit_length(), ([], []))
+                names.append(word)
+                group.append(encoded)
+        for names, group in groups.values():
+            for k in range(0, len(group), MERGED_TOGETHER):
+                known.update(zip(names[k : k + MERGED_TOGETHER], merge_together(group[k : k + MERGED_TOGETHER], pairs), strict=False))
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        if not state:
-            state.update(split=regex.compile(pattern).findall, words=_Words(ranks))
-        split, words = state["split"], state["words"]
-        packed = [b"".join(map(words.__getitem__, split(x.as_py() or ""))) for x in texts]
+        split, packed = regex.compile(pattern).findall, []
+        for piece in pieces([pa.RecordBatch.from_arrays([texts], names=["text"])]):
+            if len(known) > REMEMBERED_WORDS:
+                known.clear()
+            words = [split(x or "") for x in piece.column("text").to_pylist()]
+            new = set().union(*words).difference(known)
+            learn(new)
+            packed += [b"".join(map(known.__getitem__, x)) for x in words]
+            for word in new:
+                if len(word) > SHORT_BYTES:
+                    del known[word]
         offsets = np.cumsum([0, *(len(x) // 4 for x in packed)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))
 
