@@ -75,7 +75,7 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     return extract_main_text(table(spark, folder, "pages"))
 
 
-def toxic_documents(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFrame:
-    """The documents that are toxic with a probability of ``threshold`` or more."""
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that are toxic, with the probability found for it."""
     found = toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"))
-    return found.where(F.col("toxic") >= threshold).select("doc_id", F.col("toxic").alias("probability"))
+    return found.where("flagged").select("doc_id", F.col("toxic").alias("probability"))

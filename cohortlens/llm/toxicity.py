@@ -8,7 +8,7 @@ the row in question, so that later models learn from predictions as good as the
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +28,16 @@ RIDGE = 1.0
 
 @dataclass(frozen=True)
 class Link:
-    """One classifier: sorted word hashes, their weights, those of earlier probabilities, and the constant."""
+    """One classifier: sorted word hashes, their weights, those of earlier probabilities, and the constant.
+
+    From ``threshold`` on a probability counts as a yes.
+    """
 
     words: np.ndarray
     weights: np.ndarray
     earlier: np.ndarray
     constant: float
+    threshold: float = 0.5
 
 
 def _words(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -82,6 +86,21 @@ def _fitted(words: np.ndarray, offsets: np.ndarray, earlier: np.ndarray, labels:
     return Link(link.words, weights[: len(chosen)], weights[len(chosen) : -1], float(weights[-1]))
 
 
+def best_threshold(probabilities: np.ndarray, labels: np.ndarray) -> float:
+    """The limit with the highest F0.5 score, halfway between the two probabilities it parts; 0.5 if nothing has the label.
+
+    F0.5 counts precision for more than recall, so that clean texts are left alone.
+    A rare category gets low probabilities, as most of its words are seen too seldom to be sure of.
+    """
+    if not labels.any():
+        return 0.5
+    limits, place = np.unique(probabilities, return_inverse=True)
+    chosen = np.cumsum(np.bincount(place)[::-1])[::-1]
+    right = np.cumsum(np.bincount(place, labels)[::-1])[::-1]
+    best = int(np.argmax(right / (chosen + 0.25 * labels.sum())))
+    return float((limits[best] + (limits[best - 1] if best else 0)) / 2)
+
+
 def train_chain(documents: DataFrame, labels: DataFrame, categories: tuple[str, ...]) -> list[Link]:
     """Fit the chain on at most ``TRAINING_ROWS`` documents with a known 0 or 1 in every category.
 
@@ -110,15 +129,15 @@ def train_chain(documents: DataFrame, labels: DataFrame, categories: tuple[str,
     earlier, chain = np.zeros((len(sizes), 0)), []
     for name in names:
         labels_of = rows.column(name).to_numpy()
-        chain.append(_fitted(words, offsets, earlier, labels_of))
         held = np.zeros(len(sizes))
-        if name != names[-1]:
-            for k in range(FOLDS):
-                inside = fold != k
-                if inside.any() and not inside.all():
-                    part = np.concatenate([[0], np.cumsum(sizes[inside])])
-                    link = _fitted(words[np.repeat(inside, sizes)], part, earlier[inside], labels_of[inside])
-                    held[~inside] = _predicted(link, words, offsets, earlier)[~inside]
+        for k in range(FOLDS):
+            inside = fold != k
+            if inside.any() and not inside.all():
+                part = np.concatenate([[0], np.cumsum(sizes[inside])])
+                link = _fitted(words[np.repeat(inside, sizes)], part, earlier[inside], labels_of[inside])
+                held[~inside] = _predicted(link, words, offsets, earlier)[~inside]
+        threshold = best_threshold(held, labels_of) if held.any() else 0.5
+        chain.append(replace(_fitted(words, offsets, earlier, labels_of), threshold=threshold))
         earlier = np.column_stack([earlier, held])
     return chain
 
@@ -146,8 +165,10 @@ def toxicity(documents: DataFrame, labels: DataFrame, categories: tuple[str, ...
     """The probability of every category for every document.
 
     Reads ``doc_id`` and ``text``, and of ``labels`` the ``doc_id`` and the categories.  Returns one row per input row:
-    ``doc_id`` and one column per category, in the order in which they are predicted.  A NULL text has probability 0.
+    ``doc_id``, one column per category, in the order in which they are predicted, and ``flagged``, whether the last of
+    them reaches the threshold that did best on rows its model had not seen.  A NULL text has probability 0 and is not flagged.
     """
     chain = train_chain(documents, labels, categories)
     found = documents.select("doc_id", category_probabilities(F.col("text"), chain, categories).alias("found"))
-    return found.select("doc_id", "found.*")
+    flagged = F.col(f"found.{categories[-1]}") >= chain[-1].threshold if chain else F.lit(False)
+    return found.select("doc_id", "found.*", (flagged & (F.col(f"found.{categories[-1]}") > 0)).alias("flagged"))
