@@ -26,7 +26,10 @@ PATTERNS = {
     r"|(?<![\w.])(?:0[1-9]|[12]\d|3[01])\.(?:0[1-9]|1[0-2])\.(?:19|20)\d\d(?!\w)"
     r"|(?<![\w/])(?:0[1-9]|1[0-2])/(?:0[1-9]|[12]\d|3[01])/(?:19|20)\d\d(?![\w/])",
     "card": r"(?<![\w+])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\w)",
-    "phone": r"(?<![\w+])(?:\+1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?!\w)|(?<![\w+])\+[1-9]\d(?:[ -]?\d){6,13}(?!\w)",
+    # North American numbers, with any area code after +1 or in brackets; then those of all countries, without and with brackets.
+    "phone": r"(?<![\w+])(?:(?:\+1[ .-]?\d{3}[ .-]|(?:\+1[ .-]?)?\(\d{3}\) ?)\d{3}|[2-9]\d\d[ .-][2-9]\d\d)[ .-]\d{4}(?!\w)"
+    r"|(?<![\w+])\+(?:[17][ -]?\d|[1-9]\d)(?:[ -]?\d){6,13}(?!\w)"
+    r"|(?<![\w+])\+[1-9]\d{0,2}[ -]?\(\d{1,5}\)(?:[ -]?\d){4,12}(?!\w)",
 }
 _DATE_FORMATS = {"-": "yyyy-MM-dd", ".": "dd.MM.yyyy", "/": "MM/dd/yyyy"}
 #: Days from 1900-01-01 to 2099-12-31, 17 * 4297.
@@ -103,20 +106,25 @@ def card_pseudonym(card: Column, key: str) -> Column:
 
 
 def phone_pseudonym(phone: Column, key: str) -> Column:
-    """Another number of the same country: a valid area and exchange in North America, else all digits after the first two."""
+    """Another number of the same country, however it is written: in North America all digits change, else those after the first two.
+
+    Area codes and exchanges from 200 on, which all valid ones are, stay from 200 on, and those below stay below.
+    """
     digits = _digits(phone)
     country = F.when(F.length(digits) == 11, F.lit("1")).otherwise(F.lit(""))
     ten = F.substring(digits, F.length(digits) - 9, F.lit(10))
     area, exchange, line = (F.substring(ten, k, n).cast("int") for k, n in ((1, 3), (4, 3), (7, 4)))
-    moved = permuted((area - 200) * 100 + F.floor(line / 100), (exchange - 200) * 100 + line % 100, (80_000, 80_000), key, "phone")
+    least_area, least_exchange = (F.when(x >= 200, 200).otherwise(0) for x in (area, exchange))
+    sizes = tuple(F.when(x >= 200, 80_000).otherwise(20_000) for x in (area, exchange))
+    moved = permuted((area - least_area) * 100 + F.floor(line / 100), (exchange - least_exchange) * 100 + line % 100, sizes, key, "phone")
 
     def joined(x: Column) -> Column:
         a, b = x["a"], x["b"]
-        return F.concat(country, (F.floor(a / 100) + 200).cast("string"), (F.floor(b / 100) + 200).cast("string"), _padded(a % 100, 2), _padded(b % 100, 2))
+        return F.concat(country, _padded(F.floor(a / 100) + least_area, 3), _padded(F.floor(b / 100) + least_exchange, 3), _padded(a % 100, 2), _padded(b % 100, 2))
 
     american = F.transform(F.array(moved), joined)[0]
     other = F.concat(F.substring(digits, 1, 2), _fixed_length(F.substring(digits, F.lit(3), F.length(digits) - 2), key, "phone"))
-    return _refill(phone, F.when(phone.rlike(r"^(\+1[ .-]?)?(\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}$"), american).otherwise(other))
+    return _refill(phone, F.when(~phone.startswith("+") | phone.startswith("+1") & (F.length(digits) == 11), american).otherwise(other))
 
 
 def ip_pseudonym(address: Column, key: str) -> Column:
