@@ -8,7 +8,9 @@ have the least hash.  Equal windows have their anchors in the same place, and ne
 2. For the others, the suffix from the anchor on and the bytes before it, as far as its windows reach, are sorted
    in each task, front-coded, and exchanged.  Receiving tasks merge the runs with loser trees that know the common
    prefixes, which brings equal suffixes together, and count windows once per different suffix.
-3. Bytes covered by repeated windows are cut out of the texts.
+3. An anchor within a very common passage has more suffixes than a task should hold.  Its windows are counted by
+   their own hashes instead, first within each piece of text, so that no window is sent more than once a piece.
+4. Bytes covered by repeated windows are cut out of the texts.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +31,8 @@ from cohortlens.llm.text import BYTE_CODES, mixed, pieces, powers, utf8
 BYTES_PER_BUCKET = 32 << 20
 #: Bytes of suffixes sorted into one run before they are sent.
 BYTES_PER_RUN = 16 << 20
+#: Places of an anchor in the corpus up to which its suffixes are merged; beyond, its windows are counted.
+MERGED_PLACES = 10_000
 _PLACE_BITS = 28
 
 
@@ -93,7 +98,7 @@ def _by_text(found: DataFrame, parts: int) -> DataFrame:
 
 
 def _repeated_anchors(texts: DataFrame, length: int, buckets: int) -> DataFrame:
-    """``text_key`` and the places of anchors whose bytes occur elsewhere, too."""
+    """``text_key`` and pairs of the place of an anchor whose bytes occur elsewhere, too, and how often they do in all."""
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -106,9 +111,11 @@ def _repeated_anchors(texts: DataFrame, length: int, buckets: int) -> DataFrame:
     def repeated(bucket: pa.Table) -> pa.Table:
         hashes, keys, places = (np.frombuffer(b"".join(bucket.column(c).to_pylist()), t) for c, t in (("hashes", np.uint64), ("keys", np.int64), ("places", np.uint32)))
         order = np.argsort(hashes)
-        same = hashes[order][1:] == hashes[order][:-1]
-        several = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
-        spans = np.column_stack([places[several], places[several]])
+        begins = np.flatnonzero(np.concatenate([[True], hashes[order][1:] != hashes[order][:-1]]))
+        times = np.diff(np.concatenate([begins, [len(order)]]))
+        times = np.repeat(times, times)
+        several = order[times > 1]
+        spans = np.column_stack([places[several], times[times > 1]]).astype(np.uint32)
         rows = list(_packed(keys[several] % buckets, buckets, "part", {"keys": keys[several], "spans": spans}))
         return pa.Table.from_batches(rows, pa.schema([("part", pa.int64()), ("keys", pa.binary()), ("spans", pa.binary())]))
 
@@ -116,9 +123,25 @@ def _repeated_anchors(texts: DataFrame, length: int, buckets: int) -> DataFrame:
     return _by_text(dealt.groupBy("bucket").applyInArrow(repeated, "part long, keys binary, spans binary"), buckets)
 
 
+def _counted_windows(data: np.ndarray, windows: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """One of the equal ``windows`` each, with their hash and number, and all that have an equal."""
+    hashes = _hashed(*_sums(data), length)[windows]
+    values, first, which, times = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+    return windows[first], values, times, windows[times[which] > 1]
+
+
+def _repeated_windows(hashes: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Places of the hashes that count once by themselves, but more often together with their equals."""
+    _, which = np.unique(hashes, return_inverse=True)
+    return np.flatnonzero((times == 1) & (np.bincount(which, times)[which] > 1))
+
+
 def _repeated_spans(texts: DataFrame, length: int, buckets: int) -> DataFrame:
     """``text_key`` and the bytes covered by repeated windows, for ``texts`` with their repeated anchors in ``spans``."""
 
+    suffixes, counts = ("shared", "sizes", "rests", "numbers"), ("keys", "spans", "hashes", "times")
+    schema = pa.schema([("bucket", pa.int64()), *((c, pa.binary()) for c in (*suffixes, *counts))])
+
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[int, bytes, int, int, int]] = []
         size = 0
@@ -131,19 +154,33 @@ def _repeated_spans(texts: DataFrame, length: int, buckets: int) -> DataFrame:
                 if begin < end:
                     run = held[begin:end]
                     numbers = np.array([x[2:] for x in run], dtype=np.int64)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([k]), *(pa.array([x], pa.binary()) for x in (*front_coded([x[1] for x in run]), numbers.tobytes()))],
-                        names=["bucket", "shared", "sizes", "rests", "numbers"],
-                    )
+                    columns = zip(suffixes, (*front_coded([x[1] for x in run]), numbers.tobytes()), strict=True)
+                    yield pa.RecordBatch.from_pylist([{"bucket": k, **dict(columns)}], schema)
             held.clear()
 
+        def counted(data: np.ndarray, offsets: np.ndarray, keys: np.ndarray, windows: np.ndarray) -> Iterator[pa.RecordBatch]:
+            def owned(begin: np.ndarray, end: np.ndarray) -> dict[str, np.ndarray]:
+                rows = np.searchsorted(offsets, begin, "right") - 1
+                return {"keys": keys[rows], "spans": (np.column_stack([begin, end]) - offsets[rows, None]).astype(np.uint32)}
+
+            one, hashes, times, several = _counted_windows(data, windows, length)
+            first = np.diff(several, prepend=-2) != 1
+            known = owned(several[first], several[np.append(first[1:], True)[: len(first)]] + length)
+            asked = owned(one, one + length) | {"hashes": hashes, "times": times.astype(np.uint32)}
+            for part, columns in ((known["keys"] % buckets, known), ((hashes % np.uint64(buckets)).astype(np.int64), asked)):
+                for batch in _packed(part, buckets, "bucket", columns):
+                    yield pa.RecordBatch.from_pylist(batch.to_pylist(), schema)
+
         for piece in pieces(batches):
             data, offsets = utf8(piece.column("text"))
             places, first, last, hashes = anchors(data, offsets, length)
             rows = np.searchsorted(offsets, places, "right") - 1
-            wanted = [np.frombuffer(x, np.uint32)[::2].astype(np.int64) + o for x, o in zip(piece.column("spans").to_pylist(), offsets[:-1], strict=True)]
-            keep = np.isin(places, np.concatenate(wanted))
+            wanted = np.concatenate([np.frombuffer(x, np.uint32).reshape(-1, 2).astype(np.int64) + (o, 0) for x, o in zip(piece.column("spans").to_pylist(), offsets[:-1], strict=True)])
+            common = np.isin(places, wanted[wanted[:, 1] > MERGED_PLACES, 0])
+            keep = np.isin(places, wanted[:, 0]) & ~common
             whole, keys = data.tobytes(), piece.column("text_key").to_numpy()
+            if common.any():
+                yield from counted(data, offsets, keys, np.concatenate([np.arange(a, b + 1) for a, b in zip(first[common], last[common], strict=True)]))
             for p, a, b, h, r in zip(*(x[keep].tolist() for x in (places, first, last, hashes, rows)), strict=True):
                 held.append((h % buckets, whole[p : b + length] + whole[a:p], p - a, int(keys[r]), a - int(offsets[r])))
                 size += b + length - a
@@ -153,8 +190,8 @@ def _repeated_spans(texts: DataFrame, length: int, buckets: int) -> DataFrame:
         if held:
             yield from runs()
 
-    def merge(bucket: pa.Table) -> pa.Table:
-        columns = [bucket.column(c).to_pylist() for c in ("shared", "sizes", "rests", "numbers")]
+    def merge_suffixes(runs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        columns = [runs.column(c).to_pylist() for c in suffixes]
         numbers = [np.frombuffer(x, np.int64).reshape(-1, 3) for x in columns[3]]
         nexts = [0] * len(numbers)
         strings, before, owners = [], None, []
@@ -188,11 +225,22 @@ def _repeated_spans(texts: DataFrame, length: int, buckets: int) -> DataFrame:
         times = after - first
         which = np.repeat(first, times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
         shift = np.repeat(owner[:, 2] - offsets[owner[:, 0]], times)
-        keys, spans = np.repeat(owner[:, 1], times), np.column_stack([begin[which] + shift, end[which] + shift]).astype(np.uint32)
+        return np.repeat(owner[:, 1], times), np.column_stack([begin[which] + shift, end[which] + shift]).astype(np.uint32)
+
+    def merge(bucket: pa.Table) -> pa.Table:
+        found = []
+        runs, known, asked = (bucket.filter(x) for x in (pc.field("shared").is_valid(), pc.field("keys").is_valid() & pc.field("hashes").is_null(), pc.field("hashes").is_valid()))
+        if runs.num_rows:
+            found.append(merge_suffixes(runs))
+        for table in (known, asked):
+            keys, spans, hashes, times = (np.frombuffer(b"".join(x or b"" for x in table.column(c).to_pylist()), t) for c, t in zip(counts, (np.int64, np.uint32, np.uint64, np.uint32), strict=True))
+            chosen = _repeated_windows(hashes, times) if table is asked else slice(None)
+            found.append((keys[chosen], spans.reshape(-1, 2)[chosen]))
+        keys, spans = map(np.concatenate, zip(*found, strict=True))
         rows = list(_packed(keys % buckets, buckets, "part", {"keys": keys, "spans": spans}))
         return pa.Table.from_batches(rows, pa.schema([("part", pa.int64()), ("keys", pa.binary()), ("spans", pa.binary())]))
 
-    sent = texts.mapInArrow(send, "bucket long, shared binary, sizes binary, rests binary, numbers binary")
+    sent = texts.mapInArrow(send, ", ".join(["bucket long", *(f"{c} binary" for c in (*suffixes, *counts))]))
     return _by_text(sent.groupBy("bucket").applyInArrow(merge, "part long, keys binary, spans binary"), buckets)
 
 
