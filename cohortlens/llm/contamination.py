@@ -22,7 +22,6 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from cohortlens.llm.text import BYTE_CODES, distinct, mixed, non_alphanumeric, pieces, shingle_hashes, utf8, word_hashes
 
-SMALLEST_CLASS = 8
 #: Hash functions per window.  At a containment of 0.8 an item fills a fifth of its window at least.
 HASHES = 32
 #: Characters of items searched for in one pass over the documents; more are searched in further passes.
@@ -49,7 +48,7 @@ def _shingles(text: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
 def index_items(ids: list, text: pa.Array, length: int) -> Items:
     shingles, offsets = distinct(*_shingles(text, length))
     sizes = np.diff(offsets)
-    size_class = np.maximum(SMALLEST_CLASS, 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+    size_class = 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64)
     classes = {}
     for size in np.unique(size_class[sizes > 0]).tolist():
         members = np.flatnonzero((size_class == size) & (sizes > 0))
