@@ -115,7 +115,8 @@ def top_documents(documents: DataFrame, queries: DataFrame, k: int = 10) -> Data
     Terms are runs of letters and digits in lower case; each distinct term of a query counts once.  Reads ``doc_id`` and
     ``text`` of the documents, ``query_id`` and ``text`` of the queries.  Returns ``query_id``, ``rank`` from 1, ``doc_id`` and
     ``score``; equal scores are ordered by ``doc_id``.  Documents without a common term are not returned, so a query
-    without terms has no rows.  Repeated rows are ranked as often as they came.
+    without terms has no rows.  Repeated documents are
+    ranked as often as they came, repeated queries searched once.
     """
     texts = documents.select("doc_id", F.lower("text").alias("text")).where("text IS NOT NULL")
     asked = queries.select("query_id", F.lower("text").alias("text")).where("text IS NOT NULL")
@@ -139,7 +140,7 @@ def top_documents(documents: DataFrame, queries: DataFrame, k: int = 10) -> Data
             yield pa.RecordBatch.from_arrays([piece.column("query_id"), lists], names=["query_id", "terms"])
 
     query_type, doc_type = queries.schema["query_id"].dataType, documents.schema["doc_id"].dataType
-    vectors = saved(asked.mapInArrow(read, f"query_id {query_type.simpleString()}, terms array<long>"))
+    vectors = saved(asked.mapInArrow(read, f"query_id {query_type.simpleString()}, terms array<long>").distinct())
     passes = math.ceil(vectors.count() / QUERIES_PER_PASS)
     schema = f"query_id {query_type.simpleString()}, doc_id {doc_type.simpleString()}, score double"
     found = documents.sparkSession.createDataFrame([], schema)
