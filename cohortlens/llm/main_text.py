@@ -77,7 +77,7 @@ _FURNITURE_NAMES = re.compile(
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _PARTS = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<({_UNSEEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9]*)((?:[^>"']|"[^"]{{0,8000}}"|'[^']{{0,8000}}')*+)>|<[!?/a-z][^>]*(?:>|\Z)|([^<]+|<)""",
+    rf"""<!--.*?(?:-->|\Z)|<(?:svg|math)\b(?:[^>"']|"[^"]{{0,8000}}"|'[^']{{0,8000}}')*+(?<=/)>|<({_UNSEEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9]*)((?:[^>"']|"[^"]{{0,8000}}"|'[^']{{0,8000}}')*+)>|<[!?/a-z][^>]*(?:>|\Z)|([^<]+|<)""",
     re.I | re.S,
 )
 
