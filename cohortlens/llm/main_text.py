@@ -70,9 +70,15 @@ _BLOCKS = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _FURNITURE = frozenset("nav footer aside form menu dialog".split())
 _TEXT = frozenset("article main".split())
+_FURNITURE_WORDS = (
+    "ad|ads|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|cookies?|consent|notice|gdpr|sidebar|comments?|disqus|share|social|related|"
+    "breadcrumbs?|menu|nav|navbar|navigation|footer|popup|modal|newsletter|subscribe|widget|login|search"
+)
+#: Whole names: a furniture word, alone or with words that only say where or what part it is, as in "site-footer" and "comments-area".
 _FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|gdpr|sidebar|comments?|disqus|share|social|related|"
-    r"breadcrumbs?|menu|nav|navbar|navigation|footer|popup|modal|newsletter|subscribe|widget|login|search)(?:$|[\s_-])",
+    rf"(?:^|\s)(?:(?:site|page|main|primary|secondary|top|bottom|global|post|entry|article|blog|user)[_-]+)*(?:{_FURNITURE_WORDS})"
+    rf"(?:[_-]+(?:{_FURNITURE_WORDS}|area|list|item|box|bar|block|container|wrapper|wrap|inner|section|form|buttons?|links?|posts?|articles?|"
+    r"content|title|header|body|text|top|bottom|left|right|primary|secondary|main|\d\w*))*(?:$|\s)",
     re.I,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -94,8 +100,10 @@ def text_blocks(html: str) -> list[Block]:
     blocks: list[Block] = []
     words: list[str] = []
     linked: list[str] = []
-    open_elements: list[tuple[str, int]] = []
+    # Name, kind, and whether only the name of a wrapper around the page's first article made it furniture.
+    open_elements: list[tuple[str, int, bool]] = []
     around = links = 0
+    text_seen = False
 
     def close() -> None:
         text = " ".join(unescape("".join(words)).split())
@@ -119,19 +127,23 @@ def text_blocks(html: str) -> list[Block]:
             continue
         close()
         if end:
-            if any(x == name for x, _ in open_elements):
+            if any(x == name for x, *_ in open_elements):
                 while open_elements.pop()[0] != name:
                     pass
         elif name not in _VOID:
-            kind = open_elements[-1][1] if open_elements else 0
+            kind, wrapper = open_elements[-1][1:] if open_elements else (0, False)
             names = " ".join("".join(x) for x in _NAMES.findall(attributes)) if attributes else ""
-            if name in _FURNITURE or name == "header" and kind == 0 or names and name not in ("body", "html") and _FURNITURE_NAMES.search(names):
-                kind = -1
-            elif name in _TEXT and kind == 0:
-                kind = 1
+            if name in _TEXT:
+                if kind == 0 or wrapper:
+                    kind, wrapper = 1, False
+                text_seen = True
+            elif name in _FURNITURE or name == "header" and kind == 0:
+                kind, wrapper = -1, False
+            elif names and name not in ("body", "html") and _FURNITURE_NAMES.search(names):
+                kind, wrapper = -1, not text_seen and (kind == 0 or wrapper)
             if name in ("p", "li", "td", "tr", "dt", "dd", "option") and open_elements and open_elements[-1][0] == name:
                 open_elements.pop()
-            open_elements.append((name, kind))
+            open_elements.append((name, kind, wrapper))
         around = open_elements[-1][1] if open_elements else 0
     close()
     return blocks
