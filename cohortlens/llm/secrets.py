@@ -28,11 +28,20 @@ class Rule:
     version: int = 1
 
 
+_LINE_END = r"(?:\r?\n|(?:\\r)?\\n)"
+#: A private key from its first line to its last, or as far as its base64 lines go if the last is missing.  Line ends may
+#: be escaped, as in JSON, or have become spaces.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_LINE_END}[ \t]*+(?:(?:Proc-Type|DEK-Info): [^\r\n\\]*+(?:{_LINE_END}(?={_LINE_END}))?|[A-Za-z0-9+/]++={{0,2}}+[ \t]*+(?![^\r\n\\\"']))"
+    r"|\x20++[A-Za-z0-9+/]{32,}+={0,2}+)*+)"
+)
+
 RULES = (
     Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 18),
     Rule("hex", r"[0-9a-f]+", 0, 16),
-    Rule("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
+    Rule("pem", _PRIVATE_KEY, 0, 1, version=2),
 )
 #: What stands in the place of a secret in a cleaned text.
 MARK = "<removed>"
@@ -141,7 +150,8 @@ def without_secrets(documents: DataFrame) -> DataFrame:
 
     columns = documents.columns
     marked = documents.withColumn(name, blob_id(F.col("text"))).join(found, name, "left")
-    for rule in RULES:
+    # Private keys go first: other rules match parts of their lines.
+    for rule in sorted(RULES, key=lambda r: r.kind != "pem"):
         marked = marked.withColumn("text", F.when(F.col(flag), clean(F.col("text"), rule)).otherwise(F.col("text")))
     if "n_chars" in columns:
         kind = documents.schema["n_chars"].dataType
