@@ -1,7 +1,7 @@
 """Corpus jobs over a folder of tables.
 
 Each takes the session and the folder that holds ``documents.parquet`` and, where they are needed,
-``pages.parquet``, ``benchmark.parquet`` and ``labels.parquet``.
+``pages.parquet``, ``benchmark.parquet``, ``labels.parquet`` and ``embeddings.parquet``.
 """
 
 from __future__ import annotations
@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.byte_pairs import token_digests, tokenize
+from cohortlens.llm.centroids import cluster_vectors
 from cohortlens.llm.contamination import benchmark_leaks
 from cohortlens.llm.jaccard_join import jaccard_groups
 from cohortlens.llm.language import identify_languages
 from cohortlens.llm.main_text import extract_main_text
 from cohortlens.llm.pseudonyms import pseudonymise
+from cohortlens.llm.quality_rules import filter_by_quality
 from cohortlens.llm.ranked_search import top_documents
 from cohortlens.llm.repeated_passages import cut_repeats
 from cohortlens.llm.secrets import secret_spans
@@ -25,6 +27,7 @@ PSEUDONYM_KEY = "cohortlens"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table ``name`` of a folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -79,3 +82,13 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that are toxic, with the probability found for it."""
     found = toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"))
     return found.where("flagged").select("doc_id", F.col("toxic").alias("probability"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster, one of 40 found in five rounds, and how far it is from the centroid."""
+    return cluster_vectors(table(spark, folder, "embeddings"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document's text is made of, and whether it is good enough to keep."""
+    return filter_by_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))

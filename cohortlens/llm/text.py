@@ -96,30 +96,49 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
             row = end
 
 
+def runs(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the longest runs of bytes without separators begin and end; none spans two rows."""
+    inside = ~separators[data]
+    edge = np.zeros(len(data) + 1, dtype=bool)
+    edge[offsets] = True
+    begins, ends = inside.copy(), inside.copy()
+    begins[1:] &= ~inside[:-1] | edge[1:-1]
+    ends[:-1] &= ~inside[1:] | edge[1:-1]
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def run_hashes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """64-bit hashes of ordered runs of bytes, computed for ``PIECE_BYTES`` at a time."""
+    hashes = np.zeros(len(begins), dtype=np.uint64)
+    first = 0
+    while first < len(begins):
+        start = int(begins[first])
+        last = int(np.searchsorted(ends, start + PIECE_BYTES, side="right"))
+        if last > first:
+            part = data[start : ends[last - 1]]
+            up, down = powers(len(part))
+            sums = np.zeros(len(part) + 1, dtype=np.uint64)
+            np.cumsum(codes[part] * up[: len(part)], out=sums[1:])
+            b = begins[first:last] - start
+            hashes[first:last] = (sums[ends[first:last] - start] - sums[b]) * down[b]
+        else:  # one run longer than a piece: its pieces' sums are shifted to their places
+            last, total = first + 1, 0
+            up, _ = powers(PIECE_BYTES)
+            for at in range(start, int(ends[first]), PIECE_BYTES):
+                part = data[at : min(at + PIECE_BYTES, int(ends[first]))]
+                total += int((codes[part] * up[: len(part)]).sum()) * pow(_BASE, at - start, 1 << 64)
+            hashes[first] = total % (1 << 64)
+        first = last
+    return mixed(hashes + (ends - begins).astype(np.uint64) * _ODD)
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words in row order, and the offsets of each row's words.
 
     A word is a longest run of bytes without separators; it never spans two rows.
     """
-    size = len(data)
-    if not size:
-        return np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
-    inside = ~separators[data]
-    edge = np.zeros(size + 1, dtype=bool)
-    edge[offsets] = True
-    before = np.empty(size, dtype=bool)
-    before[0] = False
-    before[1:] = inside[:-1]
-    begins = np.flatnonzero(inside & (~before | edge[:-1]))
-    after = np.empty(size, dtype=bool)
-    after[-1] = False
-    after[:-1] = inside[1:]
-    ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
-    up, down = powers(size)
-    sums = np.zeros(size + 1, dtype=np.uint64)
-    np.cumsum(codes[data] * up[:size], out=sums[1:])
-    hashes = (sums[ends] - sums[begins]) * down[begins] + (ends - begins).astype(np.uint64) * _ODD
-    return mixed(hashes), np.searchsorted(begins, offsets)
+    begins, ends = runs(data, offsets, separators)
+    return run_hashes(data, begins, ends, codes), np.searchsorted(begins, offsets)
 
 
 def shingle_hashes(words: np.ndarray, offsets: np.ndarray, length: int, whole_if_short: bool = True) -> tuple[np.ndarray, np.ndarray]:
