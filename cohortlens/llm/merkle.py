@@ -81,8 +81,7 @@ def _paths(nodes: DataFrame, most: int, store: Intermediates) -> DataFrame:
 def _trees(rows: DataFrame, order: Sequence[Column], store: Intermediates) -> tuple[DataFrame, int]:
     """``rows`` with ``position`` and ``total`` in their ``tree``, and the size of the largest."""
     placed = store.save(numbered(rows, order, store, by="tree"))
-    sizes = placed.groupBy("tree").agg((F.max("position") + 1).alias("total"))
-    return placed.join(sizes, "tree"), sizes.agg(F.max("total")).first()[0] or 0
+    return placed, placed.agg(F.max("total")).first()[0] or 0
 
 
 def dataset_manifest(rows: DataFrame, values: Sequence[str], key: str, group: str, keep: Sequence[str] = ()) -> DataFrame:

@@ -1,10 +1,9 @@
 """Exact top-k search by BM25, shard by shard, with block-max pruning.
 
-Every task indexes its documents in shards of bounded size: an inverted index for rare terms, and for the common ones
-a matrix with the largest impact per block of documents.  Queries go through a shard block by block.  As in
-block-max WAND, the best scores so far set a threshold, and a block is left out for all queries for which even
-its largest impacts stay below.  Term statistics are those of the whole corpus, so the best of all shards are the
-exact result.
+The documents are indexed once, in shards of bounded size, and the index is kept for all queries.  A shard holds the distinct
+terms of its documents.  Queries go through it block by block.  As in block-max WAND, the best scores so far set a
+threshold, and a block is left out for all queries for which even its largest impacts stay below.  A task takes its
+thresholds along from shard to shard.  Term statistics are those of the whole corpus, so the best of all shards are the exact result.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +19,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from cohortlens.llm.links import saved
+from cohortlens.functions.intermediate import Intermediates
 from cohortlens.llm.text import BYTE_CODES, non_alphanumeric, pieces, utf8, word_hashes
 
 K1, B = 1.2, 0.75
-#: Queries sent to all tasks at once; more are answered in further passes over the documents.
+#: Queries sent to all tasks at once; more are answered in further passes over the index.
 QUERIES_PER_PASS = 2_000
+#: Queries scored together.
+QUERIES_TOGETHER = 250
 #: Text indexed as one shard, and documents per block.
 SHARD_BYTES = 8 << 20
 BLOCK = 128
@@ -44,24 +46,40 @@ class Queries:
 def _counts(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Per row its distinct terms in order and how often each occurs; the rows' offsets and numbers of words."""
     words, offsets = word_hashes(*utf8(text), non_alphanumeric(), BYTE_CODES)
-    rows = np.repeat(np.arange(len(text)), np.diff(offsets))
-    order = np.lexsort((words, rows))
-    words, rows = words[order], rows[order]
-    first = np.flatnonzero(np.concatenate([np.ones(min(len(words), 1), bool), (words[1:] != words[:-1]) | (rows[1:] != rows[:-1])]))
-    times = np.diff(np.concatenate([first, [len(words)]]))
-    return words[first], times, np.searchsorted(rows[first], np.arange(len(text) + 1)), np.diff(offsets)
-
-
-def _search_shard(shard: pa.RecordBatch, queries: Queries, k: int, mean_length: float) -> tuple[list, list, list]:
-    """Places of queries, places of documents and scores of the ``k`` best of a shard, and those that tie with them."""
-    terms, times, offsets, lengths = _counts(shard.column("text"))
-    place = np.minimum(np.searchsorted(queries.terms, terms), len(queries.terms) - 1)
-    rows = np.repeat(np.arange(len(lengths)), np.diff(offsets))
-    known = queries.terms[place] == terms
-    place, rows, times = place[known], rows[known], times[known]
+    for begin, end in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
+        words[begin:end].sort()
+    new = np.ones(len(words), dtype=bool)
+    new[1:] = words[1:] != words[:-1]
+    new[offsets[:-1][offsets[:-1] < len(words)]] = True
+    first = np.flatnonzero(new)
+    return words[first], np.diff(np.append(first, len(words))), np.searchsorted(first, offsets), np.diff(offsets)
+
+
+@dataclass(frozen=True)
+class Shard:
+    """Documents as rows of terms: the terms of each in order, how often they occur, the rows' offsets and lengths in words."""
+
+    terms: np.ndarray
+    times: np.ndarray
+    offsets: np.ndarray
+    lengths: np.ndarray
+
+
+def _search_shard(shard: Shard, queries: Queries, best: np.ndarray, mean_length: float) -> tuple[list, list, list]:
+    """Places of queries, places of documents and scores of all that may be among the best.
+
+    ``best`` holds the best scores of each query so far, in order, and is brought up to date.
+    """
+    count, k = best.shape
+    lengths = shard.lengths
+    place = np.minimum(np.searchsorted(queries.terms, shard.terms), len(queries.terms) - 1)
+    rows = np.repeat(np.arange(len(lengths)), np.diff(shard.offsets))
+    known = queries.terms[place] == shard.terms
+    place, rows, times = place[known], rows[known], shard.times[known]
     impact = times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[rows] / mean_length)) * queries.weights[place]
     starts = np.searchsorted(rows, np.arange(len(lengths) + 1))
 
+    # Terms of many documents are rows of a matrix, the others lists of documents.
     documents = np.bincount(place, minlength=len(queries.terms))
     common = np.flatnonzero(documents > len(lengths) / 32)
     column = np.full(len(queries.terms), -1)
@@ -70,42 +88,42 @@ def _search_shard(shard: pa.RecordBatch, queries: Queries, k: int, mean_length:
     frequent = column[place] >= 0
     dense[column[place[frequent]], rows[frequent]] = impact[frequent]
     order = np.argsort(place[~frequent], kind="stable")
-    rare_rows, rare_impact = rows[~frequent][order], impact[~frequent][order].astype(np.float32)
+    rare_rows, rare_impact = rows[~frequent][order], impact[~frequent][order]
     rare_at = np.searchsorted(place[~frequent][order], np.arange(len(queries.terms) + 1))
-
-    count = len(queries.ids)
-    wanted = np.zeros((count, len(common)), dtype=np.float32)
-    scores = np.zeros((count, len(lengths)), dtype=np.float32)
-    for q in range(count):
-        own = queries.places[queries.offsets[q] : queries.offsets[q + 1]]
-        wanted[q, column[own[column[own] >= 0]]] = 1
-        for t in own[(column[own] < 0) & (rare_at[own] < rare_at[own + 1])]:
-            scores[q, rare_rows[rare_at[t] : rare_at[t + 1]]] += rare_impact[rare_at[t] : rare_at[t + 1]]
     begins = np.arange(0, len(lengths), BLOCK)
-    bounds = wanted @ np.maximum.reduceat(dense, begins, axis=1) + np.maximum.reduceat(scores, begins, axis=1)
-    best = np.zeros((count, k), dtype=np.float32)
+    largest = np.maximum.reduceat(dense, begins, axis=1)
+
     slack = np.float32(1 + 1e-4)  # for rounding in single precision
-    for b in np.argsort(-bounds.sum(axis=0)):
-        block = slice(begins[b], begins[b] + BLOCK)
-        open_queries = np.flatnonzero(bounds[:, b] * slack >= best[:, 0])
-        scores[np.flatnonzero(bounds[:, b] * slack < best[:, 0]), block] = 0
-        if len(open_queries):
-            scores[open_queries, block] += wanted[open_queries] @ dense[:, block]
-            merged = np.concatenate([best[open_queries], scores[open_queries, block]], axis=1)
-            best[open_queries] = np.sort(np.partition(merged, -k, axis=1)[:, -k:], axis=1)
     found_queries, found_rows, found_scores = [], [], []
-    for q in range(count):
-        candidates = np.flatnonzero((scores[q] * slack >= best[q, 0]) & (scores[q] > 0))
-        # Exact scores in double precision, summed in the order of the terms.
-        own = np.zeros(len(queries.terms), dtype=bool)
-        own[queries.places[queries.offsets[q] : queries.offsets[q + 1]]] = True
-        exact = np.array([impact[starts[r] : starts[r + 1]][own[place[starts[r] : starts[r + 1]]]].sum() for r in candidates])
-        if len(exact) > k:
-            enough = np.partition(exact, -k)[-k]
-            candidates, exact = candidates[exact >= enough], exact[exact >= enough]
-        found_queries += [q] * len(candidates)
-        found_rows += candidates.tolist()
-        found_scores += exact.tolist()
+    for first in range(0, count, QUERIES_TOGETHER):
+        last = min(first + QUERIES_TOGETHER, count)
+        own = queries.places[queries.offsets[first] : queries.offsets[last]]
+        query = np.repeat(np.arange(last - first), np.diff(queries.offsets[first : last + 1]))
+        wanted = np.zeros((last - first, len(common)), dtype=np.float32)
+        wanted[query[column[own] >= 0], column[own[column[own] >= 0]]] = 1
+        listed = rare_at[own + 1] - rare_at[own]
+        which = np.repeat(rare_at[own] - np.cumsum(listed) + listed, listed) + np.arange(listed.sum())
+        cells = np.repeat(query * len(lengths), listed) + rare_rows[which]
+        scores = np.bincount(cells, rare_impact[which], (last - first) * len(lengths)).reshape(-1, len(lengths)).astype(np.float32)
+        top = best[first:last]
+        bounds = (wanted @ largest + np.maximum.reduceat(scores, begins, axis=1)) * slack
+        for b in np.argsort(-bounds.sum(axis=0)):
+            block = slice(begins[b], begins[b] + BLOCK)
+            closed = bounds[:, b] < top[:, 0]
+            scores[closed, block] = 0
+            if not closed.all():
+                scores[~closed, block] += wanted[~closed] @ dense[:, block]
+                merged = np.concatenate([top[~closed], scores[~closed, block]], axis=1)
+                top[~closed] = np.sort(np.partition(merged, -k, axis=1)[:, -k:], axis=1)
+        candidate, row = np.nonzero((scores * slack >= top[:, :1]) & (scores > 0))
+        for q in np.unique(candidate):
+            # Exact scores in double precision, summed in the order of the terms.
+            mine = np.zeros(len(queries.terms), dtype=bool)
+            mine[queries.places[queries.offsets[first + q] : queries.offsets[first + q + 1]]] = True
+            chosen = row[candidate == q]
+            found_queries += [first + q] * len(chosen)
+            found_rows += chosen.tolist()
+            found_scores += [impact[starts[r] : starts[r + 1]][mine[place[starts[r] : starts[r + 1]]]].sum() for r in chosen]
     return found_queries, found_rows, found_scores
 
 
@@ -118,18 +136,36 @@ def top_documents(documents: DataFrame, queries: DataFrame, k: int = 10) -> Data
     without terms has no rows.  Repeated documents are
     ranked as often as they came, repeated queries searched once.
     """
+    store = Intermediates(documents.sparkSession)
+    query_type, doc_type = queries.schema["query_id"].dataType, documents.schema["doc_id"].dataType
     texts = documents.select("doc_id", F.lower("text").alias("text")).where("text IS NOT NULL")
     asked = queries.select("query_id", F.lower("text").alias("text")).where("text IS NOT NULL")
+    parts = {"terms": np.uint64, "times": np.int64, "offsets": np.int64, "lengths": np.int64}
+
+    def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in pieces(batches, limit=SHARD_BYTES):
+            counted = [_counts(piece.column("text")) for piece in pieces([shard])]
+            terms, times, offsets, lengths = zip(*counted, strict=True)
+            sizes = np.concatenate([np.diff(x) for x in offsets])
+            columns = [np.concatenate(terms), np.concatenate(times), np.concatenate([[0], np.cumsum(sizes)]), np.concatenate(lengths)]
+            ids = pa.ListArray.from_arrays(pa.array([0, shard.num_rows], pa.int32()), shard.column("doc_id"))
+            yield pa.RecordBatch.from_arrays([ids, *(pa.array([x.astype(t).tobytes()], pa.binary()) for x, t in zip(columns, parts.values(), strict=True))], names=["ids", *parts])
+
+    index = store.save(texts.mapInArrow(build, f"ids array<{doc_type.simpleString()}>, " + ", ".join(f"{c} binary" for c in parts)))
+
+    def shards(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Shard]]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                yield batch.column("ids")[k].values, Shard(*(np.frombuffer(batch.column(c)[k].as_buffer(), t) for c, t in parts.items()))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, limit=16 << 20):
-            terms, _, _, lengths = _counts(piece.column("text"))
-            names, times = np.unique(terms, return_counts=True)
-            names, times = np.append(names.view(np.int64), [0, 1]), np.append(times, [piece.num_rows, lengths.sum()])
+        for _, shard in shards(batches):
+            names, times = np.unique(shard.terms, return_counts=True)
+            names, times = np.append(names.view(np.int64), [0, 1]), np.append(times, [len(shard.lengths), shard.lengths.sum()])
             total = np.arange(len(names)) >= len(names) - 2
             yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(total), pa.array(times)], names=["term", "total", "n"])
 
-    counted = saved(texts.select("text").mapInArrow(count, "term long, total boolean, n long").groupBy("term", "total").agg(F.sum("n").alias("n")))
+    counted = store.save(index.mapInArrow(count, "term long, total boolean, n long").groupBy("term", "total").agg(F.sum("n").alias("n")))
     totals = {r["term"]: r["n"] for r in counted.where("total").collect()}
     n_documents, mean_length = totals.get(0, 0), max(totals.get(1, 0) / max(totals.get(0, 0), 1), 1e-9)
 
@@ -139,23 +175,25 @@ def top_documents(documents: DataFrame, queries: DataFrame, k: int = 10) -> Data
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(terms.view(np.int64)))
             yield pa.RecordBatch.from_arrays([piece.column("query_id"), lists], names=["query_id", "terms"])
 
-    query_type, doc_type = queries.schema["query_id"].dataType, documents.schema["doc_id"].dataType
-    vectors = saved(asked.mapInArrow(read, f"query_id {query_type.simpleString()}, terms array<long>").distinct())
+    vectors = store.save(asked.mapInArrow(read, f"query_id {query_type.simpleString()}, terms array<long>").distinct())
     passes = math.ceil(vectors.count() / QUERIES_PER_PASS)
-    schema = f"query_id {query_type.simpleString()}, doc_id {doc_type.simpleString()}, score double"
-    found = documents.sparkSession.createDataFrame([], schema)
 
     def search(block: Queries):
         ids = pa.array(block.ids, to_arrow_type(query_type))
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard in pieces(batches, limit=SHARD_BYTES):
-                places, rows, scores = _search_shard(shard, block, k, mean_length)
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(places, pa.int64())), shard.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(scores, pa.float64())], names=["query_id", "doc_id", "score"])
+            best = np.zeros((len(block.ids), k), dtype=np.float32)
+            for doc_ids, shard in shards(batches):
+                places, rows, scores = _search_shard(shard, block, best, mean_length)
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(places, pa.int64())), doc_ids.take(pa.array(rows, pa.int64())), pa.array(scores, pa.float64())], names=["query_id", "doc_id", "score"])
 
         return run
 
+    schema = f"query_id {query_type.simpleString()}, doc_id {doc_type.simpleString()}, score double"
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
+    results = [documents.sparkSession.createDataFrame([], schema).select("query_id", F.lit(0).alias("rank"), "doc_id", "score")]
     for part in range(passes):
+        # What comes to the driver is bounded by the queries of a pass.
         chosen = vectors.where(F.pmod(F.xxhash64("query_id", "terms"), F.lit(passes)) == part)
         frequency = counted.where("NOT total").join(chosen.select(F.explode("terms").alias("term")).distinct(), "term").select("term", "n").toArrow()
         rows = chosen.toArrow()
@@ -170,6 +208,7 @@ def top_documents(documents: DataFrame, queries: DataFrame, k: int = 10) -> Data
         place = np.minimum(np.searchsorted(terms[order], own), len(terms) - 1)
         known = terms[order][place] == own
         offsets = np.concatenate([[0], np.cumsum(known)])[offsets]
-        found = found.unionByName(texts.mapInArrow(search(Queries(rows.column("query_id").to_pylist(), terms[order], weights, offsets, place[known])), schema))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
+        found = index.mapInArrow(search(Queries(rows.column("query_id").to_pylist(), terms[order], weights, offsets, place[known])), schema)
+        results.append(store.save(found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")))
+    store.free(index, counted, vectors)
+    return reduce(DataFrame.unionByName, results)
