@@ -25,32 +25,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.suffix_runs import decoded, front_coded, merged
-from cohortlens.llm.text import BYTE_CODES, mixed, pieces, powers, utf8
+from cohortlens.llm.text import BYTE_CODES, PIECE_BYTES, mixed, pieces, powers, utf8
 
 #: Bytes of text whose anchors are counted, and whose suffixes are merged, in one group.
 BYTES_PER_BUCKET = 32 << 20
-#: Bytes of suffixes sorted into one run before they are sent.
+#: Bytes of suffixes sorted into one run before they are sent, and of merged ones searched for repeats at once.
 BYTES_PER_RUN = 16 << 20
+BYTES_PER_SEARCH = 2 << 20
 #: Places of an anchor in the corpus up to which its suffixes are merged; beyond, its windows are counted.
 MERGED_PLACES = 10_000
 _PLACE_BITS = 28
 
 
-def _sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hashed(data: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of the strings of ``length`` bytes at every place."""
     up, down = powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(BYTE_CODES[data] * up[: len(data)], out=sums[1:])
-    return sums, down
+    count = max(len(sums) - length, 0)
+    return mixed((sums[length:] - sums[:count]) * down[:count])
 
 
-def _hashed(sums: np.ndarray, down: np.ndarray, length: int) -> np.ndarray:
-    """Hashes of the strings of ``length`` bytes at every place."""
-    count = len(sums) - length
-    return mixed((sums[length:] - sums[:count]) * down[:count])
+def _parts(data: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Overlapping parts of ``data`` and where they begin, such that every string of ``length`` bytes lies in one."""
+    for start in range(0, max(len(data) - length + 1, 0), PIECE_BYTES):
+        yield start, data[start : start + PIECE_BYTES + length - 1]
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchors of all windows within rows: their places, first and last windows, and the hashes of their bytes."""
+    """Anchors of all windows within rows: their places, first and last windows, and the hashes of their bytes.
+
+    A text longer than a part can have an anchor twice, once for the windows of each part.
+    """
+    none = np.zeros(0, dtype=np.int64)
+    found = [(none, none, none, none.astype(np.uint64))]
+    for start, part in _parts(data, length):
+        places, first, last, hashes = _anchors(part, np.clip(offsets - start, 0, len(part)), length)
+        found.append((places + start, first + start, last + start, hashes))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
+def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     own = length // 2
     places = length - own + 1
     inside = np.zeros(len(data), dtype=bool)
@@ -60,7 +75,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     if not len(windows):
         none = np.zeros(0, dtype=np.int64)
         return none, none, none, none.astype(np.uint64)
-    hashes = _hashed(*_sums(data), own)
+    hashes = _hashed(data, own)
     low = np.uint64((1 << _PLACE_BITS) - 1)
     order = np.full(-(-len(hashes) // places) * places, np.iinfo(np.uint64).max, dtype=np.uint64)
     order[: len(hashes)] = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)
@@ -125,7 +140,10 @@ def _repeated_anchors(texts: DataFrame, length: int, buckets: int) -> DataFrame:
 
 def _counted_windows(data: np.ndarray, windows: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """One of the equal ``windows`` each, with their hash and number, and all that have an equal."""
-    hashes = _hashed(*_sums(data), length)[windows]
+    hashes = np.zeros(len(windows), dtype=np.uint64)
+    for start, part in _parts(data, length):
+        here = slice(*np.searchsorted(windows, [start, start + PIECE_BYTES]))
+        hashes[here] = _hashed(part, length)[windows[here] - start]
     values, first, which, times = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
     return windows[first], values, times, windows[times[which] > 1]
 
@@ -190,23 +208,32 @@ def _repeated_spans(texts: DataFrame, length: int, buckets: int) -> DataFrame:
         if held:
             yield from runs()
 
-    def merge_suffixes(runs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    def merge_suffixes(runs: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         columns = [runs.column(c).to_pylist() for c in suffixes]
         numbers = [np.frombuffer(x, np.int64).reshape(-1, 3) for x in columns[3]]
         nexts = [0] * len(numbers)
-        strings, before, owners = [], None, []
+        strings, before, owners, size = [], None, [], 0
         for same, suffix, run in merged([decoded(*x) for x in zip(*columns[:3], strict=True)]):
+            # Equal windows share their anchor, the first bytes of the suffix; with the next anchor, those so far are done.
+            if size > BYTES_PER_SEARCH and same < length // 2:
+                yield repeats(strings, owners)
+                strings, before, owners, size = [], None, [], 0
             back, key, start = numbers[run][nexts[run]].tolist()
             nexts[run] += 1
             if before is None or before[0] != back or same < len(suffix) or len(before[1]) != len(suffix):
                 strings.append(suffix[len(suffix) - back :] + suffix[: len(suffix) - back])
                 before = back, suffix
+                size += len(suffix)
             owners.append((len(strings) - 1, key, start))
+        yield repeats(strings, owners)
+
+    def repeats(strings: list[bytes], owners: list[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarray]:
+        """Keys of texts and the bytes in them that repeated windows of their strings cover."""
         owner = np.array(owners, dtype=np.int64)
         offsets = np.concatenate([[0], np.cumsum([*map(len, strings)])])
         windows = np.concatenate([np.arange(a, b - length + 1) for a, b in zip(offsets[:-1], offsets[1:], strict=True)])
         of = np.searchsorted(offsets, windows, "right") - 1
-        hashes = _hashed(*_sums(np.frombuffer(b"".join(strings), np.uint8)), length)[windows]
+        hashes = _hashed(np.frombuffer(b"".join(strings), np.uint8), length)[windows]
         order = np.argsort(hashes)
         same = hashes[order][1:] == hashes[order][:-1]
         several = np.zeros(len(windows), dtype=bool)
@@ -231,7 +258,7 @@ def _repeated_spans(texts: DataFrame, length: int, buckets: int) -> DataFrame:
         found = []
         runs, known, asked = (bucket.filter(x) for x in (pc.field("shared").is_valid(), pc.field("keys").is_valid() & pc.field("hashes").is_null(), pc.field("hashes").is_valid()))
         if runs.num_rows:
-            found.append(merge_suffixes(runs))
+            found += merge_suffixes(runs)
         for table in (known, asked):
             keys, spans, hashes, times = (np.frombuffer(b"".join(x or b"" for x in table.column(c).to_pylist()), t) for c, t in zip(counts, (np.int64, np.uint32, np.uint64, np.uint32), strict=True))
             chosen = _repeated_windows(hashes, times) if table is asked else slice(None)
