@@ -1,7 +1,7 @@
 """Exact Jaccard join of documents on their word shingles, as a metric-space join.
 
 The Jaccard distance ``1 - |A and B| / |A or B|`` is a metric.  The join uses that in
-four steps, none of which compares all pairs of a group row by row:
+five steps, none of which compares all pairs of a group row by row:
 
 1. Every document becomes the set of its hashed shingles; equal sets are one class.
 2. *Support*: a set can only be within reach of another if enough of its shingles occur
@@ -9,11 +9,13 @@ four steps, none of which compares all pairs of a group row by row:
    documents without a near copy end here.
 3. *Regions*: each of the smallest shingles of a set names a pivot, the least set that
    has it among its own smallest.  Two sets within reach share such a shingle, so they meet in a
-   pivot's region.  The distance to the pivot links its near members at once.
-4. *Windows*: the rest of a region is cut into rings as wide as the allowed distance.  By
+   pivot's region.
+4. *Pivots*: every set is compared with one of its pivots.  The links found join most sets of a region, and
+   a region whose sets are all joined is done.
+5. *Windows*: the others are cut into rings as wide as the allowed distance.  By
    the triangle inequality only sets in the same or in neighbouring rings can be within
-   reach, so each ring is joined with a copy of the ring inside it.  A ring too large
-   for one task is cut into blocks, and every pair of blocks meets in some task.
+   reach, so each ring is joined with a copy of the ring inside it.  Sets that are joined already are not compared
+   again.  The rest is cut into blocks, and every two blocks that need it meet in some task.
 
 Only links that connect a region are handed on, never all its pairs.
 """
@@ -28,13 +30,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.functions.intermediate import Intermediates
 from cohortlens.llm.links import connected, saved
 from cohortlens.llm.text import distinct, lowered_codes, mixed, pieces, shingle_hashes, utf8, white_space, word_hashes
 
 #: Shingles counted together in one group of the support count.
 SHINGLES_PER_BUCKET = 2_000_000
-#: Sets compared with each other at once; larger rings are cut into blocks of this size.
-SETS_PER_BLOCK = 1_000
+#: Sets in a block; two blocks are compared at once.
+SETS_PER_BLOCK = 500
+#: Sets of a region compared with their pivot in one task.
+SETS_PER_PIVOT = 5_000
 _LOW_BITS = 40
 
 
@@ -161,8 +166,21 @@ def supported_sets(rows: DataFrame, read: Callable, percent: int, n_shingles: in
     return counted.groupBy("part").applyInArrow(total, "set_id long")
 
 
-def _within(percent: int):
-    return F.col("common") * 100 >= (F.size("shingles") + F.size("pivot_shingles") - F.col("common")) * percent
+def _with_group(rows: DataFrame, groups: DataFrame, node: str, name: str) -> DataFrame:
+    """``rows`` with the group of the set in column ``node``, itself if it is linked with none."""
+    found = groups.select(F.col("node").alias(node), F.col("root").alias(name))
+    return rows.join(found, node, "left").withColumn(name, F.coalesce(name, node))
+
+
+def _measured(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``members`` (``pivot``, ``set_id``) with their ``distance`` and whether that is ``near`` enough for a link."""
+    parts = members.groupBy("pivot").agg(F.ceil(F.count("*") / SETS_PER_PIVOT).cast("int").alias("parts"))
+    own = members.join(parts, "pivot").withColumn("part", F.pmod(F.xxhash64("set_id"), "parts").cast("int")).drop("parts")
+    pivots = sets.select(F.col("set_id").alias("pivot"), F.col("shingles").alias("pivot_shingles")).join(parts, "pivot")
+    pivots = pivots.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+    common = own.join(sets, "set_id").join(pivots, ["pivot", "part"]).withColumn("common", F.size(F.array_intersect("shingles", "pivot_shingles")))
+    either = F.size("shingles") + F.size("pivot_shingles") - F.col("common")
+    return common.select("pivot", "set_id", (F.col("common") * 100 >= either * percent).alias("near"), (1 - F.col("common") / either).alias("distance"))
 
 
 def set_links(sets: DataFrame, percent: int) -> DataFrame:
@@ -175,23 +193,38 @@ def set_links(sets: DataFrame, percent: int) -> DataFrame:
     smallest = F.slice("shingles", 1, size - F.ceil(size * percent / 100).cast("int") + 1)
     postings = sets.select("set_id", F.explode(smallest).alias("shingle"))
     pivots = postings.groupBy("shingle").agg(F.min("set_id").alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = postings.join(pivots, "shingle").where("set_id <> pivot").select("pivot", "set_id").distinct()
-    pivot_sets = sets.select(F.col("set_id").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
-    common = members.join(sets, "set_id").join(pivot_sets, "pivot").withColumn("common", F.size(F.array_intersect("shingles", "pivot_shingles")))
-    either = F.size("shingles") + F.size("pivot_shingles") - F.col("common")
-    far = saved(common.select("pivot", "set_id", _within(percent).alias("near"), (1 - F.col("common") / either).alias("distance")))
+    members = saved(postings.join(pivots, "shingle").where("set_id <> pivot").select("pivot", "set_id").distinct())
+
+    def near(measured: DataFrame) -> DataFrame:
+        return measured.where("near").select(F.col("pivot").alias("a"), F.col("set_id").alias("b"))
+
+    first = saved(_measured(members.groupBy("set_id").agg(F.min("pivot").alias("pivot")), sets, percent))
+    groups = connected(near(first))
+    apart = _with_group(_with_group(members, groups, "set_id", "own"), groups, "pivot", "of_pivot").where("own <> of_pivot")
+    far = saved(_measured(members.join(apart.select("pivot").distinct(), "pivot", "left_semi"), sets, percent))
+    groups = connected(near(first).unionByName(near(far)))
 
     # A ring is as wide as the allowed distance, with a little room for rounding.
     ring = F.floor(F.col("distance") / (1 - percent / 100 + 1e-9)).cast("int")
-    rings = far.select("pivot", "set_id", F.when(F.col("near"), 0).otherwise(F.greatest(ring, F.lit(1))).alias("ring"))
-    home = rings.where("ring > 0").groupBy("pivot", "ring").agg(F.count("*").alias("n_home"))
-    inner = rings.select("pivot", "set_id", F.explode(F.array("ring", F.col("ring") + 1)).alias("ring"))
-    counts = inner.groupBy("pivot", "ring").agg(F.count("*").alias("n_all")).join(home, ["pivot", "ring"]).where("n_all > 1")
-    blocks = F.ceil(F.col("n_all") / SETS_PER_BLOCK).cast("int")
-    windows = inner.join(counts.select("pivot", "ring", blocks.alias("blocks")), ["pivot", "ring"])
-    windows = windows.withColumn("own", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
-    windows = windows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    windows = windows.select("pivot", "ring", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "set_id")
+    rings = _with_group(far, groups, "set_id", "own").select("pivot", "set_id", "own", F.when(F.col("near"), 0).otherwise(F.greatest(ring, F.lit(1))).alias("home"))
+    inner = rings.withColumn("ring", F.explode(F.array("home", F.col("home") + 1)))
+    sizes = inner.groupBy("pivot", "ring", "own").agg(F.count("*").alias("n"), F.count_if(F.col("home") == F.col("ring")).alias("n_home"))
+    sizes = sizes.groupBy("pivot", "ring").agg(F.max_by("own", F.struct("n", "own")).alias("main"), F.max("n").alias("n_main"), F.sum("n").alias("n"), F.sum("n_home").alias("n_home"))
+    # Sets of the largest group, the main one, are compared with all others, but not with each other.
+    blocks = (F.ceil(F.col(c) / SETS_PER_BLOCK).cast("int") for c in ("n_main", "n_rest"))
+    sizes = sizes.withColumn("n_rest", F.col("n") - F.col("n_main")).where("n_home > 0 AND n_rest > 0").select("pivot", "ring", "main", *(b.alias(c) for b, c in zip(blocks, ("mains", "rests"), strict=True)))
+    windows = inner.join(sizes, ["pivot", "ring"])
+
+    def block(count: str):
+        return F.pmod(F.xxhash64("set_id"), count).cast("int")
+
+    def meeting(among: bool, low, high):
+        return F.struct(F.lit(among).alias("among"), low.alias("low"), high.alias("high"))
+
+    every_main, every_rest = (F.sequence(F.lit(0), F.col(c) - 1) for c in ("mains", "rests"))
+    of_main = F.transform(every_rest, lambda k: meeting(False, block("mains"), k))
+    of_rest = F.concat(F.transform(every_main, lambda k: meeting(False, k, block("rests"))), F.transform(every_rest, lambda k: meeting(True, F.least(k, block("rests")), F.greatest(k, block("rests")))))
+    windows = windows.select("pivot", "ring", "set_id", F.inline(F.when(F.col("own") == F.col("main"), of_main).otherwise(of_rest)))
 
     def compare(window: pa.Table) -> pa.Table:
         ids = window.column("set_id").to_numpy()
@@ -224,8 +257,8 @@ def set_links(sets: DataFrame, percent: int) -> DataFrame:
         pairs = ids[np.array(links, dtype=np.int64).reshape(-1, 2)]
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    found = windows.join(sets, "set_id").groupBy("pivot", "ring", "low", "high").applyInArrow(compare, "a long, b long")
-    return far.where("near").select(F.col("pivot").alias("a"), F.col("set_id").alias("b")).unionByName(found)
+    found = windows.join(sets, "set_id").groupBy("pivot", "ring", "among", "low", "high").applyInArrow(compare, "a long, b long")
+    return near(first).unionByName(near(far)).unionByName(found)
 
 
 def jaccard_groups(documents: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -245,8 +278,9 @@ def jaccard_groups(documents: DataFrame, length: int = 5, percent: int = 80) ->
     Sets are told apart by 64-bit ids: among ten billion documents about three unrelated
     pairs would be taken for equal.
     """
+    store = Intermediates(documents.sparkSession)
     documents = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    signed = saved(shingle_sets(documents, length))
+    signed = store.save(shingle_sets(documents, length))
     n_shingles = signed.agg(F.sum("n_shingles")).first()[0] or 0
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -265,12 +299,17 @@ def jaccard_groups(documents: DataFrame, length: int = 5, percent: int = 80) ->
                 arrays = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(shingles.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([pa.array(ids[new]), arrays.take(pa.array(new))], names=["set_id", "shingles"])
 
-    texts = documents.join(saved(chosen), "text_key", "left_semi").select("text")
+    # Written tables have a known size: Spark sends the chosen keys to the texts if they are few, and else the texts to them.
+    chosen = store.save(chosen)
+    texts = documents.join(chosen, "text_key", "left_semi").select("text")
     unpacked = texts.mapInArrow(unpack, "set_id long, shingles array<long>")
-    sets = saved(unpacked.groupBy("set_id").agg(F.first("shingles").alias("shingles")).withColumn("shingles", F.array_sort("shingles")))
-    n_shingles = sets.agg(F.sum(F.size("shingles"))).first()[0] or 0
-    sets = saved(sets.join(supported_sets(sets, _unpacked_sets, percent, n_shingles, whole=True), "set_id", "left_semi"))
+    candidates = store.save(unpacked.groupBy("set_id").agg(F.first("shingles").alias("shingles")).withColumn("shingles", F.array_sort("shingles")))
+    n_shingles = candidates.agg(F.sum(F.size("shingles"))).first()[0] or 0
+    supported = store.save(supported_sets(candidates, _unpacked_sets, percent, n_shingles, whole=True))
+    sets = store.save(candidates.join(supported, "set_id", "left_semi"))
+    store.free(chosen, candidates, supported)
     roots = connected(set_links(sets, percent)).select(F.col("node").alias("set_id"), "root")
+    store.free(sets)
 
     firsts = signed.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("first"))
     rooted = firsts.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
@@ -290,9 +329,9 @@ def without_near_copies(documents: DataFrame, length: int = 5, percent: int = 80
     groups = jaccard_groups(documents, length, percent)
     gone = saved(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("gone")).distinct())
     twice = groups.where("doc_id = component_id AND n_shingles > 0").groupBy("doc_id").count().where("count > 1")
-    kept = documents.join(gone, documents["doc_id"] == F.col("gone"), "left_anti")
+    kept = documents.join(gone, documents["doc_id"] == gone["gone"], "left_anti")
     repeated = saved(twice.select(F.col("doc_id").alias("twice")))
     if repeated.isEmpty():
         return kept
-    once = kept.join(repeated, kept["doc_id"] == F.col("twice"), "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, kept["doc_id"] == F.col("twice"), "left_anti").unionByName(once)
+    once = kept.join(repeated, kept["doc_id"] == repeated["twice"], "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, kept["doc_id"] == repeated["twice"], "left_anti").unionByName(once)

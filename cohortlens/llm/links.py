@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.functions.intermediate import shared_folder
+
 
 def saved(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and read it back from the shared checkpoint folder.
 
-    The folder is the session's ``spark.checkpoint.dir``; only where that is unset,
-    as in a local session, a new temporary folder is used.  The rows survive the
-    loss of an executor, and the lineage before them is cut.
+    The rows survive the loss of an executor, and the lineage before them is cut.
     """
     context = df.sparkSession.sparkContext
     if not context.getCheckpointDir():
-        folder = context.getConf().get("spark.checkpoint.dir") or tempfile.mkdtemp(prefix="checkpoints-")
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint()
 
 
