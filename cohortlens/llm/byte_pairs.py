@@ -6,14 +6,17 @@ no pair is in the vocabulary.  A segment tree over the byte positions holds the
 (rank, position) of every range, so that a merge costs a few updates of logarithmic length
 even in a word of a million bytes, instead of another look at all its pairs.
 
-Words of ordinary length are merged together: the trees of all words new to a task are
-the rows of one array, and each step does one merge in every word that still has one.
+Words of ordinary length are merged together: the trees of all words new to a worker are
+the rows of one array, and each step does one merge in every word that still has one.  A worker process remembers
+words, and stretches of text between two spaces, from task to task.
 """
 
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -27,14 +30,27 @@ from cohortlens.llm.text import pieces
 
 #: How texts are cut into words before their bytes are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words whose ids a task remembers before it starts anew.
-REMEMBERED_WORDS = 300_000
+#: Words, and stretches between spaces, whose ids a worker remembers before it starts anew.
+REMEMBERED_WORDS = 700_000
 #: Longest words, in bytes, that are merged together and remembered.  Longer ones have a tree of their own each.
 SHORT_BYTES = 64
 #: Short words merged at a time, so that their trees stay in a processor's cache.
 MERGED_TOGETHER = 2_000
 
 _NONE = 1 << 62
+#: What this process remembers, by vocabulary and pattern.
+_REMEMBERED: dict[str, tuple[dict[str, bytes], dict[str, bytes], dict[str, bytes]]] = {}
+#: A space within a longer run of white space.
+_INNER_SPACE = re.compile(r"\s \s")
+
+
+def _memory(name: str) -> tuple[dict[str, bytes], dict[str, bytes], dict[str, bytes]]:
+    """Token ids by word, by stretch after a space, and by stretch at the beginning of a text."""
+    return _REMEMBERED.setdefault(name, ({}, {}, {}))
+
+
+def _name(ranks: dict[bytes, int], pattern: str) -> str:
+    return hashlib.sha256(repr((pattern, sorted(ranks.items()))).encode()).hexdigest()
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -165,11 +181,14 @@ def merge_together(words: list[bytes], pairs: Pairs) -> list[bytes]:
 
 
 def encoder(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Callable[[Column], Column]:
-    """A function from a string column to its token ids, ``array<int>``; NULL and empty texts have none."""
-    pairs = joining_pairs(ranks)
-    known: dict[str, bytes] = {}
+    """A function from a string column to its token ids, ``array<int>``; NULL and empty texts have none.
 
-    def learn(words: set[str]) -> None:
+    No word of ``pattern`` may go on after a space, unless that lies within a longer run of white space.  So a text is cut at
+    its spaces first, and only stretches not seen before are matched against the pattern.
+    """
+    pairs, name = joining_pairs(ranks), _name(ranks, pattern)
+
+    def learn(words: set[str], known: dict[str, bytes]) -> None:
         groups: dict[int, tuple[list[str], list[bytes]]] = {}
         for word in words:
             encoded = word.encode("utf-8")
@@ -188,16 +207,33 @@ def encoder(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Callable[[
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         split, packed = regex.compile(pattern).findall, []
+        known, after, first = _memory(name)
+
+        def forget(added: set[str], memory: dict[str, bytes]) -> None:
+            for long in added:
+                if len(long) > SHORT_BYTES:
+                    del memory[long]
+
+        def learn_stretches(stretches: set[str], memory: dict[str, bytes], before: str) -> None:
+            cut = {x: split(before + x) for x in stretches}
+            new = set().union(*cut.values()).difference(known)
+            learn(new, known)
+            memory.update((x, b"".join(map(known.__getitem__, words))) for x, words in cut.items())
+            forget(new, known)
+
         for piece in pieces([pa.RecordBatch.from_arrays([texts], names=["text"])]):
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-            words = [split(x or "") for x in piece.column("text").to_pylist()]
-            new = set().union(*words).difference(known)
-            learn(new)
-            packed += [b"".join(map(known.__getitem__, x)) for x in words]
-            for word in new:
-                if len(word) > SHORT_BYTES:
-                    del known[word]
+            for memory in (known, after, first):
+                if len(memory) > REMEMBERED_WORDS:
+                    memory.clear()
+            # A text with such a space is one stretch.
+            parts = [[x] if _INNER_SPACE.search(x) else x.split(" ") for x in (x or "" for x in piece.column("text").to_pylist())]
+            begins = [x.pop(0) for x in parts]
+            new, new_first = set().union(*parts).difference(after), set(begins).difference(first)
+            learn_stretches(new, after, " ")
+            learn_stretches(new_first, first, "")
+            packed += [first[x] + b"".join(map(after.__getitem__, y)) for x, y in zip(begins, parts, strict=True)]
+            forget(new, after)
+            forget(new_first, first)
         offsets = np.cumsum([0, *(len(x) // 4 for x in packed)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))
 
@@ -206,11 +242,14 @@ def encoder(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Callable[[
 
 def decoder(ranks: dict[bytes, int]) -> Callable[[Column], Column]:
     """A function from a column of token ids to the bytes they stand for; NULL gives no bytes."""
+    tokens = np.full(max(ranks.values(), default=0) + 1, None, dtype=object)
+    tokens[list(ranks.values())] = list(ranks)
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        tokens = {rank: token for token, rank in ranks.items()}
-        return pa.array([b"".join(map(tokens.__getitem__, x.values.to_numpy()[:].tolist() if x.is_valid else ())) for x in ids], pa.binary())
+        ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
+        numbers = ids.flatten().to_numpy(zero_copy_only=False)
+        return pa.array([b"".join(tokens[numbers[a:b]].tolist()) for a, b in zip([0, *ends], ends, strict=False)], pa.binary())
 
     return decode
 
