@@ -37,7 +37,7 @@ from cohortlens.llm.text import distinct, lowered_codes, mixed, pieces, shingle_
 #: Shingles counted together in one group of the support count.
 SHINGLES_PER_BUCKET = 2_000_000
 #: Sets in a block; two blocks are compared at once.
-SETS_PER_BLOCK = 500
+SETS_PER_BLOCK = 2_000
 #: Sets of a region compared with their pivot in one task.
 SETS_PER_PIVOT = 5_000
 _LOW_BITS = 40
@@ -237,13 +237,16 @@ def set_links(sets: DataFrame, percent: int) -> DataFrame:
         order = np.argsort(column, kind="stable")
         row, column = row[order], column[order]
         both = np.zeros((len(ids), len(ids)), dtype=np.float32)
-        width = 4096
+        width = 1024
         for first in range(0, int(column[-1]) + 1 if len(column) else 0, width):
             begin, end = np.searchsorted(column, [first, first + width])
             has = np.zeros((len(ids), width), dtype=np.float32)
             has[row[begin:end], column[begin:end] - first] = 1
             both += has @ has.T
-        near = both * 100 >= (sizes[:, None] + sizes[None, :] - both.astype(np.int64)) * percent
+        near = np.zeros(both.shape, dtype=bool)
+        for k in range(len(ids)):
+            near[k] = both[k] * 100 >= (sizes[k] + sizes - both[k].astype(np.int64)) * percent
+        del both
         links, left = [], np.ones(len(ids), dtype=bool)
         for start in range(len(ids)):
             if left[start]:

@@ -15,6 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -27,8 +28,8 @@ K1, B = 1.2, 0.75
 QUERIES_PER_PASS = 2_000
 #: Queries scored together.
 QUERIES_TOGETHER = 250
-#: Text indexed as one shard, and documents per block.
-SHARD_BYTES = 8 << 20
+#: Documents searched as one shard, and in a block of it.
+SHARD_DOCUMENTS = 2_048
 BLOCK = 128
 
 
@@ -140,23 +141,22 @@ def top_documents(documents: DataFrame, queries: DataFrame, k: int = 10) -> Data
     query_type, doc_type = queries.schema["query_id"].dataType, documents.schema["doc_id"].dataType
     texts = documents.select("doc_id", F.lower("text").alias("text")).where("text IS NOT NULL")
     asked = queries.select("query_id", F.lower("text").alias("text")).where("text IS NOT NULL")
-    parts = {"terms": np.uint64, "times": np.int64, "offsets": np.int64, "lengths": np.int64}
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in pieces(batches, limit=SHARD_BYTES):
-            counted = [_counts(piece.column("text")) for piece in pieces([shard])]
-            terms, times, offsets, lengths = zip(*counted, strict=True)
-            sizes = np.concatenate([np.diff(x) for x in offsets])
-            columns = [np.concatenate(terms), np.concatenate(times), np.concatenate([[0], np.cumsum(sizes)]), np.concatenate(lengths)]
-            ids = pa.ListArray.from_arrays(pa.array([0, shard.num_rows], pa.int32()), shard.column("doc_id"))
-            yield pa.RecordBatch.from_arrays([ids, *(pa.array([x.astype(t).tobytes()], pa.binary()) for x, t in zip(columns, parts.values(), strict=True))], names=["ids", *parts])
+        for piece in pieces(batches):
+            terms, times, offsets, lengths = _counts(piece.column("text"))
+            columns = [pa.Array.from_buffers(pa.binary(), piece.num_rows, [None, pa.py_buffer((offsets * x.itemsize).astype(np.int32)), pa.py_buffer(x)]) for x in (terms, times.astype(np.uint32))]
+            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), *columns, pa.array(lengths, pa.int64())], names=["doc_id", "terms", "times", "length"])
 
-    index = store.save(texts.mapInArrow(build, f"ids array<{doc_type.simpleString()}>, " + ", ".join(f"{c} binary" for c in parts)))
+    index = store.save(texts.mapInArrow(build, f"doc_id {doc_type.simpleString()}, terms binary, times binary, length long"))
 
     def shards(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Shard]]:
         for batch in batches:
-            for k in range(batch.num_rows):
-                yield batch.column("ids")[k].values, Shard(*(np.frombuffer(batch.column(c)[k].as_buffer(), t) for c, t in parts.items()))
+            for first in range(0, batch.num_rows, SHARD_DOCUMENTS):
+                part = batch.slice(first, SHARD_DOCUMENTS)
+                terms, times = (np.frombuffer(b"".join(part.column(c).to_pylist()), t) for c, t in (("terms", np.uint64), ("times", np.uint32)))
+                sizes = pc.binary_length(part.column("terms")).to_numpy() // 8
+                yield part.column("doc_id"), Shard(terms, times, np.concatenate([[0], np.cumsum(sizes)]), part.column("length").to_numpy())
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, shard in shards(batches):
