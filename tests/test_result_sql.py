@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from cohortlens.plans import churn, experiments, funnel, ingest, overview, retention, revenue
+from cohortlens.plans import churn, experiments, funnel, growth, ingest, overview, retention, revenue
 from cohortlens.streaming import jobs as streams
 from cohortlens.streaming import result_sql as stream_sql
 from tests.helpers import duckdb_rows, rows_of
@@ -82,6 +82,13 @@ CASES = {
     "churn_auc_heuristic": (churn.churn_auc_heuristic, churn.CHURN_AUC_HEURISTIC_SQL),
     "churn_correlation_top_factors": (churn.churn_correlation_top_factors, churn.CHURN_CORRELATION_TOP_FACTORS_SQL),
     "churn_correlation_key_factors": (churn.churn_correlation_key_factors, churn.CHURN_CORRELATION_KEY_FACTORS_SQL),
+    "revenue_concentration": (growth.revenue_concentration_tenths, growth.REVENUE_CONCENTRATION_SQL),
+    "buyer_growth": (growth.buyer_growth_by_month, growth.BUYER_GROWTH_SQL),
+    "time_to_first_purchase": (growth.first_purchase_days, growth.TIME_TO_FIRST_PURCHASE_SQL),
+    "retention_transitions": (growth.weekly_transitions, growth.RETENTION_TRANSITIONS_SQL),
+    "retention_seasonality": (growth.seasonality_by_week, growth.RETENTION_SEASONALITY_SQL),
+    "arm_allocation": (growth.arm_allocation_by_month, growth.ARM_ALLOCATION_SQL),
+    "rollout_scorecard": (growth.rollout_priorities, growth.ROLLOUT_SCORECARD_SQL),
     "purchases_stream_ingest": (streams.purchases_stream_ingest, stream_sql.PURCHASES_STREAM_INGEST_SQL),
     "user_revenue_stream": (streams.user_revenue_stream, stream_sql.USER_REVENUE_STREAM_SQL),
     "daily_revenue_stream": (streams.daily_revenue_stream, stream_sql.DAILY_REVENUE_STREAM_SQL),
