@@ -297,12 +297,19 @@ def label_correlations(matrix: DataFrame, levels: dict[str, list[str]]) -> DataF
     the churn label over all labelled users, a model-free view of the drivers.
 
     One aggregation computes every correlation; a feature (or label) without
-    spread has NULL correlation.  The result has one row per feature.
+    spread has NULL correlation.  The result has one row per feature.  Sums of flags are whole numbers, so
+    features that say the same have equal correlations, whatever the order of rows.
     """
     names = feature_names(levels)
     labelled = matrix.where(F.col("churned").isNotNull())
     y = F.col("churned").cast("double")
-    row = labelled.agg(*[F.corr(F.col(_slot(i)), y).alias(_slot(i)) for i in range(len(names))])
+    n, sum_y = F.count(F.lit(1)), F.sum(y)
+
+    def correlation(x):
+        spread = (n * F.sum(x * x) - F.sum(x) * F.sum(x)) * (n * F.sum(y * y) - sum_y * sum_y)
+        return F.when(spread > 0, F.try_divide(n * F.sum(x * y) - F.sum(x) * sum_y, F.sqrt(F.greatest(spread, F.lit(0.0)))))
+
+    row = labelled.agg(*[correlation(F.col(_slot(i))).alias(_slot(i)) for i in range(len(names))])
     if not names:
         return matrix.sparkSession.createDataFrame([], "feature string, correlation double")
     long = row.unpivot([], [_slot(i) for i in range(len(names))], "slot", "correlation")
@@ -327,9 +334,11 @@ class ChurnRun:
         prob = self.model.probability() if self.model else F.lit(None).cast("double")
         return rows.select("user_id", "split", "churned", "user_segment", prob.alias("churn_probability"))
 
-    def auc(self) -> DataFrame:
-        """One row: held-out ROC-AUC with its grade, labelled training and test users."""
-        auc, positives, negatives = roc_auc_with_counts(self.scores(), "churned", "churn_probability")
+    def auc(self, scores: DataFrame | None = None) -> DataFrame:
+        """One row: held-out ROC-AUC with its grade, labelled training and test users.
+
+        ``scores`` may be the written ``scores()`` of this run."""
+        auc, positives, negatives = roc_auc_with_counts(self.scores() if scores is None else scores, "churned", "churn_probability")
         n_train = self.model.n_train if self.model else 0
         return auc_report(self.matrix.sparkSession, auc, n_train=n_train, n_test=positives + negatives)
 
@@ -340,11 +349,16 @@ class ChurnRun:
 
 
 def run_churn_model(users: DataFrame, retention: DataFrame, C: float = 1.0, seed: int = 42) -> ChurnRun:
-    """Build features and levels, fit once, and return what the reports need.
+    """Build features and levels, fit once, and return what the reports need."""
+    return fit_features(churn_features(users, retention), C, seed)
+
+
+def fit_features(features: DataFrame, C: float = 1.0, seed: int = 42) -> ChurnRun:
+    """Fit the model to a table of ``churn_features``.
 
-    One call thus gives AUC, scores and coefficients of the same model.
+    One call gives AUC, scores and coefficients of the same model.  Levels, fit and scores each read the features, so a job that
+    needs several of them passes a written table.
     """
-    features = churn_features(users, retention)
     levels = one_hot_levels(features)
     matrix = design_matrix(features, levels, seed=seed)
     model = fit_churn_model(matrix, levels, C=C)

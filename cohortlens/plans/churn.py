@@ -20,6 +20,7 @@ from cohortlens.operators.churn import (
     churn_split,
     early_activity,
     design_matrix,
+    fit_features,
     key_factors,
     label_correlations,
     one_hot_levels,
@@ -75,12 +76,12 @@ FROM f, ind
 # Correlation of every model feature with the label over labelled users; NULL
 # where either side has no spread.
 _CORRELATIONS = """cr AS (
-  SELECT feature, CASE WHEN var_samp(x) > 0 AND var_samp(y) > 0 THEN corr(x, y) END AS correlation
-  FROM (SELECT 'activated' AS feature, activated::DOUBLE AS x, churned::DOUBLE AS y FROM f WHERE churned IS NOT NULL
+  SELECT feature, CASE WHEN (n * xx - x * x) * (n * yy - y * y) > 0 THEN (n * xy - x * y) / sqrt((n * xx - x * x) * (n * yy - y * y)) END AS correlation
+  FROM (SELECT feature, count(*)::DOUBLE AS n, sum(x) AS x, sum(y) AS y, sum(x * x) AS xx, sum(y * y) AS yy, sum(x * y) AS xy FROM (SELECT 'activated' AS feature, activated::DOUBLE AS x, churned::DOUBLE AS y FROM f WHERE churned IS NOT NULL
         UNION ALL SELECT 'early_activity_rate', early_activity_rate, churned FROM f WHERE churned IS NOT NULL
         UNION ALL SELECT oh.indicator, oh.value, f.churned FROM oh JOIN f ON oh.user_id = f.user_id
                   WHERE f.churned IS NOT NULL)
-  GROUP BY feature)"""
+  GROUP BY feature))"""
 
 CHURN_CORRELATION_TOP_FACTORS_SQL = f"""
 WITH {_FEATURES}, oh AS ({CHURN_ONE_HOT_SQL.replace(f"WITH {_FEATURES},", "WITH")}), {_CORRELATIONS},
@@ -224,13 +225,15 @@ def churn_auc_heuristic(spark: SparkSession, source_dir: str) -> DataFrame:
 def churn_refresh(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Churn page job: fit the model on the seeded split, write the coefficient
     table and the held-out scores, and return held-out ROC-AUC with its grade
-    and the labelled train and test counts."""
+    and the labelled train and test counts.
+
+    Levels, fit and scores need the features, so these are written once, to ``churn_features``, and read from there."""
     t = Tables(spark, source_dir)
     root = output_root(spark, source_dir, output_dir)
-    run = run_churn_model(t.users, t.retention)
+    run = fit_features(write_table(churn_features(t.users, t.retention), f"{root}/churn_features"))
     write_table(run.coefficients(spark), f"{root}/churn_coefficients")
-    write_table(run.scores().select("user_id", "churned", "churn_probability"), f"{root}/churn_scores")
-    return run.auc()
+    scores = write_table(run.scores().select("user_id", "churned", "churn_probability"), f"{root}/churn_scores")
+    return run.auc(scores)
 
 
 def churn_auc(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from cohortlens.sources.tables import (
     read_table,
     stored_table,
     table_path,
+    write_csv,
 )
 from cohortlens.sources.views import register_views, sql_over_views
 
@@ -45,4 +46,5 @@ __all__ = [
     "sql_over_views",
     "stored_table",
     "table_path",
+    "write_csv",
 ]

@@ -71,20 +71,44 @@ def bind_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
+# A quote within a quoted value is doubled, and white space belongs to the value.
+CSV = {"header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# What stands for NULL while reading: an empty field becomes this text, a quoted empty one stays empty.
+_CSV_NULL = "\ue000"
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str | None = None) -> DataFrame:
     """Read one table from ``path`` and bind it to ``schema`` by column name.
 
     ``fmt`` is a Spark data source name; by default it is taken from the file
     extension and falls back to parquet.  CSV files must have a header row; all
-    their fields are read as strings and cast afterwards.
+    their fields are read as strings and cast afterwards.  An empty field is NULL and ``""`` an empty text.
+    A value may hold quotes and commas, but no line break, so that large files can be split.
     """
     fmt = fmt or _format_of(path)
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", "true").option("inferSchema", "false")
+        reader = reader.options(**CSV, inferSchema="false", nullValue=_CSV_NULL, emptyValue="")
     return bind_by_name(reader.load(path), schema)
 
 
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a table as a CSV export that ``read_table`` reads back without loss.
+
+    Timestamps are written to the microsecond, with their offset from UTC.  A text with a line break raises an error.
+    """
+    columns = []
+    for field in df.schema.fields:
+        column = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, T.TimestampType):
+            column = F.date_format(column, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        elif isinstance(field.dataType, T.StringType):
+            broken = F.raise_error(F.lit(f"{field.name} holds a line break, which a CSV export cannot keep"))
+            column = F.when(column.rlike("[\r\n]"), broken).otherwise(column)
+        columns.append(column.cast("string").alias(field.name))
+    df.select(columns).write.options(**CSV, nullValue="", emptyValue='""').csv(path)
+
+
 def _format_of(path: str) -> str:
     lower = path.rstrip("/").lower()
     for ext in ("csv", "json", "orc", "parquet"):

@@ -5,8 +5,7 @@ repeated deliveries with streaming de-duplication (``dropDuplicates`` on the key
 the state store remembers every key seen, so a copy arriving many batches later
 is still dropped).  Each micro-batch is then reduced to small partial aggregates
 that are written under ``parts/batch_id=<n>``, replacing that folder if the batch
-is replayed after a failure; the result is the sum of the parts.  Sums per user are
-kept as one table instead, rewritten with every batch.  Because a row
+is replayed after a failure; the result is the sum of the parts.  Because a row
 is counted in exactly one batch and the parts are additive, the result does not
 depend on batch boundaries, arrival order or restarts.  Stream progress (offsets,
 commits and de-duplication state) lives in the checkpoint folder.
@@ -160,38 +159,19 @@ USER_REVENUE_PART = T.StructType(
 
 
 def _revenue_per_user(spark: SparkSession, source_dir: str, out: str, checkpoint: str, max_files_per_trigger: int) -> DataFrame:
-    """Keep the table of purchases and revenue per buyer up to date, and return it.
+    """Add new purchases to the sums per buyer, and return those over all batches.
 
-    Each batch is summed per user and added to the table that the batch before it left; the
-    sum is written as the table's next version, ``table/batch_id=<n>``.  A replayed batch
-    starts from the same version again and so replaces its own result only.  Versions of this
-    run that a later one has replaced are removed.
+    Each batch leaves one row for every user that bought in it; a replayed batch replaces its own.
     """
-    tables = f"{out}/table"
-    written: list[str] = []
-
-    def version(before: int | None = None) -> DataFrame:
-        rows = read_parts(spark, tables, USER_REVENUE_PART)
-        if before is not None:
-            rows = rows.where(F.col("batch_id") < before)
-        newest = rows.agg(F.max("batch_id")).first()[0]
-        return rows.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
+    parts = f"{out}/parts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        per_user = batch.groupBy("user_id").agg(
-            F.sum("revenue").cast(MONEY).alias("revenue"), F.count(F.lit(1)).alias("purchases")
-        )
-        merged = version(batch_id).unionByName(per_user).groupBy("user_id").agg(
-            F.sum("revenue").cast(MONEY).alias("revenue"), F.sum("purchases").alias("purchases")
-        )
-        write_part(merged, tables, batch_id)
-        written.append(f"{tables}/batch_id={batch_id}")
-        if len(written) > 2:  # a replay of this batch still needs the version before it
-            old = spark._jvm.org.apache.hadoop.fs.Path(written.pop(0))
-            old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
+        per_user = batch.groupBy("user_id").agg(F.sum("revenue").cast(MONEY).alias("revenue"), F.count(F.lit(1)).alias("purchases"))
+        write_part(per_user, parts, batch_id)
 
     _run(purchase_stream(spark, table_path(source_dir, PURCHASES), max_files_per_trigger), checkpoint, handle)
-    return version()
+    sums = read_parts(spark, parts, USER_REVENUE_PART).groupBy("user_id")
+    return sums.agg(F.sum("revenue").cast(MONEY).alias("revenue"), F.sum("purchases").cast("long").alias("purchases"))
 
 
 def user_revenue_stream(

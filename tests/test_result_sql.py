@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from cohortlens.plans import churn, experiments, funnel, growth, ingest, overview, retention, revenue
+from cohortlens.plans import attributes, churn, experiments, funnel, growth, ingest, mart, overview, retention, revenue
 from cohortlens.streaming import jobs as streams
 from cohortlens.streaming import result_sql as stream_sql
 from tests.helpers import duckdb_rows, rows_of
@@ -82,6 +82,8 @@ CASES = {
     "churn_auc_heuristic": (churn.churn_auc_heuristic, churn.CHURN_AUC_HEURISTIC_SQL),
     "churn_correlation_top_factors": (churn.churn_correlation_top_factors, churn.CHURN_CORRELATION_TOP_FACTORS_SQL),
     "churn_correlation_key_factors": (churn.churn_correlation_key_factors, churn.CHURN_CORRELATION_KEY_FACTORS_SQL),
+    "user_attribute_cleanup": (attributes.user_attribute_cleanup, attributes.ATTRIBUTE_CLEANUP_SQL),
+    "user_mart": (mart.user_mart_refresh, mart.USER_MART_SQL),
     "revenue_concentration": (growth.revenue_concentration_tenths, growth.REVENUE_CONCENTRATION_SQL),
     "buyer_growth": (growth.buyer_growth_by_month, growth.BUYER_GROWTH_SQL),
     "time_to_first_purchase": (growth.first_purchase_days, growth.TIME_TO_FIRST_PURCHASE_SQL),
