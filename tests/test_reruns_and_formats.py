@@ -9,7 +9,7 @@ import pytest
 from cohortlens.plans.churn import churn_auc, churn_refresh
 from cohortlens.plans.funnel import funnel_by_channel
 from cohortlens.plans.ingest import purchases_ingest, users_ingest
-from cohortlens.sources import load_purchases, load_users
+from cohortlens.sources import load_purchases, load_users, write_csv
 from tests.helpers import rows_of
 
 
@@ -33,14 +33,9 @@ def test_churn_jobs_side_by_side_agree(spark, data_root, scratch_dir):
 
 def test_csv_exports_give_the_same_funnel(spark, data_root, scratch_dir):
     folder = data_root / "sf0.001"
-    load_users(spark, str(folder / "app_users.parquet")).write.option("header", True).csv(f"{scratch_dir}/app_users.csv")
-    load_purchases(spark, str(folder / "purchases.parquet")).write.option("header", True).csv(f"{scratch_dir}/purchases.csv")
-    from_csv, stored = funnel_by_channel(spark, scratch_dir), funnel_by_channel(spark, str(folder))
-
-    def trimmed(df):  # CSV readers drop white space around unquoted values unless told to keep it
-        return df.where("acquisition_channel IS NULL OR acquisition_channel = trim(acquisition_channel)")
-
-    assert rows_of(trimmed(from_csv)) == rows_of(trimmed(stored))
+    write_csv(load_users(spark, str(folder / "app_users.parquet")), f"{scratch_dir}/app_users.csv")
+    write_csv(load_purchases(spark, str(folder / "purchases.parquet")), f"{scratch_dir}/purchases.csv")
+    assert rows_of(funnel_by_channel(spark, scratch_dir)) == rows_of(funnel_by_channel(spark, str(folder)))
 
 
 def test_ingest_leaves_no_checkpoints(spark, data_root, scratch_dir):
