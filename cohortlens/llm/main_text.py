@@ -29,9 +29,9 @@ LABELLED_BLOCKS = """
  1   3 0.0   4 1.0  50 0.0 1
  1   1 0.0   1 1.0   9 0.0 1
  1   5 0.4   9 0.0  10 0.0 1
- 1   4 1.0   3 1.0   4 1.0 0
- 1   2 1.0   2 1.0   3 1.0 0
- 1   6 1.0   5 1.0   7 1.0 0
+ 1   4 1.0   3 1.0   4 1.0 1
+ 1   2 1.0   2 1.0   3 1.0 1
+ 1   6 1.0   5 1.0   7 1.0 1
  1  30 0.0   4 1.0   2 1.0 1
 -1   1 1.0   1 1.0   1 1.0 0
 -1   2 1.0   0 0.0   1 1.0 0
@@ -50,6 +50,17 @@ LABELLED_BLOCKS = """
  0   8 0.0   2 1.0  70 0.0 1
  0   4 0.0  40 0.0  50 0.0 1
  0  16 0.2  30 0.0  40 0.1 1
+ 0  40 0.0  60 0.0   0 0.0 1
+ 0  85 0.0  30 0.0  20 0.0 1
+ 0  30 0.0  50 0.0   8 1.0 1
+ 0  60 0.0   3 1.0   5 0.0 1
+ 0  13 0.0  45 0.0   3 0.0 1
+ 0  14 0.0  12 0.0  13 0.0 1
+ 0  20 0.1   2 1.0   2 1.0 1
+ 0   6 0.0  60 0.0   0 0.0 1
+ 0   3 0.0  50 0.0   4 1.0 1
+ 0   9 0.0  30 0.0   9 0.0 1
+ 0   5 0.0   0 0.0  40 0.0 1
  0   2 1.0   2 1.0   3 1.0 0
  0   3 1.0   2 1.0  60 0.0 0
  0   2 0.0   3 1.0   2 1.0 0
@@ -70,6 +81,9 @@ _BLOCKS = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _FURNITURE = frozenset("nav footer aside form menu dialog".split())
 _TEXT = frozenset("article main".split())
+#: Elements that an element of the same line closes if they are open, up to the next list or table around it.
+_CLOSED = {x: line.split() for line in ("li", "dt dd", "td th", "tr", "option") for x in line.split()}
+_LISTS = frozenset("ul ol menu dl table".split())
 _FURNITURE_WORDS = (
     "ad|ads|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|cookies?|consent|notice|gdpr|sidebar|comments?|disqus|share|social|related|"
     "breadcrumbs?|menu|nav|navbar|navigation|footer|popup|modal|newsletter|subscribe|widget|login|search"
@@ -82,8 +96,10 @@ _FURNITURE_NAMES = re.compile(
     re.I,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+#: Attributes of a tag.  A quoted value of any length follows an equals sign; other quotes are ordinary characters.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _PARTS = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<(?:svg|math)\b(?:[^>"']|"[^"]{{0,8000}}"|'[^']{{0,8000}}')*+(?<=/)>|<({_UNSEEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9]*)((?:[^>"']|"[^"]{{0,8000}}"|'[^']{{0,8000}}')*+)>|<[!?/a-z][^>]*(?:>|\Z)|([^<]+|<)""",
+    rf"""<!--.*?(?:-->|\Z)|<(?:svg|math)\b{_ATTRIBUTES}(?<=/)>|<({_UNSEEN})\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9]*)({_ATTRIBUTES})>|<[!?/a-z][^>]*(?:>|\Z)|([^<]+|<)""",
     re.I | re.S,
 )
 
@@ -95,6 +111,18 @@ class Block:
     around: int
 
 
+def _close_before(name: str, open_elements: list[tuple[str, int, bool]]) -> None:
+    """Close what ends where an element ``name`` begins, though its end tag is missing: a paragraph, and items of the same list."""
+    if open_elements and open_elements[-1][0] == "p":
+        open_elements.pop()
+    for k in range(len(open_elements) - 1, -1, -1):
+        if open_elements[k][0] in _LISTS:
+            break
+        if open_elements[k][0] in _CLOSED.get(name, ()):
+            del open_elements[k:]
+            break
+
+
 def text_blocks(html: str) -> list[Block]:
     """The texts between a page's block elements, in page order, references decoded and white space single."""
     blocks: list[Block] = []
@@ -131,6 +159,7 @@ def text_blocks(html: str) -> list[Block]:
                 while open_elements.pop()[0] != name:
                     pass
         elif name not in _VOID:
+            _close_before(name, open_elements)
             kind, wrapper = open_elements[-1][1:] if open_elements else (0, False)
             names = " ".join("".join(x) for x in _NAMES.findall(attributes)) if attributes else ""
             if name in _TEXT:
@@ -141,8 +170,6 @@ def text_blocks(html: str) -> list[Block]:
                 kind, wrapper = -1, False
             elif names and name not in ("body", "html") and _FURNITURE_NAMES.search(names):
                 kind, wrapper = -1, not text_seen and (kind == 0 or wrapper)
-            if name in ("p", "li", "td", "tr", "dt", "dd", "option") and open_elements and open_elements[-1][0] == name:
-                open_elements.pop()
             open_elements.append((name, kind, wrapper))
         around = open_elements[-1][1] if open_elements else 0
     close()
@@ -179,6 +206,7 @@ def grown(rows: np.ndarray, labels: np.ndarray):
 
 
 def trained_tree(table: str = LABELLED_BLOCKS):
+    """The decision tree learned from a table of labelled blocks."""
     values = np.array([line.split() for line in table.strip().splitlines()], dtype=float)
     return grown(values[:, :-1], values[:, -1])
 
