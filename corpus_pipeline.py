@@ -7,12 +7,12 @@ them to the table ``documents`` and writes each result before the next stage rea
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions.intermediate import shared_folder
 from cohortlens.llm.byte_pairs import token_digests, tokenize
 from cohortlens.llm.contamination import without_leaks
 from cohortlens.llm.jaccard_join import without_near_copies
@@ -58,11 +58,10 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to ``documents.parquet`` in ``folder``.
 
-    Intermediate tables are written to a new folder of this run under ``spark.checkpoint.dir``, or under a
-    temporary folder where that is unset.
+    Intermediate tables are written to a new folder of this run under ``spark.checkpoint.dir``, which a
+    cluster must set.
     """
-    shared = spark.sparkContext.getConf().get("spark.checkpoint.dir") or tempfile.mkdtemp(prefix="corpus-")
-    written = f"{shared}/corpus-{uuid.uuid4().hex}"
+    written = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for k, (_, stage) in enumerate(STAGES):
         stage(spark, docs, folder).write.parquet(f"{written}/{k}")
