@@ -1,7 +1,7 @@
 """Format-preserving pseudonyms for personal data, by keyed Feistel permutations.
 
-E-mail addresses, phone numbers, payment cards, IP addresses and dates are found, validated and replaced
-by another value of the same format.  A Feistel network splits a value in two halves and adds to each in
+E-mail addresses, phone numbers, payment cards, bank accounts (IBAN), social security numbers, IP addresses and
+dates are found, validated and replaced by another value of the same format.  A Feistel network splits a value in two halves and adds to each in
 turn a keyed digest of the other.  That is a permutation of all values of the format: equal values stay
 equal in every document, different ones stay different, and only the key leads back.
 
@@ -22,10 +22,16 @@ ROUNDS = 10
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}(?![A-Za-z0-9-])",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\w|\.\d)",
-    "date": r"(?<![\w-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\w-])"
+    # Eight groups, or fewer around one "::"; that form needs a digit, which sets it apart from names such as a::b.
+    "ip6": r"(?<![\w:.])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+    r"|(?=[A-Fa-f:]*\d)(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,6})?::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,6})?)(?![\w:])",
+    "iban": r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4})(?: ?(?=[A-Z]{0,3}\d)[A-Z0-9]{4}){1,6}(?: ?(?=[A-Z]{0,2}\d)[A-Z0-9]{1,3})?(?!\w)",
+    "ssn": r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])",
+    # A day may be followed by a time, as in 2024-02-29T10:00.
+    "date": r"(?<![\w-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?:(?![\w-])|(?=T\d\d:))"
     r"|(?<![\w.])(?:0[1-9]|[12]\d|3[01])\.(?:0[1-9]|1[0-2])\.(?:19|20)\d\d(?!\w)"
-    r"|(?<![\w/])(?:0[1-9]|1[0-2])/(?:0[1-9]|[12]\d|3[01])/(?:19|20)\d\d(?![\w/])",
-    "card": r"(?<![\w+])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\w)",
+    r"|(?<![\w/])(?:(?:0[1-9]|1[0-2])/(?:0[1-9]|[12]\d|3[01])|(?:1[3-9]|2\d|3[01])/(?:0[1-9]|1[0-2]))/(?:19|20)\d\d(?![\w/])",
+    "card": r"(?<![\w+])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\w)",
     # North American numbers, with any area code after +1 or in brackets; then those of all countries, without and with brackets.
     "phone": r"(?<![\w+])(?:(?:\+1[ .-]?\d{3}[ .-]|(?:\+1[ .-]?)?\(\d{3}\) ?)\d{3}|[2-9]\d\d[ .-][2-9]\d\d)[ .-]\d{4}(?!\w)"
     r"|(?<![\w+])\+(?:[17][ -]?\d|[1-9]\d)(?:[ -]?\d){6,13}(?!\w)"
@@ -34,6 +40,8 @@ PATTERNS = {
 _DATE_FORMATS = {"-": "yyyy-MM-dd", ".": "dd.MM.yyyy", "/": "MM/dd/yyyy"}
 #: Days from 1900-01-01 to 2099-12-31, 17 * 4297.
 _FIRST_DAY, _DAYS = "1900-01-01", (17, 4297)
+#: Moves within which a day from 13 on is reached: 61 % of all days are such days, so that 100 moves never fall short.
+_MOVES = 100
 
 
 def _digest(key: str, tweak: str, turn: Column, half: Column) -> Column:
@@ -63,20 +71,43 @@ def _digits(text: Column) -> Column:
     return F.regexp_replace(text, r"\D", "")
 
 
-def _refill(shape: Column, digits: Column) -> Column:
-    """``shape`` with its digits replaced in turn by ``digits``."""
+def _refill(shape: Column, filling: Column, marks: str = r"\D") -> Column:
+    """``shape`` with its characters other than ``marks`` replaced in turn by those of ``filling``."""
 
     def character(c: Column, k: Column) -> Column:
-        place = F.length(_digits(F.substring(shape, F.lit(1), k + 1)))
-        return F.when(c.rlike(r"\d"), F.substring(digits, place, F.lit(1))).otherwise(c)
+        place = F.length(F.regexp_replace(F.substring(shape, F.lit(1), k + 1), marks, ""))
+        return F.when(c.rlike(marks), c).otherwise(F.substring(filling, place, F.lit(1)))
 
-    return F.array_join(F.transform(F.split(shape, ""), character), "")
+    return F.array_join(F.transform(F.filter(F.split(shape, ""), lambda c: c != ""), character), "")
 
 
 def _padded(number: Column, width: Column | int) -> Column:
     return F.lpad(number.cast("string"), width, "0")
 
 
+def _characters(text: Column, key: str, tweak: str, letters: int = 26) -> Column:
+    """Another string of the same shape: digits, small and capital letters (the first ``letters`` of them) change within their kind."""
+
+    def shifted(half: Column, other: Column, turn: Column) -> Column:
+        def character(c: Column, k: Column) -> Column:
+            add = F.conv(F.substring(_digest(key, tweak, turn, F.concat_ws(":", k, other)), 1, 8), 16, 10).cast("long")
+            code = F.ascii(c)
+            size = F.when(c.rlike("[0-9]"), 10).otherwise(letters)
+            first = F.when(c.rlike("[0-9]"), 48).when(c.rlike("[a-z]"), 97).otherwise(65)
+            return F.when(c.rlike("[A-Za-z0-9]"), F.char(first + (code - first + add) % size)).otherwise(c)
+
+        return F.array_join(F.transform(F.filter(F.split(half, ""), lambda c: c != ""), character), "")
+
+    def step(x: Column, turn: Column) -> Column:
+        a = F.when(turn % 2 == 0, shifted(x["a"], x["b"], turn)).otherwise(x["a"])
+        b = F.when(turn % 2 == 1, shifted(x["b"], x["a"], turn)).otherwise(x["b"])
+        return F.struct(a.alias("a"), b.alias("b"))
+
+    middle = F.floor(F.length(text) / 2).cast("int")
+    start = F.struct(F.substring(text, F.lit(1), middle).alias("a"), F.substring(text, middle + 1, F.length(text)).alias("b"))
+    return F.transform(F.array(_turns(start, step)), lambda x: F.concat(x["a"], x["b"]))[0]
+
+
 def luhn_sum(digits: Column) -> Column:
     """The sum of a card number's digits, every second one from the right doubled and its digits added."""
 
@@ -138,46 +169,85 @@ def ip_pseudonym(address: Column, key: str) -> Column:
     return F.transform(F.array(moved), whole)[0]
 
 
+def ip6_pseudonym(address: Column, key: str) -> Column:
+    """Another IPv6 address with groups of the same lengths, in small letters; the same address written at another length gets another one."""
+    return _characters(F.lower(address), key, "ip6", letters=6)
+
+
+def ssn_pseudonym(number: Column, key: str) -> Column:
+    """Another social security number; parts that are never issued (area 000, 666 and from 900 on, group 00, serial 0000) do not come up."""
+    area, group, serial = (F.substring(number, k, n).cast("int") for k, n in ((1, 3), (5, 2), (8, 4)))
+    place = F.when(area > 666, area - 2).otherwise(area - 1)
+    moved = F.array(permuted(place * 99 + group - 1, serial - 1, (898 * 99, 9_999), key, "ssn"))
+
+    def joined(x: Column) -> Column:
+        place = F.floor(x["a"] / 99)
+        return F.concat_ws("-", _padded(F.when(place >= 665, place + 2).otherwise(place + 1), 3), _padded(x["a"] % 99 + 1, 2), _padded(x["b"] + 1, 4))
+
+    return F.transform(moved, joined)[0]
+
+
+def iban_remainder(text: Column) -> Column:
+    """What an account number leaves when divided by 97, its letters counted from 10 (A) to 35 (Z)."""
+
+    def add(total: Column, c: Column) -> Column:
+        code = F.ascii(c)
+        return F.when(code >= 65, total * 100 + code - 55).otherwise(total * 10 + code - 48) % 97
+
+    return F.aggregate(F.filter(F.split(text, ""), lambda c: c != ""), F.lit(0), add)
+
+
+def iban_pseudonym(account: Column, key: str) -> Column:
+    """Another account of the same country and spacing with right check digits.
+
+    If the check digits are wrong it is no account; what follows its first group may still be a payment card.
+    """
+    whole = F.replace(account, F.lit(" "), F.lit(""))
+    country, own = F.substring(whole, 1, 2), F.substring(whole, F.lit(5), F.length(whole))
+    moved = F.transform(F.array(_characters(own, key, "iban")), lambda x: F.concat(country, _padded(98 - iban_remainder(F.concat(x, country, F.lit("00"))), 2), x))
+    rest = F.substring(account, F.lit(6), F.length(account))
+    card = F.when(rest.rlike(f"^(?:{PATTERNS['card']})$"), F.concat(F.substring(account, 1, 5), card_pseudonym(rest, key))).otherwise(account)
+    return F.when(iban_remainder(F.concat(own, F.substring(whole, 1, 4))) == 1, _refill(account, moved[0], " ")).otherwise(card)
+
+
 def date_pseudonym(date: Column, key: str) -> Column:
-    """Another day from 1900 to 2099 in the same notation; unchanged if the calendar has no such day."""
+    """Another day from 1900 to 2099 in the same notation; unchanged if the calendar has no such day.
+
+    A day gets the same pseudonym in every notation but one: where the day stands before the month, as only a day
+    from 13 on shows, it is moved on until it is such a day again.
+    """
+    first = F.lit(_FIRST_DAY).cast("date")
 
-    def moved(notation: str) -> Column:
-        first = F.lit(_FIRST_DAY).cast("date")
-        day = F.datediff(F.try_to_date(date, notation), first)
+    def moved(day: Column) -> Column:
         place = F.array(permuted(F.floor(day / _DAYS[1]), day % _DAYS[1], _DAYS, key, "date"))
-        return F.transform(place, lambda x: F.date_format(F.date_add(first, (x["a"] * _DAYS[1] + x["b"]).cast("int")), notation))[0]
+        return F.transform(place, lambda x: (x["a"] * _DAYS[1] + x["b"]).cast("int"))[0]
+
+    def written(notation: str, new: Callable[[Column], Column]) -> Column:
+        day = F.array(F.datediff(F.try_to_date(date, notation), first))
+        return F.transform(day, lambda x: F.date_format(F.date_add(first, new(x)), notation))[0]
+
+    def moved_on(day: Column) -> Column:
+        def again(x: Column, _: Column) -> Column:
+            return F.when(F.dayofmonth(F.date_add(first, x)) > 12, x).otherwise(moved(x))
+
+        return F.aggregate(F.sequence(F.lit(1), F.lit(_MOVES)), moved(day), again)
 
     result = date
     for mark, notation in _DATE_FORMATS.items():
-        result = F.when(date.contains(mark), F.coalesce(moved(notation), date)).otherwise(result)
-    return result
+        result = F.when(date.contains(mark), F.coalesce(written(notation, moved), date)).otherwise(result)
+    return F.when(date.rlike(r"^(?:1[3-9]|[23]\d)/"), F.coalesce(written("dd/MM/yyyy", moved_on), date)).otherwise(result)
 
 
 def email_pseudonym(address: Column, key: str) -> Column:
     """Another address: letters and digits change within their kind, marks and the last label stay."""
-
-    def shifted(half: Column, other: Column, turn: Column) -> Column:
-        def character(c: Column, k: Column) -> Column:
-            add = F.conv(F.substring(_digest(key, "email", turn, F.concat_ws(":", k, other)), 1, 8), 16, 10).cast("long")
-            code = F.ascii(c)
-            size = F.when(c.rlike("[0-9]"), 10).otherwise(26)
-            first = F.when(c.rlike("[0-9]"), 48).when(c.rlike("[a-z]"), 97).otherwise(65)
-            return F.when(c.rlike("[A-Za-z0-9]"), F.char(first + (code - first + add) % size)).otherwise(c)
-
-        return F.array_join(F.transform(F.filter(F.split(half, ""), lambda c: c != ""), character), "")
-
-    def step(x: Column, turn: Column) -> Column:
-        a = F.when(turn % 2 == 0, shifted(x["a"], x["b"], turn)).otherwise(x["a"])
-        b = F.when(turn % 2 == 1, shifted(x["b"], x["a"], turn)).otherwise(x["b"])
-        return F.struct(a.alias("a"), b.alias("b"))
-
     body, ending = F.regexp_extract(address, r"^(.*)\.[A-Za-z]+$", 1), F.regexp_extract(address, r"\.[A-Za-z]+$", 0)
-    middle = F.floor(F.length(body) / 2).cast("int")
-    start = F.struct(F.substring(body, F.lit(1), middle).alias("a"), F.substring(body, middle + 1, F.length(body)).alias("b"))
-    return F.transform(F.array(_turns(start, step)), lambda x: F.concat(x["a"], x["b"], ending))[0]
+    return F.concat(_characters(body, key, "email"), ending)
 
 
-_PSEUDONYMS = {"email": email_pseudonym, "ip": ip_pseudonym, "date": date_pseudonym, "card": card_pseudonym, "phone": phone_pseudonym}
+_PSEUDONYMS = {
+    "email": email_pseudonym, "ip": ip_pseudonym, "ip6": ip6_pseudonym, "iban": iban_pseudonym, "ssn": ssn_pseudonym,
+    "date": date_pseudonym, "card": card_pseudonym, "phone": phone_pseudonym,
+}
 
 
 def pseudonymise(documents: DataFrame, key: str) -> DataFrame:

@@ -6,6 +6,8 @@ Each takes the session and the folder that holds ``documents.parquet`` and, wher
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +24,8 @@ from cohortlens.llm.repeated_passages import cut_repeats
 from cohortlens.llm.secrets import secret_spans
 from cohortlens.llm.toxicity import toxicity
 
-#: Key of the pseudonyms where a job is given none; use a secret one for data that leave the house.
-PSEUDONYM_KEY = "cohortlens"
+#: Session setting with the key of the pseudonyms; by its name Spark blackens it in logs.
+PSEUDONYM_KEY = "cohortlens.pseudonyms.secret"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,8 +33,13 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def personal_data_pseudonyms(spark: SparkSession, folder: str, key: str = PSEUDONYM_KEY) -> DataFrame:
-    """Every document with its personal data replaced by format-preserving pseudonyms."""
+def personal_data_pseudonyms(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """Every document with its personal data replaced by format-preserving pseudonyms.
+
+    Without ``key`` the session's setting ``PSEUDONYM_KEY`` is used.  If that is unset, too, the run gets a random key
+    that is kept nowhere: equal values stay linked within its result, but not with those of other runs.
+    """
+    key = key or spark.conf.get(PSEUDONYM_KEY, None) or token_hex(32)
     return pseudonymise(table(spark, folder, "documents"), key)
 
 
