@@ -23,6 +23,7 @@ from cohortlens.llm.ranked_search import top_documents
 from cohortlens.llm.repeated_passages import cut_repeats
 from cohortlens.llm.secrets import secret_spans
 from cohortlens.llm.toxicity import toxicity
+from cohortlens.plans.output import output_root
 
 #: Session setting with the key of the pseudonyms; by its name Spark blackens it in logs.
 PSEUDONYM_KEY = "cohortlens.pseudonyms.secret"
@@ -69,9 +70,12 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return top_documents(documents, documents.where("doc_id % 50 = 0").select(F.col("doc_id").alias("query_id"), "text"), k=10)
 
 
-def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Passwords, keys and tokens in every document."""
-    return secret_spans(table(spark, folder, "documents"))
+def document_secrets(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Passwords, keys and tokens in every document.
+
+    The ledger of scanned texts stays in the output folder as ``secret_ledger``, so that a later run scans new texts only.
+    """
+    return secret_spans(table(spark, folder, "documents"), f"{output_root(spark, folder, output_dir)}/secret_ledger")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

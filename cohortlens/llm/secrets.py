@@ -99,6 +99,20 @@ def scan_new(versions: DataFrame, ledger: DataFrame | None = None, rules: tuple[
     return placed.groupBy("blob_id", "kind", "version").agg(F.sort_array(F.collect_list(span)).alias("spans"))
 
 
+def updated_ledger(versions: DataFrame, path: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The ledger kept as a Parquet table at ``path``, after the scan of all ``versions`` that it lacks.
+
+    The table is made on first use and only ever appended to.  A run that dies leaves whole entries or none, so the
+    next one scans the rest.  Overlapping runs may enter the same findings twice, which readers take as one.
+    """
+    spark = versions.sparkSession
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    kept = folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+    ledger = spark.read.schema(LEDGER_SCHEMA).parquet(path) if kept else None
+    scan_new(versions, ledger, rules).write.mode("append").parquet(path)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(path)
+
+
 def findings_by_path(versions: DataFrame, ledger: DataFrame, path: str = "doc_id", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The current rules' findings for every row of ``versions``.
 
@@ -109,20 +123,20 @@ def findings_by_path(versions: DataFrame, ledger: DataFrame, path: str = "doc_id
     current = ledger.where(F.concat_ws("@", "kind", "version").isin([f"{r.kind}@{r.version}" for r in rules]))
     spans = current.select("blob_id", "kind", F.explode("spans").alias("span"))
     entry = F.struct("span.start", place[F.col("kind")].alias("rule"), "span.end", "kind")
-    found = spans.groupBy("blob_id").agg(F.sort_array(F.collect_list(entry)).alias("findings"))
+    found = spans.groupBy("blob_id").agg(F.sort_array(F.collect_set(entry)).alias("findings"))
     paths = versions.select(F.col(path), blob_id(F.col("text")).alias("blob_id"))
     none = F.array().cast("array<struct<start:bigint,rule:int,end:bigint,kind:string>>")
     return paths.join(found, "blob_id", "left").select(path, F.coalesce("findings", none).alias("findings"))
 
 
-def secret_spans(documents: DataFrame) -> DataFrame:
-    """Secrets in every document, each distinct text scanned once.
+def secret_spans(documents: DataFrame, ledger_path: str | None = None) -> DataFrame:
+    """Secrets in every document, each distinct text scanned once; with ``ledger_path`` once for all runs that share it.
 
     Reads ``doc_id`` and ``text``; a NULL text counts as empty.  Returns one row per input row: ``doc_id``,
     ``n_assign``, ``n_access``, ``n_hex``, ``base_sha256`` (digest of the spans of these three kinds, written
     ``kind:start:end``, by start and joined by commas) and ``spans``, all spans written likewise.
     """
-    found = findings_by_path(documents, scan_new(documents))
+    found = findings_by_path(documents, updated_ledger(documents, ledger_path) if ledger_path else scan_new(documents))
 
     def written(findings: Column) -> Column:
         return F.array_join(F.transform(findings, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
