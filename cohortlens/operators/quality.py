@@ -6,30 +6,34 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cohortlens.sources import KEYS, PURCHASES, RETENTION, USERS
 
 
-def split_conflicts(df: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def split_conflicts(df: DataFrame, key: Sequence[str], conflicts: Observation | None = None) -> tuple[DataFrame, DataFrame]:
     """Collapse identical rows, then separate keys that occur with different rows.
 
     Returns ``(clean, quarantine)``: ``clean`` holds one row per key whose rows all
     agree; ``quarantine`` holds every distinct row of the keys that disagree.  Rows
-    of a key disagree when their least and greatest 64-bit hashes do, which takes one
-    partially aggregated pass without moving the rows.  NULL keys compare equal.
+    of a key disagree when their least and greatest 64-bit hashes do.  NULL keys compare equal.
+
+    ``clean`` takes one pass, aggregated before it is shuffled.  When it is written, that pass
+    also counts the keys that disagree, as ``keys`` of ``conflicts``: with none, ``quarantine`` is
+    empty and need not be computed.
     """
-    keys = [f"_key{i}" for i in range(len(key))]
     row = F.xxhash64(*[F.struct(F.col(c).isNull(), F.col(c)) for c in df.columns])
-    conflicting = (
-        df.groupBy(*[F.col(c).alias(k) for c, k in zip(key, keys)])
-        .agg(F.min(row).alias("_least"), F.max(row).alias("_greatest"))
-        .where("_least <> _greatest")
-        .select(*keys)
-    )
+    hashes = [F.min(row).alias("_least"), F.max(row).alias("_greatest")]
+    rows = df.groupBy(*key).agg(*hashes, *[F.first(c).alias(c) for c in df.columns if c not in key])
+    if conflicts is not None:
+        rows = rows.observe(conflicts, F.count_if(F.col("_least") != F.col("_greatest")).alias("keys"))
+    clean = rows.where("_least = _greatest").select(*df.columns)
+
+    keys = [f"_key{i}" for i in range(len(key))]
+    conflicting = df.groupBy(*[F.col(c).alias(k) for c, k in zip(key, keys)]).agg(*hashes).where("_least <> _greatest").select(*keys)
     same = reduce(and_, [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(key, keys)])
-    return df.distinct().join(conflicting, same, "left_anti"), df.join(conflicting, same, "left_semi").distinct()
+    return clean, df.join(conflicting, same, "left_semi").distinct()
 
 
 def orphans(facts: DataFrame, users: DataFrame) -> DataFrame:

@@ -236,24 +236,26 @@ def cohort_revenue_curve(users: DataFrame, purchases: DataFrame, cohort: str = "
         .groupBy(cohort, "month_offset")
         .agg(F.sum("revenue").alias("revenue"))
     )
-    grid = (
-        per_offset.groupBy(cohort)
-        .agg(F.max("month_offset").alias("last"))
-        .select(cohort, F.explode(F.sequence(F.lit(0), F.col("last"))).alias("month_offset"))
-    )
-    running = Window.partitionBy(cohort).orderBy("month_offset").rowsBetween(Window.unboundedPreceding, 0)
-    filled = (
-        grid.join(per_offset, [cohort, "month_offset"], "left")
-        .join(sizes, cohort, "inner")
-        .withColumn("revenue", F.coalesce(F.col("revenue"), _zero()).cast(MONEY))
+    # A row also stands for the months without purchases after it, and a cohort's first row for those before it.
+    months = Window.partitionBy(cohort).orderBy("month_offset")
+    spans = per_offset.select(
+        cohort,
+        F.col("month_offset").alias("own"),
+        "revenue",
+        F.sum("revenue").over(months.rowsBetween(Window.unboundedPreceding, 0)).alias("running"),
+        F.when(F.row_number().over(months) == 1, F.lit(0)).otherwise(F.col("month_offset")).alias("first"),
+        F.lead("month_offset", 1).over(months).alias("next"),
     )
+    last = F.coalesce(F.col("next") - 1, F.col("own"))
+    filled = spans.withColumn("month_offset", F.explode(F.sequence("first", last))).join(sizes, cohort, "inner")
+    cumulative = F.when(F.col("month_offset") < F.col("own"), _zero()).otherwise(F.coalesce("running", _zero())).cast(MONEY)
     return (
-        filled.withColumn("cumulative_revenue", F.sum("revenue").over(running).cast(MONEY))
+        filled.withColumn("cumulative_revenue", cumulative)
         .select(
             cohort,
             F.col("month_offset").cast("int"),
             "cohort_users",
-            "revenue",
+            F.when(F.col("month_offset") == F.col("own"), F.coalesce("revenue", _zero())).otherwise(_zero()).cast(MONEY).alias("revenue"),
             "cumulative_revenue",
             _arpu(F.col("cumulative_revenue"), F.col("cohort_users")).alias("cumulative_arpu"),
         )

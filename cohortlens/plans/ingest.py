@@ -8,7 +8,7 @@ replaced on every run, so a rerun after a stop never leaves two copies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from cohortlens.operators.quality import split_conflicts
 from cohortlens.plans.output import output_root, write_table
@@ -39,10 +39,15 @@ RETENTION_INGEST_SQL = _clean_rows_sql("retention_panel", "user_id, week")
 
 
 def ingest(raw: DataFrame, key: tuple[str, ...], clean_path: str, quarantine_path: str) -> DataFrame:
-    """Validate ``raw`` on ``key``, write quarantine and clean tables, return the clean one."""
-    clean, quarantine = split_conflicts(raw, key)
-    write_table(quarantine, quarantine_path)
-    return write_table(clean, clean_path)
+    """Validate ``raw`` on ``key``, write clean and quarantine tables, return the clean one.
+
+    An export without conflicts is read once.
+    """
+    conflicts = Observation()
+    clean, quarantine = split_conflicts(raw, key, conflicts)
+    written = write_table(clean, clean_path)
+    write_table(quarantine if conflicts.get["keys"] else raw.limit(0), quarantine_path)
+    return written
 
 
 def users_ingest(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

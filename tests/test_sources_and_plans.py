@@ -68,6 +68,17 @@ def test_conflicting_rows_are_quarantined(spark):
     assert sorted(tuple(r) for r in quarantine.collect()) == [(3, "c"), (3, "d")]
 
 
+def test_ingest_writes_conflicts_and_an_empty_quarantine_without_any(spark, scratch_dir):
+    # Made up for the test: purchase 3 arrives with two amounts, purchase 2 twice alike, and one row has no key.
+    rows = "VALUES (1L, 5.0), (2L, NULL), (2L, NULL), (3L, 1.0), (3L, 2.0), (NULL, 7.0) AS t(id, amount)"
+    for k, (condition, kept, conflicting) in enumerate([("true", 3, 2), ("id <> 3 OR id IS NULL", 3, 0), ("false", 0, 0)]):
+        raw = spark.sql(f"SELECT * FROM {rows} WHERE {condition}")
+        clean = ingest.ingest(raw, ("id",), f"{scratch_dir}/{k}/clean", f"{scratch_dir}/{k}/quarantine")
+        quarantine = spark.read.parquet(f"{scratch_dir}/{k}/quarantine")
+        assert (clean.count(), quarantine.count()) == (kept, conflicting)
+        assert clean.columns == quarantine.columns == ["id", "amount"]
+
+
 def test_ingest_rerun_replaces_output(spark, data_root, scratch_dir):
     folder = str(data_root / "odd")
     first = ingest.purchases_ingest(spark, folder, scratch_dir).count()
