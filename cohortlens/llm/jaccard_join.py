@@ -7,15 +7,16 @@ five steps, none of which compares all pairs of a group row by row:
 2. *Support*: a set can only be within reach of another if enough of its shingles occur
    in other sets at all.  One distributed count of shingles settles that, and nearly all
    documents without a near copy end here.
-3. *Regions*: each of the smallest shingles of a set names a pivot, the least set that
-   has it among its own smallest.  Two sets within reach share such a shingle, so they meet in a
+3. *Regions*: each of the rarest shingles of a set names a pivot, the least set that
+   has it among its own rarest.  Two sets within reach share such a shingle, so they meet in a
    pivot's region.
 4. *Pivots*: every set is compared with one of its pivots.  The links found join most sets of a region, and
    a region whose sets are all joined is done.
 5. *Windows*: the others are cut into rings as wide as the allowed distance.  By
    the triangle inequality only sets in the same or in neighbouring rings can be within
    reach, so each ring is joined with a copy of the ring inside it.  Sets that are joined already are not compared
-   again.  The rest is cut into blocks, and every two blocks that need it meet in some task.
+   again.  The rest is cut into blocks, and every two blocks that need it meet in some task.  Near their pivot, sets
+   are sent as what differs from it: two sets differ from each other where their differences from the pivot do.
 
 Only links that connect a region are handed on, never all its pairs.
 """
@@ -40,6 +41,8 @@ SHINGLES_PER_BUCKET = 2_000_000
 SETS_PER_BLOCK = 2_000
 #: Sets of a region compared with their pivot in one task.
 SETS_PER_PIVOT = 5_000
+#: Sets up to this distance from their pivot are sent as their difference from it, at most twice their own size.
+NEAR_PIVOT = 2 / 3
 _LOW_BITS = 40
 
 
@@ -172,41 +175,62 @@ def _with_group(rows: DataFrame, groups: DataFrame, node: str, name: str) -> Dat
     return rows.join(found, node, "left").withColumn(name, F.coalesce(name, node))
 
 
+def _rings(percent: int) -> tuple[float, int]:
+    """The width of a ring, with a little room for rounding, and the last ring compared by differences from its pivot."""
+    width = 1 - percent / 100 + 1e-9
+    return width, math.floor(NEAR_PIVOT / width) - 1
+
+
 def _measured(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``members`` (``pivot``, ``set_id``) with their ``distance`` and whether that is ``near`` enough for a link."""
+    """``members`` (``pivot``, ``set_id``) with the ring each is at ``home`` in, 0 if it links with the pivot.
+
+    ``size`` is that of the set; ``differs`` has the shingles that only one of set and pivot has, and is NULL in far rings.
+    """
     parts = members.groupBy("pivot").agg(F.ceil(F.count("*") / SETS_PER_PIVOT).cast("int").alias("parts"))
     own = members.join(parts, "pivot").withColumn("part", F.pmod(F.xxhash64("set_id"), "parts").cast("int")).drop("parts")
     pivots = sets.select(F.col("set_id").alias("pivot"), F.col("shingles").alias("pivot_shingles")).join(parts, "pivot")
     pivots = pivots.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
-    common = own.join(sets, "set_id").join(pivots, ["pivot", "part"]).withColumn("common", F.size(F.array_intersect("shingles", "pivot_shingles")))
-    either = F.size("shingles") + F.size("pivot_shingles") - F.col("common")
-    return common.select("pivot", "set_id", (F.col("common") * 100 >= either * percent).alias("near"), (1 - F.col("common") / either).alias("distance"))
+    both = own.join(sets, "set_id").join(pivots, ["pivot", "part"])
+    common, size = F.size(F.array_intersect("shingles", "pivot_shingles")), F.size("shingles")
+    both = both.withColumn("common", common).withColumn("either", size + F.size("pivot_shingles") - F.col("common"))
+    width, last = _rings(percent)
+    ring = F.floor((1 - F.col("common") / F.col("either")) / width).cast("int")
+    home = F.when(F.col("common") * 100 >= F.col("either") * percent, 0).otherwise(F.greatest(ring, F.lit(1)))
+    differs = F.concat(F.array_except("shingles", "pivot_shingles"), F.array_except("pivot_shingles", "shingles"))
+    return both.withColumn("home", home).select("pivot", "set_id", "home", size.alias("size"), F.when(F.col("home") <= last, differs).alias("differs"))
 
 
-def set_links(sets: DataFrame, percent: int) -> DataFrame:
+def set_links(sets: DataFrame, percent: int, store: Intermediates) -> DataFrame:
     """Links (``a``, ``b``) that connect all sets within reach of each other.
 
     ``sets`` has ``set_id`` and ``shingles``, a sorted array of distinct longs.  Not every
-    pair is returned, but the links join two sets exactly when a chain of pairs does.
+    pair is returned, but the links join two sets exactly when a chain of pairs does.  They read tables in ``store``.
     """
+    # Sets within reach share one of their first shingles in any common order.  With the rarest first, a passage that many
+    # unrelated documents quote names no region of theirs.
     size = F.size("shingles")
-    smallest = F.slice("shingles", 1, size - F.ceil(size * percent / 100).cast("int") + 1)
-    postings = sets.select("set_id", F.explode(smallest).alias("shingle"))
+    shared = sets.select("set_id", F.explode("shingles").alias("shingle"))
+    counts = shared.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    rarest = shared.join(counts, "shingle").groupBy("set_id").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("rarest"))
+    rarest = rarest.join(sets.select("set_id", F.ceil(size * percent / 100).cast("int").alias("common")), "set_id")
+    prefix = F.slice("rarest", 1, F.greatest(F.size("rarest") - F.col("common") + 1, F.lit(0)))
+    postings = store.save(rarest.select("set_id", F.explode(prefix["shingle"]).alias("shingle")))
     pivots = postings.groupBy("shingle").agg(F.min("set_id").alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = saved(postings.join(pivots, "shingle").where("set_id <> pivot").select("pivot", "set_id").distinct())
+    members = store.save(postings.join(pivots, "shingle").where("set_id <> pivot").select("pivot", "set_id").distinct())
 
     def near(measured: DataFrame) -> DataFrame:
-        return measured.where("near").select(F.col("pivot").alias("a"), F.col("set_id").alias("b"))
+        return measured.where("home = 0").select(F.col("pivot").alias("a"), F.col("set_id").alias("b"))
 
-    first = saved(_measured(members.groupBy("set_id").agg(F.min("pivot").alias("pivot")), sets, percent))
+    first = store.save(_measured(members.groupBy("set_id").agg(F.min("pivot").alias("pivot")), sets, percent))
     groups = connected(near(first))
     apart = _with_group(_with_group(members, groups, "set_id", "own"), groups, "pivot", "of_pivot").where("own <> of_pivot")
-    far = saved(_measured(members.join(apart.select("pivot").distinct(), "pivot", "left_semi"), sets, percent))
-    groups = connected(near(first).unionByName(near(far)))
+    apart = store.save(apart.select("pivot").distinct())
+    others = members.join(apart, "pivot", "left_semi").join(first.select("pivot", "set_id"), ["pivot", "set_id"], "left_anti")
+    others = store.save(_measured(others, sets, percent))
+    groups = connected(near(first).unionByName(near(others)))
+    far = others.unionByName(first.join(apart, "pivot", "left_semi"))
 
-    # A ring is as wide as the allowed distance, with a little room for rounding.
-    ring = F.floor(F.col("distance") / (1 - percent / 100 + 1e-9)).cast("int")
-    rings = _with_group(far, groups, "set_id", "own").select("pivot", "set_id", "own", F.when(F.col("near"), 0).otherwise(F.greatest(ring, F.lit(1))).alias("home"))
+    rings = _with_group(far.select("pivot", "set_id", "home"), groups, "set_id", "own")
     inner = rings.withColumn("ring", F.explode(F.array("home", F.col("home") + 1)))
     sizes = inner.groupBy("pivot", "ring", "own").agg(F.count("*").alias("n"), F.count_if(F.col("home") == F.col("ring")).alias("n_home"))
     sizes = sizes.groupBy("pivot", "ring").agg(F.max_by("own", F.struct("n", "own")).alias("main"), F.max("n").alias("n_main"), F.sum("n").alias("n"), F.sum("n_home").alias("n_home"))
@@ -224,14 +248,17 @@ def set_links(sets: DataFrame, percent: int) -> DataFrame:
     every_main, every_rest = (F.sequence(F.lit(0), F.col(c) - 1) for c in ("mains", "rests"))
     of_main = F.transform(every_rest, lambda k: meeting(False, block("mains"), k))
     of_rest = F.concat(F.transform(every_main, lambda k: meeting(False, k, block("rests"))), F.transform(every_rest, lambda k: meeting(True, F.least(k, block("rests")), F.greatest(k, block("rests")))))
-    windows = windows.select("pivot", "ring", "set_id", F.inline(F.when(F.col("own") == F.col("main"), of_main).otherwise(of_rest)))
+    windows = store.save(windows.select("pivot", "ring", "set_id", F.inline(F.when(F.col("own") == F.col("main"), of_main).otherwise(of_rest))))
+    _, last = _rings(percent)
+    by_difference = windows.where(F.col("ring") <= last).join(far.drop("home"), ["pivot", "set_id"])
+    by_set = windows.where(F.col("ring") > last).join(sets.select("set_id", size.alias("size"), F.col("shingles").alias("differs")), "set_id")
 
     def compare(window: pa.Table) -> pa.Table:
-        ids = window.column("set_id").to_numpy()
-        shingles = window.column("shingles").combine_chunks()
-        sizes = np.diff(shingles.offsets.to_numpy())
+        ids, sizes = window.column("set_id").to_numpy(), window.column("size").to_numpy().astype(np.int64)
+        shingles = window.column("differs").combine_chunks()
+        sent = np.diff(shingles.offsets.to_numpy()).astype(np.int64)
         _, column, times = np.unique(shingles.flatten().to_numpy(), return_inverse=True, return_counts=True)
-        row = np.repeat(np.arange(len(ids)), sizes)
+        row = np.repeat(np.arange(len(ids)), sent)
         several = times[column] > 1
         row, column = row[several], (np.cumsum(times > 1) - 1)[column[several]]
         order = np.argsort(column, kind="stable")
@@ -245,7 +272,8 @@ def set_links(sets: DataFrame, percent: int) -> DataFrame:
             both += has @ has.T
         near = np.zeros(both.shape, dtype=bool)
         for k in range(len(ids)):
-            near[k] = both[k] * 100 >= (sizes[k] + sizes - both[k].astype(np.int64)) * percent
+            total, apart = sizes[k] + sizes, sent[k] + sent - 2 * both[k].astype(np.int64)
+            near[k] = (total - apart) * 100 >= (total + apart) * percent  # twice the shingles in both, and in either
         del both
         links, left = [], np.ones(len(ids), dtype=bool)
         for start in range(len(ids)):
@@ -260,8 +288,8 @@ def set_links(sets: DataFrame, percent: int) -> DataFrame:
         pairs = ids[np.array(links, dtype=np.int64).reshape(-1, 2)]
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    found = windows.join(sets, "set_id").groupBy("pivot", "ring", "among", "low", "high").applyInArrow(compare, "a long, b long")
-    return near(first).unionByName(near(far)).unionByName(found)
+    found = by_difference.unionByName(by_set).groupBy("pivot", "ring", "among", "low", "high").applyInArrow(compare, "a long, b long")
+    return near(first).unionByName(near(others)).unionByName(found)
 
 
 def jaccard_groups(documents: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -306,12 +334,14 @@ def jaccard_groups(documents: DataFrame, length: int = 5, percent: int = 80) ->
     chosen = store.save(chosen)
     texts = documents.join(chosen, "text_key", "left_semi").select("text")
     unpacked = texts.mapInArrow(unpack, "set_id long, shingles array<long>")
-    candidates = store.save(unpacked.groupBy("set_id").agg(F.first("shingles").alias("shingles")).withColumn("shingles", F.array_sort("shingles")))
+    candidates = store.save_by(unpacked.groupBy("set_id").agg(F.first("shingles").alias("shingles")).withColumn("shingles", F.array_sort("shingles")), "set_id")
     n_shingles = candidates.agg(F.sum(F.size("shingles"))).first()[0] or 0
     supported = store.save(supported_sets(candidates, _unpacked_sets, percent, n_shingles, whole=True))
-    sets = store.save(candidates.join(supported, "set_id", "left_semi"))
+    sets = store.save_by(candidates.join(supported, "set_id", "left_semi"), "set_id")
     store.free(chosen, candidates, supported)
-    roots = connected(set_links(sets, percent)).select(F.col("node").alias("set_id"), "root")
+    compared = Intermediates(documents.sparkSession)
+    roots = connected(set_links(sets, percent, compared)).select(F.col("node").alias("set_id"), "root")
+    compared.free()
     store.free(sets)
 
     firsts = signed.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("first"))
