@@ -43,6 +43,8 @@ SETS_PER_BLOCK = 2_000
 SETS_PER_PIVOT = 5_000
 #: Sets up to this distance from their pivot are sent as their difference from it, at most twice their own size.
 NEAR_PIVOT = 2 / 3
+#: Bits of the filter that drops texts without a possible near copy (16 MB).
+FILTER_BITS = 1 << 27
 _LOW_BITS = 40
 
 
@@ -292,6 +294,19 @@ def set_links(sets: DataFrame, percent: int, store: Intermediates) -> DataFrame:
     return near(first).unionByName(near(others)).unionByName(found)
 
 
+def possibly_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key``, a long, is in ``keys``, and a few others.
+
+    The keys go to all tasks as a Bloom filter with one hash, of ``FILTER_BITS`` at most, so no row is moved.
+    """
+    bits = min(FILTER_BITS, 256 * max(keys.count(), 128))
+    place = F.pmod(F.xxhash64(key), F.lit(bits)) + 1
+    marks = keys.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("marks"))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("marks", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = rows.join(F.broadcast(marks), F.bitmap_bucket_number(place) == F.col("bucket"))
+    return found.where(F.getbit(byte, (at % 8).cast("int")) == 1).select(*rows.columns)
+
 def jaccard_groups(documents: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents connected by a word-shingle similarity of ``percent`` % or more.
 
@@ -330,9 +345,9 @@ def jaccard_groups(documents: DataFrame, length: int = 5, percent: int = 80) ->
                 arrays = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(shingles.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([pa.array(ids[new]), arrays.take(pa.array(new))], names=["set_id", "shingles"])
 
-    # Written tables have a known size: Spark sends the chosen keys to the texts if they are few, and else the texts to them.
     chosen = store.save(chosen)
-    texts = documents.join(chosen, "text_key", "left_semi").select("text")
+    # The few other texts that pass the filter have no support and are dropped with the next count.
+    texts = possibly_in(documents, chosen, "text_key").select("text")
     unpacked = texts.mapInArrow(unpack, "set_id long, shingles array<long>")
     candidates = store.save_by(unpacked.groupBy("set_id").agg(F.first("shingles").alias("shingles")).withColumn("shingles", F.array_sort("shingles")), "set_id")
     n_shingles = candidates.agg(F.sum(F.size("shingles"))).first()[0] or 0
