@@ -30,7 +30,8 @@ from cohortlens.llm.text import pieces
 
 #: How texts are cut into words before their bytes are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words, and stretches between spaces, whose ids a worker remembers before it starts anew.
+#: Words, and stretches between spaces, whose ids a worker remembers before it starts anew.  Spark keeps its workers, so
+#: the memory for them is also missing in the queries that follow.
 REMEMBERED_WORDS = 700_000
 #: Longest words, in bytes, that are merged together and remembered.  Longer ones have a tree of their own each.
 SHORT_BYTES = 64
@@ -206,7 +207,7 @@ def encoder(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Callable[[
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        split, packed = regex.compile(pattern).findall, []
+        split, sizes, ids = regex.compile(pattern).findall, [0], [pa.array([], pa.int32())]
         known, after, first = _memory(name)
 
         def forget(added: set[str], memory: dict[str, bytes]) -> None:
@@ -220,6 +221,10 @@ def encoder(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Callable[[
             learn(new, known)
             memory.update((x, b"".join(map(known.__getitem__, words))) for x, words in cut.items())
             forget(new, known)
+            # A word that is a whole stretch is found as such from now on.
+            for words in cut.values():
+                if len(words) == 1 and words[0] in new:
+                    known.pop(words[0], None)
 
         for piece in pieces([pa.RecordBatch.from_arrays([texts], names=["text"])]):
             for memory in (known, after, first):
@@ -231,11 +236,12 @@ def encoder(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Callable[[
             new, new_first = set().union(*parts).difference(after), set(begins).difference(first)
             learn_stretches(new, after, " ")
             learn_stretches(new_first, first, "")
-            packed += [first[x] + b"".join(map(after.__getitem__, y)) for x, y in zip(begins, parts, strict=True)]
+            packed = [first[x] + b"".join(map(after.__getitem__, y)) for x, y in zip(begins, parts, strict=True)]
             forget(new, after)
             forget(new_first, first)
-        offsets = np.cumsum([0, *(len(x) // 4 for x in packed)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))
+            sizes += [len(x) // 4 for x in packed]
+            ids.append(pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes, dtype=np.int32)), pa.concat_arrays(ids))
 
     return encode
 

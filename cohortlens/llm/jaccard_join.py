@@ -294,18 +294,27 @@ def set_links(sets: DataFrame, percent: int, store: Intermediates) -> DataFrame:
     return near(first).unionByName(near(others)).unionByName(found)
 
 
-def possibly_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The ``rows`` whose ``key``, a long, is in ``keys``, and a few others.
+def split_by_keys(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose ``key`` is in ``keys``, with a few others, and the rest.
 
     The keys go to all tasks as a Bloom filter with one hash, of ``FILTER_BITS`` at most, so no row is moved.
     """
     bits = min(FILTER_BITS, 256 * max(keys.count(), 128))
     place = F.pmod(F.xxhash64(key), F.lit(bits)) + 1
     marks = keys.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("marks"))
+    place = F.pmod(F.xxhash64(rows[key]), F.lit(bits)) + 1
     at = F.bitmap_bit_position(place)
-    byte = F.conv(F.hex(F.substring("marks", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    found = rows.join(F.broadcast(marks), F.bitmap_bucket_number(place) == F.col("bucket"))
-    return found.where(F.getbit(byte, (at % 8).cast("int")) == 1).select(*rows.columns)
+    byte = F.conv(F.hex(F.substring(marks["marks"], (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = rows.join(F.broadcast(marks), F.bitmap_bucket_number(place) == marks["bucket"], "left")
+    there = F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))
+    columns = [rows[c] for c in rows.columns]
+    return found.where(there).select(*columns), found.where(~there).select(*columns)
+
+
+def possibly_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` is in ``keys``, and a few others."""
+    return split_by_keys(rows, keys, key)[0]
+
 
 def jaccard_groups(documents: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents connected by a word-shingle similarity of ``percent`` % or more.
@@ -377,9 +386,12 @@ def without_near_copies(documents: DataFrame, length: int = 5, percent: int = 80
     groups = jaccard_groups(documents, length, percent)
     gone = saved(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("gone")).distinct())
     twice = groups.where("doc_id = component_id AND n_shingles > 0").groupBy("doc_id").count().where("count > 1")
-    kept = documents.join(gone, documents["doc_id"] == gone["gone"], "left_anti")
     repeated = saved(twice.select(F.col("doc_id").alias("twice")))
+    # Most documents are neither gone nor repeated and stay where they are.
+    some, others = split_by_keys(documents, gone.union(repeated).toDF("doc_id"), "doc_id")
+    kept = some.join(gone, some["doc_id"] == gone["gone"], "left_anti")
     if repeated.isEmpty():
-        return kept
+        return others.unionByName(kept)
     once = kept.join(repeated, kept["doc_id"] == repeated["twice"], "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, kept["doc_id"] == repeated["twice"], "left_anti").unionByName(once)
+    kept = kept.join(repeated, kept["doc_id"] == repeated["twice"], "left_anti").unionByName(once)
+    return others.unionByName(kept)

@@ -14,8 +14,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-#: Text handled at once in a task; the arrays of one piece take about 40 times this.
-PIECE_BYTES = 2 << 20
+#: Text handled at once in a task; the arrays of one piece take about 40 times this, in each of an executor's workers.
+PIECE_BYTES = 1 << 19
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0xD6E8FEB86659FD93
@@ -67,7 +67,7 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64, at least ``length`` of them."""
-    size = 1 << max(21, int(length).bit_length())
+    size = 1 << max(PIECE_BYTES.bit_length(), int(length).bit_length())
     return _powers(size)
 
 
